@@ -10,13 +10,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar import schemas
 from tallystar.functions.dates import before_year
-from tallystar.models.training import SEED, in_fixed_layout
+from tallystar.models.training import SEED, can_be_clustered, in_fixed_layout
 from tallystar.reports.customers import purchases
 from tallystar.sources.scratch import checkpointed, materialized
 
-_SUGGESTIONS = {"customer_id": "bigint", "rank": "int", "product_id": "bigint", "score": "double"}
 _TASTE_DIMENSIONS = 4096
 
 
@@ -40,8 +38,6 @@ def recommend_products(
         .select("customer_id", "owned")
     )
     buyers, buyer_count = in_fixed_layout(owned, "customer_id")
-    if not buyer_count:
-        return schemas.no_rows(sales.sparkSession, _SUGGESTIONS)
     buyers = checkpointed(_with_taste_group(buyers, taste_groups))
     charts = materialized(_group_charts(buyers, buyer_count, taste_groups))
 
@@ -53,7 +49,7 @@ def recommend_products(
         .where(~F.array_contains("owned", F.col("product_id")))
         .withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
         .where(F.col("rank") <= k)
-        .select(*_SUGGESTIONS)
+        .select("customer_id", "rank", "product_id", "score")
     )
 
 
@@ -62,6 +58,8 @@ def _with_taste_group(buyers: DataFrame, taste_groups: int) -> DataFrame:
         inputCol="owned", outputCol="features", numFeatures=_TASTE_DIMENSIONS, binary=True
     )
     points = hashing.transform(buyers)
+    if not can_be_clustered(points):
+        return buyers.withColumn("taste", F.lit(0))
     clustering = KMeans(
         k=taste_groups, predictionCol="taste", distanceMeasure="cosine", seed=SEED, maxIter=10
     )

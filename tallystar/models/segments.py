@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.models.training import SEED, in_fixed_layout
+from tallystar.models.training import SEED, can_be_clustered, in_fixed_layout
 from tallystar.reports.customers import lifetime_totals
 
 _COLUMNS = ["customer_name", "recency_days", "sale_count", "revenue"]
@@ -20,14 +20,13 @@ def segment_customers(sales: DataFrame, products: DataFrame, segments: int = 5)
     totals = lifetime_totals(sales, products).withColumn(
         "recency_days", F.datediff(latest, "last_sale")
     )
-    customers, count = in_fixed_layout(totals.select(*_COLUMNS), "customer_name")
-    if not count:
-        return customers.withColumn("segment", F.lit(0))
-
+    customers, _ = in_fixed_layout(totals.select(*_COLUMNS), "customer_name")
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _COLUMNS[1:]]
     points = customers.withColumn("features", array_to_vector(_standardized(customers, logs)))
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
+    if not can_be_clustered(points):
+        return customers.withColumn("segment", F.lit(0))
 
+    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
     revenues = [center[-1] for center in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")) - 1

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import checkpointed
 
@@ -22,3 +23,9 @@ def in_fixed_layout(rows: DataFrame, *key: str) -> tuple[DataFrame, int]:
     count = rows.count()
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key)), count
+
+
+def can_be_clustered(points: DataFrame) -> bool:
+    """Whether any two rows differ in their ``features``; MLlib's k-means fails otherwise."""
+    digest = F.xxhash64("features")
+    return bool(points.agg(F.min(digest) < F.max(digest)).collect()[0][0])

@@ -5,7 +5,6 @@ order is cut into ranges of about equal size, the window runs within each range,
 one row per range carries the result across the cuts.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -144,9 +143,8 @@ def _offsets(totals: DataFrame) -> Column:
     """From one (index, total) row per partition, the array of what precedes each partition."""
     by_index = dict(totals.collect())
     in_order = (by_index.get(index, 0) for index in range(max(by_index, default=0)))
-    offsets = [str(offset) for offset in accumulate(in_order, initial=0)]
-    total_type = totals.dtypes[1][1]
-    return F.from_json(F.lit(json.dumps(offsets)), "array<string>").cast(f"array<{total_type}>")
+    offsets = ", ".join(map(str, accumulate(in_order, initial=0)))
+    return F.expr(f"CAST(array({offsets}) AS array<{totals.dtypes[1][1]}>)")
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], total: int, ranges: int) -> list[str]:

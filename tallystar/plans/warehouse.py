@@ -1,4 +1,4 @@
-"""The whole warehouse in one run: drop folder to store, store to star."""
+"""The whole warehouse in one run: drop folder to store, store to star, star to answers."""
 
 import logging
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.plans.full_load import load_files
 from tallystar.plans.star import Star, build_star
 from tallystar.plans.store import Store
+from tallystar.reports.standing import Questions, answers
 from tallystar.sources import drop_folder
 from tallystar.sources.filesystem import Location
 
@@ -34,6 +35,12 @@ def run_warehouse(files: DataFrame, store_path: str, star_path: str) -> Star:
     return star
 
 
+def standing_answers(star: Star, ask: Questions) -> DataFrame:
+    """The answers to the three standing questions, from a star that is complete."""
+    with star.reading():
+        return answers(star.sales_facts.read(), star.reps_facts.read(), star.product_dim.read(), ask)
+
+
 def _fingerprint(files: DataFrame) -> str:
     """A digest of the delivery's file names and times, which needs none of their contents."""
     loaded = drop_folder.of_kind(files, drop_folder.REPS, drop_folder.TXNS)

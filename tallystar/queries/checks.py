@@ -65,19 +65,23 @@ def check_star_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_VIOLATIONS_SQL = f"""
-WITH {FACTS},
-checks AS (
-    SELECT 'name_length' AS rule, length(product_name) > 255 AS broken FROM stored_products
-    UNION ALL SELECT 'currency_length', length(currency) > 3 FROM stored_products
-    UNION ALL SELECT 'country_length', length(country) > 255 FROM sales_facts
-    UNION ALL SELECT 'amount_range', abs(total_amount) > 99999999.99 FROM sales_facts
-    UNION ALL SELECT 'units_range', total_units NOT BETWEEN -2147483648 AND 2147483647
-        FROM sales_facts
-    UNION ALL SELECT 'rep_name_null', rep_name IS NULL FROM reps_facts
-    UNION ALL SELECT 'rep_amount_null', total_sales_amount IS NULL FROM reps_facts
-)
-SELECT rule, count(*) AS checked_rows, count(*) FILTER (broken) AS violations
-FROM checks GROUP BY rule
+WITH {FACTS}
+SELECT 'name_length' AS rule, count(*) AS checked_rows,
+    count(*) FILTER (length(product_name) > 255) AS violations
+FROM stored_products
+UNION ALL
+SELECT 'currency_length', count(*), count(*) FILTER (length(currency) > 3) FROM stored_products
+UNION ALL
+SELECT 'country_length', count(*), count(*) FILTER (length(country) > 255) FROM sales_facts
+UNION ALL
+SELECT 'amount_range', count(*), count(*) FILTER (abs(total_amount) > 99999999.99) FROM sales_facts
+UNION ALL
+SELECT 'units_range', count(*), count(total_units) - count(TRY_CAST(total_units AS INTEGER))
+FROM sales_facts
+UNION ALL
+SELECT 'rep_name_null', count(*), count(*) - count(rep_name) FROM reps_facts
+UNION ALL
+SELECT 'rep_amount_null', count(*), count(*) - count(total_sales_amount) FROM reps_facts
 """
 
 

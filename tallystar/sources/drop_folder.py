@@ -16,10 +16,16 @@ TXNS = "txns"
 UNKNOWN = "unknown"
 NOT_LISTED = "not_listed"
 
+# What senders put in the names of rep files and of transaction files.
+REP_MARKER = "Reps"
+TXN_MARKER = "SalesTxn"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def route(files: DataFrame, rep_marker: str = "Reps", txn_marker: str = "SalesTxn") -> DataFrame:
+def route(
+    files: DataFrame, rep_marker: str = REP_MARKER, txn_marker: str = TXN_MARKER
+) -> DataFrame:
     """Set each file's ``kind`` from its name; case matters, and the rep marker goes first.
 
     Only top-level files that end in ``.xml`` belong to a delivery.
@@ -72,8 +78,6 @@ def _as_files(found: DataFrame, folder: Location) -> DataFrame:
 
 
 def _relative_path(uri: Column, folder: Location) -> Column:
-    def without_scheme(text: Column) -> Column:
-        return F.regexp_replace(text, r"\A[^/]*:(//[^/]*)?", "")
-
-    path = F.url_decode(F.replace(without_scheme(uri), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.length(without_scheme(F.lit(folder.qualified().rstrip("/")))) + 2)
+    encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))

@@ -25,9 +25,9 @@ class Location:
         """The sibling whose name is this one's followed by ``suffix``."""
         return Location(self.spark, self.path.rstrip("/") + suffix)
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark's file sources report it."""
-        return self._system.makeQualified(self._hadoop_path).toString()
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._hadoop_path).toUri().getPath()
 
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
