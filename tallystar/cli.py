@@ -13,17 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import queries
-from tallystar.plans import records
 from tallystar.plans.compaction import compact
-from tallystar.plans.deliveries import apply_delivery
 from tallystar.plans.export import export_report
 from tallystar.plans.full_load import load_files
 from tallystar.plans.relational import publish_star
 from tallystar.plans.resumable_load import ResumableLoad
 from tallystar.plans.star import Star, build_star, control_totals
-from tallystar.plans.star_refresh import refresh_star
 from tallystar.plans.store import Store
-from tallystar.plans.warehouse import run_warehouse, standing_answers
+from tallystar.plans.warehouse import deliver, run_warehouse, standing_answers
 from tallystar.quality import rules, sales
 from tallystar.reports.standing import Questions
 from tallystar.session import start_session
@@ -85,10 +82,9 @@ def _answer(spark: SparkSession, args: Arguments) -> None:
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
-    """Add a folder's transactions to the store, and rebuild the years of the star they change."""
-    store = Store(Location(spark, args.store))
-    years = apply_delivery(records.txns_in_files(_files(spark, args)), store, args.name)
-    refresh_star(store, Star(Location(spark, args.star)), years)
+    """Add a folder to the store, and rebuild only the years of the star that it changes."""
+    store, star = Store(Location(spark, args.store)), Star(Location(spark, args.star))
+    deliver(_files(spark, args), store, star, args.name)
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
@@ -172,10 +168,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--txn-marker", default=drop_folder.TXN_MARKER)
         return added
 
-    for asking in command("run", _run, "folder", "store", "star"), command("answer", _answer, "star"):
+    def with_questions(added: argparse.ArgumentParser) -> None:
         for field in dataclasses.fields(Questions):
             flag = "--" + field.name.replace("_", "-")
-            asking.add_argument(flag, type=field.type, default=field.default)
+            added.add_argument(flag, type=field.type, default=field.default)
+
+    with_questions(command("run", _run, "folder", "store", "star"))
+    with_questions(command("answer", _answer, "star"))
     command("load", _load, "folder", "store")
     command("star", _star, "store", "star")
     command("deliver", _deliver, "folder", "store", "star").add_argument(
@@ -192,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
         "connection", type=Path, help="a JSON file with 'url' and other JDBC options"
     )
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), help="%(choices)s", metavar="name")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, help="%(choices)s", metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--save", help="a new folder for the whole result; else the top is printed")
     return parser

@@ -32,8 +32,9 @@ def mean_in_cents(total: Column, count: Column) -> Column:
     Decimal division would round to six places first, which turns 0.0049996 into 0.01. Cutting the
     quotient off at half cents keeps just what the one real rounding needs.
     """
-    half_cents = F.call_function("div", total * _HALF_CENTS_PER_UNIT, F.nullif(count, F.lit(0)))
-    return to_cents(half_cents * F.lit(_HALF_CENT))
+    half_cents = (total * _HALF_CENTS_PER_UNIT).cast("bigint")
+    mean = F.when(count > 0, F.call_function("div", half_cents, count))
+    return to_cents(mean * F.lit(_HALF_CENT))
 
 
 def share(part: Column, whole: Column) -> Column:

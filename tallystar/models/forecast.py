@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_index
 from tallystar.plans.store import dated
 
-# Prior standard deviations of the log rate's level, its change per year, the two terms of the yearly
-# wave and the two of the half-yearly one.
+# Prior standard deviations of the log rate's level, its change per year, the two terms of the
+# yearly wave and the two of the half-yearly one.
 _PRIOR_SPREAD = (100.0, 0.12, 0.25, 0.25, 0.03, 0.03)
-_NEWTON_STEPS = 25
+_HISTORY_MONTHS = 36
+_MAX_NEWTON_STEPS = 25
 # A month whose sales are on average this many times the usual size counts as only that large.
 _SIZE_LIMIT = 4
 # Sales vary in size, so the median of their sum lies about this many sales below its mean.
@@ -47,16 +48,19 @@ def forecast_units(sales: DataFrame, products: DataFrame, year: int) -> DataFram
         design, penalty = terms(months), np.diag(np.power(_PRIOR_SPREAD, -2.0))
         weights = np.zeros(len(_PRIOR_SPREAD))
         weights[0] = np.log(counts.mean())
-        for _ in range(_NEWTON_STEPS):
+        for _ in range(_MAX_NEWTON_STEPS):
             rates = np.exp(design @ weights)
             slope = design.T @ (counts - rates) - penalty @ weights
             step = np.linalg.solve((design.T * rates) @ design + penalty, slope)
-            weights += step / max(1.0, np.abs(design @ step).max())
+            change = np.abs(design @ step).max()
+            weights += step / max(1.0, change)
+            if change < 1e-6:
+                break
         return np.exp(terms(ahead) @ weights)
 
     def forecast(product: pd.DataFrame) -> pd.DataFrame:
         series = product.set_index("month")
-        past, ahead = np.arange(series.index.min(), 0), np.arange(12)
+        past, ahead = np.arange(max(series.index.min(), -_HISTORY_MONTHS), 0), np.arange(12)
         history = series.reindex(past, fill_value=0)
         selling = history[history["sales"] > 0]
         expected = np.zeros(len(ahead))

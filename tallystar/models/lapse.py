@@ -48,8 +48,8 @@ def _customer_years(sales: DataFrame, last_year: int) -> DataFrame:
     )
 
     def sales_in(distance: int) -> Column:
-        other_year = Window.partitionBy("customer_name").orderBy(year)
-        return F.coalesce(F.max("sales").over(other_year.rangeBetween(distance, distance)), F.lit(0))
+        other = Window.partitionBy("customer_name").orderBy(year).rangeBetween(distance, distance)
+        return F.coalesce(F.max("sales").over(other), F.lit(0))
 
     silence, months = F.col("days_since_last") / 365, F.col("months")
     features = F.array(

@@ -41,7 +41,7 @@ def recommend_products(
     buyers = checkpointed(_with_taste_group(buyers, taste_groups))
     charts = materialized(_group_charts(buyers, buyer_count, taste_groups))
 
-    # Whatever a customer owns, k products that they lack are among the first owned + k of the chart.
+    # The first owned + k places of a chart always hold the k best products that a customer lacks.
     places = F.explode(F.sequence(F.lit(1), F.size("owned") + k))
     return (
         buyers.withColumn("place", places)

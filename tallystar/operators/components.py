@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import join_summary
 from tallystar.sources.scratch import checkpointed
 
 
@@ -17,11 +18,11 @@ def links_within(members: DataFrame, group: Sequence[str], node: str) -> DataFra
     """Edges that connect the members of each group: one from each to the lowest, not all pairs."""
     lowest = members.groupBy(*group).agg(F.min(node).alias("low"), F.max(node).alias("_highest"))
     shared = lowest.where(F.col("low") < F.col("_highest"))
-    return members.join(shared, list(group)).select(F.col(node).alias("high"), "low")
+    return join_summary(members, shared, group).select(F.col(node).alias("high"), "low")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the lowest node that each row's ``node`` reaches over two-column ``edges``."""
+    """Add as ``name`` the lowest node that each row's ``node`` reaches over ``edges``."""
     roots = _root_of_each_node(edges).toDF(node, name)
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
@@ -43,19 +44,20 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
     lowest = _lowest_neighbour(edges).toDF("low", "lowest")
-    moved = edges.join(lowest, "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    moved = join_summary(edges, lowest, ["low"], "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its lower neighbours, to the lowest of those."""
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_neighbour(edges), "high")
+    moved = join_summary(edges, _lowest_neighbour(edges), ["high"])
     return moved.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    nodes = ends.groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

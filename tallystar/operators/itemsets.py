@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialized
 
+# Trying this few items costs less than striking any out first.
+_FEW_ITEMS = 8
+
 
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Every set of ``items`` up to ``max_size`` that at least ``min_count`` baskets contain.
@@ -18,35 +21,42 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     ``baskets`` has ``items``, a sorted array without repeats, and the ``count`` of such baskets; so
     has the result. A basket is seen as a frequent prefix and the items that may follow it. Before a
     prefix grows, the items that are not frequent after it are struck out, so a large basket only
-    contributes sets whose parts have already proved frequent.
+    contributes sets whose parts have already proved frequent. Sets are counted within each task
+    before anything is shuffled.
     """
-    open_baskets = baskets.select(
-        F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "count"
-    )
-    levels = []
+    levels: list[DataFrame] = []
     for _ in range(max_size):
-        frequent = materialized(
-            open_baskets.select("prefix", F.explode("rest").alias("item"), "count")
+        followers = (
+            _prefixes(baskets, levels)
+            .select("prefix", F.explode("rest").alias("item"), "count")
             .groupBy("prefix", "item")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= min_count)
+            .groupBy("prefix")
+            .agg(F.collect_list(F.struct("item", "count")).alias("followers"))
         )
-        levels.append(frequent)
-        open_baskets = _grow_prefixes(open_baskets, frequent)
-    found = reduce(DataFrame.unionByName, levels)
+        levels.append(materialized(followers))
+    found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("followers"))
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "count")
 
 
-def _grow_prefixes(open_baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    may_follow = frequent.groupBy("prefix").agg(F.collect_list("item").alias("may_follow"))
-    return (
-        open_baskets.join(may_follow, "prefix")
-        .select("prefix", F.array_intersect("rest", "may_follow").alias("rest"), "count")
-        .select("*", F.posexplode("rest").alias("place", "item"))
-        .where(F.col("place") + 1 < F.size("rest"))
-        .select(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            "count",
-        )
+def _prefixes(baskets: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each basket's prefixes of one item per level, with the ``rest`` that may follow them."""
+    rest, size = F.col("rest"), F.size("rest")
+    rows = baskets.where(F.size("items") > len(levels)).select(
+        F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "count"
     )
+    promising = F.when(size > _FEW_ITEMS, F.array_intersect(rest, "followers.item")).otherwise(rest)
+    for depth, followers in enumerate(levels):
+        rows = (
+            rows.join(followers, "prefix")
+            .select("prefix", promising.alias("rest"), "count")
+            .select("*", F.posexplode_outer(rest).alias("place", "item"))
+            .where(F.col("place") + len(levels) - depth < size)
+            .select(
+                F.array_append("prefix", F.col("item")).alias("prefix"),
+                F.slice(rest, F.col("place") + 2, size).alias("rest"),
+                "count",
+            )
+        )
+    return rows

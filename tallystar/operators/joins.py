@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.sources.scratch import materialized
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, among which one key may be hot, with an aggregate that has one row per key.
+
+    Joined directly, the aggregate would end in the join's own stage, and Spark cannot split a hot
+    key there. Written out first, it is broadcast if it proves small, and is otherwise a plain side
+    of a join whose hot keys Spark splits.
+    """
+    return rows.join(materialized(summary), list(keys), how)
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,20 +29,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def join_as_of_day(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+def join_as_of_day(events: DataFrame, states: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """Give each event the columns of its key's latest state on or before its day, else nulls.
 
     Both sides must already be reduced to one row per key and day. A key's rows are then bounded by
     the calendar, so one sorted pass over them replaces a range join however hot the key is.
     """
-    attributes = [name for name in states.columns if name not in (key, day)]
+    attributes = [name for name in states.columns if name not in (*key, day)]
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         states.select(
-            key, day, F.lit(False).alias("_is_event"), F.struct(*attributes).alias("_state")
+            *key, day, F.lit(False).alias("_is_event"), F.struct(*attributes).alias("_state")
         ),
         allowMissingColumns=True,
     )
-    so_far = Window.partitionBy(key).orderBy(day, "_is_event")
+    so_far = Window.partitionBy(*key).orderBy(day, "_is_event")
     return (
         timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
         .where("_is_event")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.components import links_within
+from tallystar.operators.joins import join_summary
 from tallystar.sources.scratch import checkpointed
 
 
@@ -20,20 +21,20 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Edges between the ``node`` ids of distinct texts, connecting all that are one edit apart."""
     blocks = checkpointed(_open_blocks(texts, node, text))
     shared = blocks.groupBy("surroundings").count().where(F.col("count") > 1)
-    candidates = blocks.join(shared, "surroundings", "left_semi")
+    candidates = checkpointed(join_summary(blocks, shared, ["surroundings"], "left_semi"))
 
     block, gap, extra = F.col("block"), F.col("gap"), F.col("extra")
-    patterns = candidates.withColumn(
-        "gap", F.explode(F.sequence(F.lit(0), F.length(block) + extra - 1))
-    ).withColumn("rest", F.concat(F.left(block, gap), F.substr(block, gap + 2 - extra)))
+    gaps = F.sequence(F.lit(0), F.length(block) + extra - 1)
+    around_gap = F.concat(F.left(block, gap), F.substr(block, gap + 2 - extra))
+    patterns = candidates.withColumn("gap", F.explode(gaps)).withColumn("rest", around_gap)
     return links_within(patterns, ["surroundings", "gap", "rest"], node)
 
 
 def _open_blocks(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Each text's blocks, with a digest of what surrounds them.
 
-    Blocks are laid out for patterns of the text's own length (``extra`` 0) and for patterns that are
-    one longer (``extra`` 1), in which case the open block is one character short.
+    Blocks are laid out for patterns of the text's own length (``extra`` 0) and for patterns that
+    are one longer (``extra`` 1), in which case the open block is one character short.
     """
     length, start = F.col("length"), F.col("start")
     width = F.ceil(F.sqrt(length)).cast("int")

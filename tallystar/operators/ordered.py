@@ -74,7 +74,7 @@ class Ordered:
         return self._accumulate(name, local, F.count("*"), within)
 
     def running_sum(self, name: str, value: str, within: Sequence[str] = ()) -> "Ordered":
-        """Sum ``value``, which must not be null, over this row and the earlier ones of its group."""
+        """Sum ``value``, which is never null, over this row and the earlier ones of its group."""
         so_far = self._window(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._accumulate(name, F.sum(value).over(so_far), F.sum(value), within)
 

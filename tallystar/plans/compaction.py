@@ -14,7 +14,7 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 
     The old files stay until the rewritten rows have been checked against them, and a run that stops
-    midway is finished by the next one. Returns each partition's ``files_before`` and ``files_after``.
+    midway is finished by the next one. Returns ``files_before`` and ``files_after`` per partition.
     """
     column = table.partition_by
     folders = {value: table.partition(value) for value in table.prepare().partitions()}
@@ -29,10 +29,11 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
         table.rewrite(
             _into_files(rows, column, fragmented), lambda copy: _check_same(rows, copy, column)
         )
+    after = [len(folder.children()) for folder in folders.values()]
     report = {
         column: pa.array(folders, pa.int32()),
         "files_before": pa.array(before.values(), pa.int64()),
-        "files_after": pa.array([len(folder.children()) for folder in folders.values()], pa.int64()),
+        "files_after": pa.array(after, pa.int64()),
     }
     return table.spark.createDataFrame(pa.table(report))
 
@@ -49,7 +50,7 @@ def _into_files(rows: DataFrame, column: str, files_per_partition: dict[int, int
 
 def _check_same(original: DataFrame, copy: DataFrame, column: str) -> None:
     expected, found = run_together(
-        original.sparkSession, lambda: _checksums(original, column), lambda: _checksums(copy, column)
+        copy.sparkSession, lambda: _checksums(original, column), lambda: _checksums(copy, column)
     )
     if found != expected:
         raise RuntimeError(f"the compacted rows differ from the table's: {found} for {expected}")

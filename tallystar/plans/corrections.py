@@ -1,7 +1,5 @@
 """One current row per transaction id, so that re-sent and corrected records do not count twice."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ class CurrentTxns:
 
         logged = self._versions.prepare().read().where(touched)
         unseen = batch.join(logged, list(records.SOURCE_ORDER), "left_anti")
-        self._versions.append(unseen, uuid.uuid4().hex)
+        self._versions.append(unseen)
 
         versions = self._versions.read().where(touched)
         deliveries = F.count("*").alias("deliveries")

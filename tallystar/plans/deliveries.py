@@ -1,7 +1,5 @@
 """Adding a delivery to a store that already holds data. Each step is safe to run again."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +13,27 @@ from tallystar.sources.scratch import checkpointed
 from tallystar.sources.table import Table
 
 
-def apply_delivery(typed_txns: DataFrame, store: Store, delivery: str) -> list[int]:
-    """Add the new products and customers, sales and rejects of the delivery with this name.
+def apply_delivery(files: DataFrame, store: Store, delivery: str) -> list[int]:
+    """Add the routed XML files of the delivery with this name. Returns the years of their sales.
 
-    Returns the years in which it has sales.
+    As in a full load, what came first stands: only unseen reps, products and customers are added.
     """
-    typed_txns = checkpointed(typed_txns)
+    typed_txns, typed_reps = records.parse_files(files)
     txns = records.accepted(typed_txns)
+
+    def add_rejects_then_reps() -> None:
+        # In this order, or a retry would take the delivery's own new reps for duplicates.
+        rejects = normalized.all_rejects(typed_txns, typed_reps, store.reps.prepare().read())
+        store.rejects.append(rejects, delivery)
+        store.reps.insert_missing(normalized.build_reps(typed_reps), ["rep_id"])
+
     with store.updating(f"delivery {delivery}"):
         run_together(
             store.spark,
             lambda: append_sales(txns, store.sales, delivery),
             lambda: insert_new_members(txns, store.products),
             lambda: insert_new_members(txns, store.customers),
-            lambda: store.rejects.append(records.rejected(typed_txns), delivery),
+            add_rejects_then_reps,
         )
     return normalized.years_of(txns)
 
@@ -42,8 +47,7 @@ def insert_new_members(txns: DataFrame, members: Table) -> DataFrame:
     stored = members.prepare().read()
     highest = normalized.highest_id(stored, id_column)
     unseen = normalized.first_seen(txns, members.schema).join(stored, name, "left_anti")
-    # The anti-join already makes a second run add nothing, so any unused batch name will do.
-    members.append(normalized.number_members(unseen, members.schema, highest), uuid.uuid4().hex)
+    members.append(normalized.number_members(unseen, members.schema, highest))
     return members.read().withColumn("is_new", F.col(id_column) > highest)
 
 

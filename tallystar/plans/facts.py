@@ -19,7 +19,7 @@ from tallystar.schemas import EXACT_AMOUNT
 
 
 def priced(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the stored ``product_id`` and ``unitcost``, and the unrounded ``amount`` at that price."""
+    """Add the stored ``product_id`` and ``unitcost``, and the exact ``amount`` at that price."""
     prices = products.select("product_name", "product_id", "unitcost")
     with_price = sales.drop("unitcost").join(prices, "product_name", "left")
     return with_price.withColumn("amount", line_amount())

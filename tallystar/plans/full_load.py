@@ -37,25 +37,18 @@ def load_folder(spark: SparkSession, folder: str, store_path: str) -> dict[int,
 def load_files(files: DataFrame, store: Store, source: str | None = None) -> dict[int, int]:
     """Replace the store with the contents of routed XML files. Returns the sales per year.
 
-    Ill-formed files and invalid records go to the store's ``rejects`` and stop nothing. The XML is
-    parsed once; from there on the largest file is split over tasks like any other rows.
+    Ill-formed files and invalid records go to the store's ``rejects`` and stop nothing.
     """
-    spark = store.spark
-    typed_txns, typed_reps = run_together(
-        spark,
-        lambda: materialized(records.txns_in_files(files)),
-        lambda: checkpointed(records.reps_in_files(files)),
-    )
+    typed_txns, typed_reps = records.parse_files(files)
     txns = records.accepted(typed_txns)
-    rejects = records.rejected(typed_txns).unionByName(normalized.rejected_reps(typed_reps))
     with store.rebuilding(source):
         run_together(
-            spark,
+            store.spark,
             lambda: store.sales.replace(normalized.build_sales(txns)),
             lambda: store.products.replace(normalized.build_products(txns)),
             lambda: store.customers.replace(normalized.build_customers(txns)),
             lambda: store.reps.replace(normalized.build_reps(typed_reps)),
-            lambda: store.rejects.replace(rejects),
+            lambda: store.rejects.replace(normalized.all_rejects(typed_txns, typed_reps)),
         )
     rows_per_year = store.sales.partition_counts()
     logger.info("sales per year in %s: %s", store.location.path, rows_per_year)
@@ -91,7 +84,7 @@ def refresh_sales(txns: DataFrame, sales: Table) -> DataFrame:
         lambda: checkpointed(
             sales.prepare().read().groupBy("year").agg(F.count("*").alias("rows_before"))
         ),
-        lambda: checkpointed(txns),
+        lambda: materialized(txns),
     )
     sales.replace(normalized.build_sales(txns))
     after = (
@@ -117,19 +110,22 @@ def load_until_first_error(raw_txns: DataFrame, sales: Table) -> DataFrame:
     file what was kept and what valid records were given up. Identical rows are one record.
     """
     typed = checkpointed(records.type_txns(raw_txns.distinct()).drop("bad_field", "record"))
-    is_valid = F.isnull("reason")
-    first_errors = (
-        typed.where(~is_valid)
-        .groupBy("file_name")
-        .agg(F.min("record_no").alias("first_bad_record"))
+    is_valid, first_bad = F.isnull("reason"), F.col("first_bad_record")
+    files = materialized(
+        typed.groupBy("file_name").agg(
+            F.count("*").alias("record_count"),
+            F.count_if(is_valid).alias("valid_count"),
+            F.min(F.when(~is_valid, F.col("record_no"))).alias("first_bad_record"),
+        )
     )
-    marked = typed.join(first_errors, "file_name", "left")
-    is_kept = F.isnull("first_bad_record") | (F.col("record_no") < F.col("first_bad_record"))
-    sales.replace(normalized.traced_sales(marked.where(is_kept)))
-    return marked.groupBy("file_name").agg(
-        F.count("*").alias("record_count"),
-        F.min("first_bad_record").alias("first_bad_record"),
-        F.count_if(is_kept).alias("records_kept"),
-        F.sum(F.when(is_kept, F.col("qty")).otherwise(0)).alias("units_kept"),
-        F.count_if(is_valid & ~is_kept).alias("valid_records_lost"),
+    marked = typed.join(files.select("file_name", first_bad), "file_name")
+    kept = marked.where(first_bad.isNull() | (F.col("record_no") < first_bad))
+    stored = (
+        sales.replace(normalized.traced_sales(kept))
+        .read()
+        .groupBy(F.col("file_path").alias("file_name"))
+        .agg(F.count("*").alias("records_kept"), F.sum("qty").alias("units_kept"))
     )
+    report = files.join(stored, "file_name", "left").fillna(0, ["records_kept", "units_kept"])
+    lost = (F.col("valid_count") - F.col("records_kept")).alias("valid_records_lost")
+    return report.select("file_name", "record_count", first_bad, "records_kept", "units_kept", lost)

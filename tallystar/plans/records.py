@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.functions import parsing
+from tallystar.session import run_together
+from tallystar.sources.scratch import checkpointed, materialized
 from tallystar.sources.xml_records import ILL_FORMED_RECORD_NO, REP_LAYOUT, TXN_LAYOUT, scan_records
 
 ILL_FORMED = "ill_formed"
@@ -70,6 +72,18 @@ def reps_in_files(files: DataFrame) -> DataFrame:
     return _mark_ill_formed(type_reps(scan_records(files, REP_LAYOUT)))
 
 
+def parse_files(files: DataFrame) -> list[DataFrame]:
+    """A folder's typed transactions and rep records, parsed once for jobs that read them often.
+
+    From here on, the records of the largest file are spread over tasks like any others.
+    """
+    return run_together(
+        files.sparkSession,
+        lambda: materialized(txns_in_files(files)),
+        lambda: checkpointed(reps_in_files(files)),
+    )
+
+
 def accepted(typed: DataFrame) -> DataFrame:
     """The typed records that can be loaded."""
     return typed.where(F.col("reason").isNull()).drop(*_VERDICT)

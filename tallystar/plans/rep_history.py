@@ -43,7 +43,7 @@ def territory_units_as_of(txns: DataFrame, rep_records: DataFrame, reps: DataFra
         F.max_by("territory", F.struct(*ARRIVAL_ORDER)).alias("territory_then")
     )
     return (
-        join_as_of_day(daily_sales, daily_territory, "rep_id", "day")
+        join_as_of_day(daily_sales, daily_territory, ["rep_id"], "day")
         .join(reps.select("rep_id", "territory"), "rep_id", "left")
         .groupBy(
             F.coalesce("territory_then", "territory").alias("territory"),

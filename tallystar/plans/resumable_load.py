@@ -55,12 +55,17 @@ class ResumableLoad:
         self._claims = Table(location / "claimed_files", _CLAIMS, "batch")
         self._finished = Table(location / "finished_files", _FINISHED_FILES, "batch")
 
-    def run(self, files: DataFrame, files_per_batch: int = 1_000_000) -> int:
-        """Load the routed files that are not finished yet. Returns the number of batches run."""
+    def run(
+        self, files: DataFrame, files_per_batch: int = 1_000_000, max_batches: int | None = None
+    ) -> int:
+        """Load the routed files that are not finished yet. Returns the number of batches run.
+
+        With ``max_batches`` the run stops early, and leaves the rest to the next one.
+        """
         files = drop_folder.of_kind(files, drop_folder.TXNS)
         self._claim_new_files(files, files_per_batch)
         finished = set(self._finished.prepare().partitions())
-        pending = [batch for batch in self._claims.partitions() if batch not in finished]
+        pending = sorted(set(self._claims.partitions()) - finished)[:max_batches]
         for batch in pending:
             self._load_batch(files, batch)
         return len(pending)

@@ -40,21 +40,15 @@ class Star(TableSet):
 def build_star(spark: SparkSession, store_path: str, star_path: str) -> Star:
     """Replace the star at ``star_path`` with one built from the store at ``store_path``."""
     store, star = Store(Location(spark, store_path)), Star(Location(spark, star_path))
-    with store.reading() as version:
-        write_star(store.sales.read(), store.products.read(), store.reps.read(), star, version)
+    with star.rebuilding(store.version()), store.reading():
+        _write_tables(store.sales.read(), store.products.read(), store.reps.read(), star)
     return star
 
 
-def write_star(
-    sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star, source: str | None = None
-) -> Star:
-    """Replace all five tables. Each is committed whole, and the star only once all have been."""
-    with star.rebuilding(source):
-        run_together(
-            star.spark,
-            lambda: write_sales_facts_and_dimensions(sales, products, star),
-            lambda: replace_facts(facts.reps_facts(sales, products, reps), star.reps_facts),
-        )
+def write_star(sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star) -> Star:
+    """Replace the star with one built from these tables, wherever they come from."""
+    with star.rebuilding():
+        _write_tables(sales, products, reps, star)
     return star
 
 
@@ -81,7 +75,7 @@ def replace_facts(rows: DataFrame, table: Table) -> Table:
 
 
 def replace_fact_years(rows: DataFrame, table: Table, years: Sequence[int]) -> DataFrame:
-    """Replace these years of a fact table with ids that no other year uses. Returns the new rows."""
+    """Replace these years of a fact table, with ids that no other year uses. Returns the rows."""
     chosen = F.col("year").isin(list(years))
     after = highest_id(table.prepare().read().where(~chosen), next(iter(table.schema)))
     numbered = with_fact_ids(rows.where(chosen), table, after)
@@ -128,3 +122,12 @@ def control_totals(star: Star) -> DataFrame:
             **{table.location.name: table.read().agg(row_count) for table in star.dimensions},
         },
     )
+
+
+def _write_tables(sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star) -> None:
+    """Each table is one write job, which commits all of its years or none."""
+    run_together(
+        star.spark,
+        lambda: write_sales_facts_and_dimensions(sales, products, star),
+        lambda: replace_facts(facts.reps_facts(sales, products, reps), star.reps_facts),
+    )

@@ -4,7 +4,6 @@ A year is rebuilt from the store rather than adjusted, so running a refresh agai
 """
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,21 +13,18 @@ from tallystar.plans import dimensions, facts
 from tallystar.plans.star import Star, replace_fact_years
 from tallystar.plans.store import Store
 from tallystar.session import run_together
-from tallystar.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
 def refresh_star(store: Store, star: Star, delivery_years: Sequence[int]) -> list[int]:
-    """Refresh the star after sales were added to these years of the store. Returns those rebuilt."""
-    job = f"the refresh of {sorted(delivery_years)}"
-    with store.reading() as version, star.updating(job, version):
-        sales, products = store.sales.read(), store.products.read()
-        years = changed_years(sales, products, star, delivery_years)
-        rep_sales = sales.where(F.col("year").isin(years))
-        reps_facts = facts.reps_facts(rep_sales, products, store.reps.read())
-        replace_fact_years(reps_facts, star.reps_facts, years)
-        refresh_sales_facts_and_dimensions(sales, products, star, years)
+    """Refresh every table after sales were added to these years. Returns the years rebuilt."""
+    sales, products = store.sales.read(), store.products.read()
+    years = changed_years(sales, products, star, delivery_years)
+    changed_sales = sales.where(F.col("year").isin(years))
+    reps_facts = facts.reps_facts(changed_sales, products, store.reps.read())
+    replace_fact_years(reps_facts, star.reps_facts, years)
+    refresh_sales_facts_and_dimensions(sales, products, star, years)
     logger.info("rebuilt years %s of %s", years, star.location.path)
     return years
 
@@ -52,14 +48,8 @@ def refresh_sales_facts_and_dimensions(
     daily = replace_fact_years(daily, star.sales_facts, years)
     run_together(
         star.spark,
-        lambda: _add_missing(dimensions.time_dim(daily), star.time_dim),
-        lambda: _add_missing(dimensions.country_dim(daily), star.country_dim),
+        lambda: star.time_dim.insert_missing(dimensions.time_dim(daily), ["date_id"]),
+        lambda: star.country_dim.insert_missing(dimensions.country_dim(daily), ["country_name"]),
     )
     # Last of all, so that after a stop ``changed_years`` still sees which products are new.
-    _add_missing(dimensions.product_dim(products), star.product_dim)
-
-
-def _add_missing(members: DataFrame, dimension: Table) -> None:
-    key = next(iter(dimension.schema))
-    missing = members.join(dimension.prepare().read(), key, "left_anti")
-    dimension.append(missing, uuid.uuid4().hex)
+    star.product_dim.insert_missing(dimensions.product_dim(products), ["product_id"])

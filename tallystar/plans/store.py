@@ -39,7 +39,7 @@ def dated(sales: DataFrame) -> DataFrame:
 
 
 def sold_in(sales: DataFrame, year: int) -> DataFrame:
-    """The sales of one year, found by partition if they are split by year and else by date range."""
+    """The sales of one year: a partition if they are split by year, else a range of dates."""
     if "year" in sales.columns:
         return sales.where(F.col("year") == year)
     return sales.where(in_year(F.col("sale_date"), year))
@@ -86,9 +86,11 @@ def build_reps(typed_reps: DataFrame) -> DataFrame:
     return _first_rep_records(typed_reps).select(*schemas.REPS)
 
 
-def rejected_reps(typed_reps: DataFrame) -> DataFrame:
-    """The rep records that :func:`build_reps` passes over: invalid ones and later ones of an id."""
+def rejected_reps(typed_reps: DataFrame, stored_reps: DataFrame | None = None) -> DataFrame:
+    """The rep records that are invalid, or whose id an earlier record or a stored rep has."""
     firsts = _first_rep_records(typed_reps.select("rep_id", "reason", *SOURCE_ORDER))
+    if stored_reps is not None:
+        firsts = firsts.join(stored_reps, "rep_id", "left_anti")
     later = records.accepted(typed_reps).join(firsts, list(SOURCE_ORDER), "left_anti")
     duplicates = later.select(
         *SOURCE_ORDER,
@@ -99,6 +101,13 @@ def rejected_reps(typed_reps: DataFrame) -> DataFrame:
     return records.rejected(typed_reps).unionByName(duplicates)
 
 
+def all_rejects(
+    typed_txns: DataFrame, typed_reps: DataFrame, stored_reps: DataFrame | None = None
+) -> DataFrame:
+    """Everything of a delivery that does not reach the store, with the reason."""
+    return records.rejected(typed_txns).unionByName(rejected_reps(typed_reps, stored_reps))
+
+
 def build_sales(txns: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """Every dated row as a sale, with a ``sale_id`` that counts from 1 within its year."""
     numbered = Ordered.by(dated(txns), "year", *order_by).number("_number", within=["year"]).rows

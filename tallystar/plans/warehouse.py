@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.plans.deliveries import apply_delivery
 from tallystar.plans.full_load import load_files
 from tallystar.plans.star import Star, build_star
+from tallystar.plans.star_refresh import refresh_star
 from tallystar.plans.store import Store
 from tallystar.reports.standing import Questions, answers
 from tallystar.sources import drop_folder
@@ -35,10 +37,20 @@ def run_warehouse(files: DataFrame, store_path: str, star_path: str) -> Star:
     return star
 
 
+def deliver(files: DataFrame, store: Store, star: Star, delivery: str) -> list[int]:
+    """Add a named delivery of routed XML files to both. Returns the years of the star it changed.
+
+    It counts once however often it is run. After a stop, it must be run again before any other.
+    """
+    with star.updating(f"delivery {delivery}", follows=store):
+        return refresh_star(store, star, apply_delivery(files, store, delivery))
+
+
 def standing_answers(star: Star, ask: Questions) -> DataFrame:
     """The answers to the three standing questions, from a star that is complete."""
     with star.reading():
-        return answers(star.sales_facts.read(), star.reps_facts.read(), star.product_dim.read(), ask)
+        sales_facts, reps_facts = star.sales_facts.read(), star.reps_facts.read()
+        return answers(sales_facts, reps_facts, star.product_dim.read(), ask)
 
 
 def _fingerprint(files: DataFrame) -> str:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.names import normalized_name
 from tallystar.operators.components import with_component
+from tallystar.operators.joins import join_summary
 from tallystar.operators.one_edit import one_edit_links
-from tallystar.sources.scratch import checkpointed
+from tallystar.sources.scratch import checkpointed, materialized
 
 
 def country_conflicts(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -38,11 +39,13 @@ def name_clusters(customers: DataFrame) -> DataFrame:
     spelled = checkpointed(
         customers.select("customer_id", normalized_name(F.col("customer_name")).alias("spelling"))
     )
-    spellings = spelled.groupBy("spelling").agg(F.min("customer_id").alias("spelling_id"))
-    links = one_edit_links(spellings, "spelling_id", "spelling")
-    members = with_component(spelled.join(spellings, "spelling"), "spelling_id", links, "cluster_id")
-    members = checkpointed(members.select("customer_id", "cluster_id"))
+    first_id = F.min("customer_id").alias("first_id")
+    spellings = materialized(spelled.groupBy("spelling").agg(first_id))
+    links = one_edit_links(spellings, "first_id", "spelling")
+    clustered = with_component(spellings, "first_id", links, "cluster_id")
+    members = checkpointed(spelled.join(clustered, "spelling").select("customer_id", "cluster_id"))
+
     names = customers.select("customer_id", "customer_name").toDF("cluster_id", "cluster_name")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     clusters = names.join(sizes, "cluster_id")
-    return members.join(clusters, "cluster_id").select("customer_id", *clusters.columns)
+    return join_summary(members, clusters, ["cluster_id"]).select("customer_id", *clusters.columns)

@@ -1,10 +1,12 @@
 """What the transaction feed does to the warehouse's figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.names import normalized_name
 from tallystar.functions.parsing import parse_us_date
 from tallystar.operators.medians import exact_median
+from tallystar.operators.picks import first_per_key
 from tallystar.plans.records import SOURCE_ORDER
 from tallystar.schemas import EXACT_AMOUNT
 from tallystar.sources.scratch import checkpointed
@@ -56,3 +58,32 @@ def first_price_gap(txns: DataFrame) -> DataFrame:
         invoiced.alias("invoiced_revenue"),
         (invoiced - booked).cast(EXACT_AMOUNT).alias("revenue_gap"),
     )
+
+
+def reject_summary(typed_records: DataFrame) -> DataFrame:
+    """Per file, reason and field: how many records are rejected, their share, and the first one.
+
+    A fault that fills much of a file lies with the sender's system, not with single records.
+    """
+    counts = typed_records.groupBy("file_name", "reason", "bad_field").agg(
+        F.count("*").alias("record_count"), F.min("record_no").alias("first_record")
+    )
+    in_file = F.sum("record_count").over(Window.partitionBy("file_name"))
+    shares = counts.withColumn("file_share", F.col("record_count") / in_file)
+    return shares.where(F.col("reason").isNotNull())
+
+
+def lookalike_products(txns: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered product names that differ from a stored one only in case, spaces or Unicode form.
+
+    A load would add each as a new product with a price of its own. Of several stored look-alikes,
+    the one with the lowest id is named.
+    """
+    spelling = normalized_name(F.col("product_name")).alias("spelling")
+    delivered = txns.groupBy("product_name").agg(F.count("*").alias("record_count"))
+    unseen = delivered.join(products, "product_name", "left_anti").select("*", spelling)
+    stored = products.select(
+        spelling, F.col("product_id").alias("stored_id"), F.col("product_name").alias("stored_name")
+    )
+    lowest = first_per_key(stored, "spelling", ["stored_id"])
+    return unseen.join(lowest, "spelling").drop("spelling")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.functions.money import to_cents
+from tallystar.operators.joins import join_as_of_day
 from tallystar.operators.medians import exact_median
 from tallystar.plans.facts import priced
 from tallystar.sources.scratch import checkpointed, materialized
@@ -70,7 +71,7 @@ def unusual_quantities(sales: DataFrame, tolerance: int = 10) -> DataFrame:
     deviation = F.abs(F.col("qty").cast("bigint") - F.col("median_qty"))
 
     quantities = checkpointed(sales.groupBy("product_name", "qty").count())
-    medians = checkpointed(exact_median(quantities, "product_name", "qty", "median_qty"))
+    medians = materialized(exact_median(quantities, "product_name", "qty", "median_qty"))
     deviations = quantities.join(medians, "product_name").withColumn("deviation", deviation)
     scales = exact_median(deviations, "product_name", "deviation", "median_deviation")
     usual = materialized(medians.join(scales, "product_name").where(F.col("median_deviation") > 0))
@@ -79,3 +80,38 @@ def unusual_quantities(sales: DataFrame, tolerance: int = 10) -> DataFrame:
         .where(deviation > tolerance * F.col("median_deviation"))
         .select("sale_id", "product_name", "qty", "median_qty", "median_deviation")
     )
+
+
+def returns_with_purchase(sales: DataFrame) -> DataFrame:
+    """Each day's returns of a product by a customer, beside their latest purchase of it by then.
+
+    Equal units a day apart point to a keying error that was reversed; a return without a purchase
+    points to a missing delivery or a misspelt name.
+    """
+    key, qty = ["customer_name", "product_name"], F.col("qty")
+    known = sales.select(*key, "sale_date", qty).dropna()
+    returns = known.where(qty < 0).groupBy(*key, "sale_date")
+    purchases = known.where(qty > 0).groupBy(*key, "sale_date")
+    matched = join_as_of_day(
+        returns.agg((-F.sum(qty)).alias("returned_units")),
+        purchases.agg(F.col("sale_date").alias("purchase_date"), F.sum(qty).alias("bought_units")),
+        key,
+        "sale_date",
+    )
+    return matched.withColumnRenamed("sale_date", "return_date")
+
+
+def sales_before_hire(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Reps who are credited, and so paid commission, for sales dated before they were hired."""
+    return (
+        sales.groupBy("rep_id", "sale_date")
+        .agg(F.count("*").alias("sales"), F.sum("qty").alias("units"))
+        .join(reps, "rep_id")
+        .where(F.col("sale_date") < F.col("hire_date"))
+        .groupBy("rep_id", "hire_date")
+        .agg(
+            F.min("sale_date").alias("first_sale"),
+            F.sum("sales").alias("sale_count"),
+            F.sum("units").alias("total_units"),
+        )
+    )

@@ -105,7 +105,7 @@ FROM priced GROUP BY year
 
 
 def repeated_txn_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids that were loaded more than once, as plain copies or in conflicting versions."""
+    """Transaction ids that were loaded more than once, as copies or in conflicting versions."""
     return sales.repeated_txns(Dataset(spark, data_dir).sales)
 
 
@@ -139,6 +139,81 @@ FROM deviating QUALIFY median_deviation > 0 AND deviation > 10 * median_deviatio
 """
 
 
+def returns_with_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's returns of a product by a customer, beside their latest purchase of it."""
+    return sales.returns_with_purchase(Dataset(spark, data_dir).sales)
+
+
+RETURNS_WITH_PURCHASE_SQL = """
+WITH days AS (
+    SELECT customer_name, product_name, sale_date, qty < 0 AS is_return,
+        CAST(abs(sum(qty)) AS BIGINT) AS units
+    FROM stored_sales
+    WHERE qty <> 0 AND (customer_name || product_name) IS NOT NULL AND sale_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT r.customer_name, r.product_name, r.sale_date AS return_date, r.units AS returned_units,
+    p.sale_date AS purchase_date, p.units AS bought_units
+FROM (FROM days WHERE is_return) r
+ASOF LEFT JOIN (FROM days WHERE NOT is_return) p USING (customer_name, product_name, sale_date)
+"""
+
+
+def sales_before_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reps who are credited with sales dated before they were hired."""
+    data = Dataset(spark, data_dir)
+    return sales.sales_before_hire(data.sales, data.reps)
+
+
+SALES_BEFORE_HIRE_SQL = """
+SELECT rep_id, hire_date, min(sale_date) AS first_sale, count(*) AS sale_count,
+    CAST(sum(qty) AS BIGINT) AS total_units
+FROM stored_sales JOIN stored_reps USING (rep_id) WHERE sale_date < hire_date GROUP BY ALL
+"""
+
+
+def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction feed's rejects per file, reason and field, with their share of the file."""
+    return feeds.reject_summary(records.type_txns(Dataset(spark, data_dir).txn_records))
+
+
+REJECT_SUMMARY_SQL = f"""
+WITH {TXNS},
+files AS (SELECT file_name, count(*) AS n FROM txn_records GROUP BY ALL),
+incomplete AS (
+    SELECT DISTINCT file_name, record_no, 'missing_field' AS reason FROM txn_records
+    WHERE (txn_id || rep_id || customer_name || country || sale_date || product_name || unitcost
+        || qty) IS NULL
+)
+SELECT file_name, coalesce(reason, 'bad_value') AS reason, reject_reason AS bad_field,
+    count(*) AS record_count, min(record_no) AS first_record, count(*) / min(n) AS file_share
+FROM judged_txns JOIN files USING (file_name) LEFT JOIN incomplete USING (file_name, record_no)
+WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+
+def lookalike_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's unseen product names that are only another spelling of a stored product."""
+    data = Dataset(spark, data_dir)
+    return feeds.lookalike_products(records.valid_txns(data.txn_records), data.products)
+
+
+_SPELLING = "regexp_replace(trim(lower(nfc_normalize(product_name)), ' '), ' +', ' ', 'g')"
+LOOKALIKE_PRODUCTS_SQL = f"""
+WITH {TXNS},
+unseen AS (
+    SELECT product_name, count(*) AS record_count, {_SPELLING} AS spelling
+    FROM txns ANTI JOIN stored_products USING (product_name) GROUP BY ALL
+),
+known AS (
+    SELECT {_SPELLING} AS spelling, min(product_id) AS stored_id,
+        arg_min(product_name, product_id) AS stored_name
+    FROM stored_products GROUP BY ALL
+)
+SELECT product_name, record_count, stored_id, stored_name FROM unseen JOIN known USING (spelling)
+"""
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how late transactions arrive and how many reopen an earlier year."""
     return feeds.late_arrivals(Dataset(spark, data_dir).txn_records)

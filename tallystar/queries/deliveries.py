@@ -9,7 +9,7 @@ from tallystar.plans.store import Store
 from tallystar.queries.shared_sql import REP_COLUMNS, REP_FEED, SALE_COLUMNS, TXNS, cents, date_id
 from tallystar.session import run_together
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.scratch import checkpointed, output_folder
+from tallystar.sources.scratch import materialized, output_folder
 
 _DELIVERY = "txn_records"
 
@@ -78,7 +78,7 @@ def append_sales_batch(spark: SparkSession, data_dir: str, out: str | None = Non
     sales = Store(output_folder(spark, out)).sales
     txns, _ = run_together(
         spark,
-        lambda: checkpointed(records.valid_txns(data.txn_records)),
+        lambda: materialized(records.valid_txns(data.txn_records)),
         lambda: sales.replace(store.build_sales(data.sales, order_by=["sale_id"])),
     )
     return deliveries.append_sales(txns, sales, _DELIVERY)
@@ -116,7 +116,7 @@ SELECT {REP_COLUMNS}, 'kept' FROM stored_reps ANTI JOIN rep_feed USING (rep_id)
 
 
 def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing date, product and customer keys of each valid record; null where there is none."""
+    """The existing date, product and customer keys of each valid record; null for a miss."""
     data = Dataset(spark, data_dir)
     txns, calendar = records.valid_txns(data.txn_records), dimensions.time_dim(data.sales)
     keyed = dimensions.lookup_keys(txns, calendar, data.products, data.customers)
@@ -140,7 +140,7 @@ def refresh_changed_years(spark: SparkSession, data_dir: str, out: str | None =
     copy, star = Store(root / "store"), Star(root / "star")
     txns, *_ = run_together(
         spark,
-        lambda: checkpointed(records.valid_txns(data.txn_records)),
+        lambda: materialized(records.valid_txns(data.txn_records)),
         lambda: copy.sales.replace(store.dated(data.sales)),
         lambda: copy.products.replace(data.products),
         lambda: write_sales_facts_and_dimensions(data.sales, data.products, star),

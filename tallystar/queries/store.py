@@ -11,7 +11,7 @@ from tallystar.plans.store import Store
 from tallystar.queries.shared_sql import REP_COLUMNS, REP_FEED, SALE_COLUMNS, TXNS
 from tallystar.session import run_together
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.scratch import checkpointed, output_folder
+from tallystar.sources.scratch import checkpointed, materialized, output_folder
 from tallystar.sources.table import Table
 
 
@@ -114,7 +114,7 @@ def build_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Write the feed's valid records as sales, numbered overall and per year, and its rejects."""
     root = output_folder(spark, out)
     sales = Table(root / "sales", schemas.LOAD_ORDERED_SALES, "year")
-    typed = checkpointed(records.type_txns(Dataset(spark, data_dir).txn_records))
+    typed = materialized(records.type_txns(Dataset(spark, data_dir).txn_records))
     run_together(
         spark,
         lambda: sales.replace(store.build_load_ordered_sales(records.accepted(typed))),

@@ -1,4 +1,4 @@
-"""Who buys, how much, for how long and what together. The star has no customers: these read sales."""
+"""Who buys, how much, for how long and what together. These read sales, not facts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -41,8 +41,8 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
 def sale_amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of sale amounts per country and year.
 
-    Each is an amount that really occurs, ranked within 0.02% of where it should be. The sketch works
-    in doubles, which cannot hold every amount, so a second pass finds the amounts they stand for.
+    Each is an amount that really occurs, ranked within 0.02% of where it should be. The sketch
+    works in doubles, which cannot hold every amount, so a second pass finds the exact ones.
     """
     market = ["country", "year"]
     amounts = (

@@ -10,7 +10,7 @@ from tallystar.functions.dates import month_index, month_of_key, month_start, qu
 from tallystar.functions.money import cents_or_zero, mean_in_cents, to_cents
 from tallystar.functions.names import full_name
 from tallystar.operators.components import links_within, with_component
-from tallystar.operators.joins import join_null_safe
+from tallystar.operators.joins import join_null_safe, join_summary
 from tallystar.operators.ordered import Ordered
 from tallystar.schemas import PRICE
 from tallystar.sources.scratch import checkpointed
@@ -69,8 +69,8 @@ def monthly_trend(reps_facts: DataFrame) -> DataFrame:
 def territory_ranking(reps_facts: DataFrame, reps: DataFrame, year: int) -> DataFrame:
     """Every stored rep's rank in their territory by one year's revenue; ties share a rank.
 
-    A territory may hold most reps, and most of them may tie at 0. So the distinct totals are ranked,
-    range by range, and the reps then look their total up.
+    A territory may hold most reps, and most of them may tie at 0. So the distinct totals are
+    ranked, range by range, and the reps then look their total up.
     """
     sold = (
         reps_facts.where(F.col("year") == year)
@@ -105,13 +105,18 @@ def account_networks(sales: DataFrame, customers: DataFrame) -> DataFrame:
     served = sales.select("customer_name", "rep_id").dropna().distinct()
     accounts = checkpointed(served.join(customers, "customer_name").select("customer_id", "rep_id"))
     links = links_within(accounts, ["customer_id"], "rep_id")
-    members = with_component(accounts, "rep_id", links, "network_id")
+    # All of a customer's reps are in one network, so the customer is counted for just one of them.
+    leads = accounts.groupBy("customer_id").agg(F.min("rep_id").alias("rep_id"))
+    per_rep = (
+        leads.unionByName(accounts.select("rep_id"), allowMissingColumns=True)
+        .groupBy("rep_id")
+        .agg(F.count("customer_id").alias("customers"))
+    )
+    members = checkpointed(with_component(per_rep, "rep_id", links, "network_id"))
     sizes = members.groupBy("network_id").agg(
-        F.count_distinct("rep_id").alias("rep_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.count("*").alias("rep_count"), F.sum("customers").alias("customer_count")
     )
-    per_rep = members.select("rep_id", "network_id").distinct()
-    return per_rep.join(sizes, "network_id").select("rep_id", *sizes.columns)
+    return join_summary(members, sizes, ["network_id"]).select("rep_id", *sizes.columns)
 
 
 def _quarter() -> Column:

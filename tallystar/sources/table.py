@@ -4,6 +4,7 @@ A table is an ordinary folder of Parquet files, partitioned Hive-style, that any
 It takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -82,12 +83,13 @@ class Table:
         """Whether :meth:`append` has added a batch of this name."""
         return (self.location / "_appended" / _folder_name(batch)).exists()
 
-    def append(self, rows: DataFrame, batch: str) -> "Table":
-        """Add ``rows`` once, however often a batch of this name is offered.
+    def append(self, rows: DataFrame, batch: str | None = None) -> "Table":
+        """Add all of ``rows`` or none. A named batch is added once, however often it is offered.
 
         The files are written aside first. Once all are there, they are moved in; a retry moves
         whichever are left.
         """
+        batch = uuid.uuid4().hex if batch is None else batch
         if not self.prepare().has_batch(batch):
             staged = self.location / "_appending" / _folder_name(batch)
             self._write(rows, staged, "static")
@@ -95,6 +97,10 @@ class Table:
             self._move_in(staged)
         return self
 
+    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> "Table":
+        """Add the rows whose key the table does not have yet; stored rows never change."""
+        return self.append(rows.join(self.prepare().read(), list(key), "left_anti"))
+
     def rewrite(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
     ) -> "Table":

@@ -38,29 +38,36 @@ class TableSet:
         return self._state().get("source") == source
 
     @contextmanager
-    def reading(self) -> Iterator[str]:
-        """Yield the version, and fail if the set is incomplete or changes within the block."""
+    def reading(self) -> Iterator[None]:
+        """Fail if the set is incomplete, or if it changes within the block."""
         version = self.version()
-        yield version
+        yield
         if self.version() != version:
             raise UnfinishedWrite(f"{self.location.path} was rewritten while it was being read")
 
     @contextmanager
     def rebuilding(self, source: str | None = None) -> Iterator[None]:
         """Enclose a job that replaces every table, and so may start from any state."""
-        yield from self._writing("a full rebuild", source)
+        self._set_state(writing="a full rebuild")
+        yield
+        self._set_state(version=uuid.uuid4().hex, source=source)
 
     @contextmanager
-    def updating(self, job: str, source: str | None = None) -> Iterator[None]:
-        """Enclose a job that builds on the contents: they must be complete, or left by this job."""
+    def updating(self, job: str, follows: "TableSet | None" = None) -> Iterator[None]:
+        """Enclose a job that builds on the contents: they must be complete, or left by this job.
+
+        A set that ``follows`` another must start out in step with it, and is in step afterwards.
+        """
         if self._state().get("writing") != job:
             self.version()
-        yield from self._writing(job, source)
-
-    def _writing(self, job: str, source: str | None) -> Iterator[None]:
-        self._state_file.write_text(json.dumps({"writing": job}))
+            if follows and not self.is_built_from(follows.version()):
+                raise UnfinishedWrite(f"rebuild {self.location.path}: its input has changed")
+        self._set_state(writing=job)
         yield
-        self._state_file.write_text(json.dumps({"version": uuid.uuid4().hex, "source": source}))
+        self._set_state(version=uuid.uuid4().hex, source=follows and follows.version())
+
+    def _set_state(self, **state: str | None) -> None:
+        self._state_file.write_text(json.dumps(state))
 
     def _state(self) -> dict[str, str]:
         if not self._state_file.exists():

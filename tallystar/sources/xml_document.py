@@ -1,9 +1,8 @@
 """Reading one XML document inside a task.
 
 Spark's own XML reader cannot serve here: it accepts a file whose closing root tag is missing,
-returns the records that precede a fault, and does not tell a record's position. Documents are read
-incrementally, so only a few records at a time are held as trees. Names are taken literally, without
-namespace processing, and external entities are never fetched.
+returns the records that precede a fault, and does not tell a record's position. Names are taken
+literally, without namespace processing, and external entities are never fetched.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,49 +11,22 @@ from xml.parsers import expat
 
 Document = str | bytes
 
-_CHUNK = 1 << 18
+# The most text that is held as a tree at any time.
+_CHUNK = 2**20
 
 
-def is_well_formed(document: Document) -> bool:
-    """Whether the whole text is exactly one XML document, in an encoding that can be read."""
+def records(document: Document, tag: str) -> Iterator[Element] | None:
+    """The ``tag`` elements at any depth, in document order.
+
+    None unless the whole text is exactly one well-formed document, in an encoding that can be read.
+    """
     try:
+        if len(document) <= _CHUNK:
+            return _tree(document).iter(tag)
         expat.ParserCreate().Parse(document, True)
     except (expat.ExpatError, LookupError, ValueError):
-        return False
-    return True
-
-
-def records(document: Document, tag: str) -> Iterator[Element]:
-    """The ``tag`` elements of a well-formed document, at any depth, in document order."""
-    parser = expat.ParserCreate()
-    parser.buffer_text = True
-    finished: list[Element] = []
-    builder, depth = TreeBuilder(), 0
-
-    def start(name: str, attributes: dict[str, str]) -> None:
-        nonlocal builder, depth
-        if not depth:
-            if name != tag:
-                return
-            builder = TreeBuilder()
-            parser.CharacterDataHandler = builder.data
-        depth += 1
-        builder.start(name, attributes)
-
-    def end(name: str) -> None:
-        nonlocal depth
-        if depth:
-            element = builder.end(name)
-            depth -= 1
-            if not depth:
-                parser.CharacterDataHandler = None
-                finished.extend(element.iter(tag))
-
-    parser.StartElementHandler, parser.EndElementHandler = start, end
-    for offset in range(0, len(document), _CHUNK):
-        parser.Parse(document[offset : offset + _CHUNK], offset + _CHUNK >= len(document))
-        yield from finished
-        finished.clear()
+        return None
+    return _records_in_chunks(document, tag)
 
 
 def first_value(record: Element, steps: Sequence[str], attribute: str) -> str | None:
@@ -87,3 +59,44 @@ def _first_element(parent: Element, steps: Sequence[str]) -> Element | None:
         if found is not None:
             return found
     return None
+
+
+def _tree(document: Document) -> Element:
+    parser, builder = expat.ParserCreate(), TreeBuilder()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(document, True)
+    return builder.close()
+
+
+def _records_in_chunks(document: Document, tag: str) -> Iterator[Element]:
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    finished: list[Element] = []
+    builder, depth = TreeBuilder(), 0
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        nonlocal builder, depth
+        if not depth:
+            if name != tag:
+                return
+            builder = TreeBuilder()
+            parser.CharacterDataHandler = builder.data
+        depth += 1
+        builder.start(name, attributes)
+
+    def end(name: str) -> None:
+        nonlocal depth
+        if depth:
+            element = builder.end(name)
+            depth -= 1
+            if not depth:
+                parser.CharacterDataHandler = None
+                finished.extend(element.iter(tag))
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    for offset in range(0, len(document), _CHUNK):
+        parser.Parse(document[offset : offset + _CHUNK], offset + _CHUNK >= len(document))
+        yield from finished
+        finished.clear()

@@ -75,24 +75,30 @@ def scan_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
     lookups = [_split_path(path) for path in layout.fields.values()]
 
     def flatten(file_name: str, tag: str, document: xml_document.Document) -> Iterator[tuple]:
-        if not xml_document.is_well_formed(document):
+        records = xml_document.records(document, tag)
+        if records is None:
             yield file_name, ILL_FORMED_RECORD_NO, *[None] * len(lookups)
             return
-        for record_no, record in enumerate(xml_document.records(document, tag), start=1):
-            values = [xml_document.first_value(record, *lookup) for lookup in lookups]
+        for record_no, record in enumerate(records, start=1):
+            values = [xml_document.first_value(record, steps, name) for steps, name in lookups]
             yield file_name, record_no, *values
 
     schema = {**POSITION, **dict.fromkeys(layout.fields, "string")}
     return _flat_map_files(drop_folder.of_kind(files, layout.kind), flatten, schema)
 
 
+def readable_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Like :func:`scan_records`, by ``file_path`` and without the rows for ill-formed files."""
+    records = scan_records(files, layout).where(F.col("record_no") != ILL_FORMED_RECORD_NO)
+    return records.withColumnRenamed("file_name", "file_path")
+
+
 def with_record_count(files: DataFrame) -> DataFrame:
     """Add each file's ``record_count``; null if it is ill-formed or of a kind without records."""
 
     def count(tag: str | None, document: xml_document.Document) -> int | None:
-        if tag is None or not xml_document.is_well_formed(document):
-            return None
-        return sum(1 for _ in xml_document.records(document, tag))
+        records = xml_document.records(document, tag) if tag else None
+        return None if records is None else sum(1 for _ in records)
 
     @F.pandas_udf("bigint")
     def count_records(kinds: pd.Series, documents: pd.Series) -> pd.Series:
@@ -105,15 +111,14 @@ def scan_paths(files: DataFrame) -> DataFrame:
     """For each well-formed file and each path within its records, how often the path occurs."""
 
     def count_paths(_: str, tag: str, document: xml_document.Document) -> Iterator[tuple]:
-        if not xml_document.is_well_formed(document):
-            return
+        records = xml_document.records(document, tag) or ()
+        shapes = Counter(tuple(xml_document.paths(record)) for record in records)
         occurrences, having, repeating = Counter(), Counter(), Counter()
-        shapes = Counter(tuple(xml_document.paths(r)) for r in xml_document.records(document, tag))
-        for shape, records in shapes.items():
+        for shape, alike in shapes.items():
             for path, times in Counter(shape).items():
-                occurrences[path] += times * records
-                having[path] += records
-                repeating[path] += records if times > 1 else 0
+                occurrences[path] += times * alike
+                having[path] += alike
+                repeating[path] += alike if times > 1 else 0
         for path, total in occurrences.items():
             yield tag, path, total, having[path], repeating[path]
 
@@ -132,7 +137,7 @@ def _flat_map_files(
     read: Callable[[str, str, xml_document.Document], Iterator[tuple]],
     schema: Schema,
 ) -> DataFrame:
-    """Apply ``read(file_path, record_tag, document)`` to each file and gather the rows it yields."""
+    """The rows that ``read(file_path, record_tag, document)`` yields for each file."""
     spark_schema = StructType.fromDDL(ddl(schema))
     arrow_schema = to_arrow_schema(spark_schema)
 

@@ -1,11 +1,11 @@
 """Streams that keep totals current.
 
 They set no watermark: a sale may be delivered years late and must still reach its own day. Each job
-keeps its tables and its progress under ``out``, goes on from there when it is run again, and returns
-once it has caught up, unless it is given an interval in ``every``.
+keeps its tables and its progress under ``out``, goes on from there when it is run again, and
+returns once it has caught up, unless it is given an interval in ``every``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import schemas
@@ -55,26 +55,38 @@ def maintain_reps_facts(
 def monitor_feed(
     raw_txns: DataFrame, reps: DataFrame, out: Location, every: str | None = None
 ) -> Table:
-    """Count records, invalid ones and sales by unknown reps, per day of arrival and file."""
-    table = Table(out / "feed_files", _FEED_FILES, "year")
-    is_valid = F.isnull("reason")
+    """Log each micro-batch's records, invalid ones and sales by unknown reps, per day and file.
+
+    The counts add up, so the stream needs no state of its own.
+    """
+    table = Table(out / "feed_counts", _FEED_FILES, "year")
     known_reps = reps.select("rep_id", F.lit(True).alias("is_known"))
-    counts = (
-        records.type_txns(raw_txns)
-        .join(known_reps, "rep_id", "left")
-        .groupBy(F.to_date("received_at").alias("received_date"), "file_name")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(~is_valid).alias("invalid_count"),
-            F.count_if(is_valid & F.isnull("is_known")).alias("unknown_rep_count"),
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def count(typed: DataFrame) -> DataFrame:
+        day, is_valid = F.to_date("received_at").alias("received_date"), F.isnull("reason")
+        return (
+            typed.groupBy(day, "file_name", "rep_id", "reason")
+            .count()
+            .join(known_reps, "rep_id", "left")
+            .groupBy("received_date", "file_name")
+            .agg(
+                F.sum("count").alias("record_count"),
+                records_where(~is_valid).alias("invalid_count"),
+                records_where(is_valid & F.isnull("is_known")).alias("unknown_rep_count"),
+            )
+            .withColumn("year", F.year("received_date"))
         )
-        .withColumn("year", F.year("received_date"))
-    )
-    run_streams(out.spark, [upserting(counts, table, ["received_date", "file_name"])], every)
+
+    typed = records.type_txns(raw_txns).select("received_at", "file_name", "rep_id", "reason")
+    run_streams(out.spark, [appending(typed, table, count)], every)
     return table
 
 
-def daily_feed_health(feed_files: DataFrame) -> DataFrame:
-    """The table of :func:`monitor_feed` totalled per day, with the number of files."""
+def daily_feed_health(feed_counts: DataFrame) -> DataFrame:
+    """The log of :func:`monitor_feed` totalled per day of arrival, with the number of files."""
     totals = (F.sum(name).alias(name) for name in _FEED_COUNTS)
-    return feed_files.groupBy("received_date").agg(*totals, F.count("*").alias("file_count"))
+    files = F.count_distinct("file_name").alias("file_count")
+    return feed_counts.groupBy("received_date").agg(*totals, files)

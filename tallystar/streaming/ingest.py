@@ -40,9 +40,9 @@ def ingest_files(files: DataFrame, out: Location, every: str | None = None) -> L
 def deduplicate_txns(raw_txns: DataFrame, out: Location, every: str | None = None) -> Table:
     """Append each distinct valid transaction once, however much later a copy of it comes.
 
-    A streaming ``dropDuplicates`` would send all copies of a transaction to one task. An aggregation
-    merges them before the shuffle, and tells a first appearance by the micro-batch's own timestamp,
-    which is fixed per batch and kept when a batch is replayed.
+    A streaming ``dropDuplicates`` would send all copies of a transaction to one task. An
+    aggregation merges them before the shuffle, and tells a first appearance by the micro-batch's
+    own timestamp, which is fixed per batch and kept when a batch is replayed.
     """
     table = Table(out / "distinct_txns", {**schemas.TXN, "year": "int"}, "year")
     firsts = (

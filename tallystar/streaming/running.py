@@ -43,15 +43,17 @@ def each_batch(
     return writer.foreachBatch(lambda batch_rows, number: write(batch_rows, str(number)))
 
 
-def appending(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """Append each micro-batch to a table once."""
+def appending(
+    rows: DataFrame, table: Table, summarize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """Append each micro-batch, or what ``summarize`` makes of it, to a table once."""
 
     def append(batch_rows: DataFrame, batch: str) -> None:
         if table.has_batch(batch):
             # A replayed batch must still be computed, because that is what saves its state.
             batch_rows.count()
         else:
-            table.append(batch_rows, batch)
+            table.append(summarize(batch_rows) if summarize else batch_rows, batch)
 
     return each_batch(rows, _progress_of(table.prepare()), append)
 

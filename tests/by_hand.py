@@ -74,7 +74,7 @@ class Folder:
     """A drop folder loaded one file and one record at a time, through a DOM."""
 
     def __init__(self, files):
-        self.manifest, self.raw_txns, self.sales, self.rejects = [], [], [], []
+        self.manifest, self.raw_txns, self.raw_reps, self.sales, self.rejects = [], [], [], [], []
         self.reps, self.products, self.customers = {}, {}, {}
         self._paths = defaultdict(list)
         for file in sorted(files, key=lambda file: file["file_path"].encode()):
@@ -151,7 +151,8 @@ class Folder:
         if None in ids + texts:
             return "missing_field"
         customer, country, day, product, price, qty = texts
-        ids, day, price, qty = list(map(integer, ids)), us_date(day), decimal(price), integer(qty, 32)
+        ids = [integer(text) for text in ids]
+        day, price, qty = us_date(day), decimal(price), integer(qty, 32)
         if None in (*ids, day, price, qty):
             return "bad_value"
         self.products.setdefault(product, (len(self.products) + 1, price, currency))
@@ -160,10 +161,12 @@ class Folder:
         self.sales.append(position + sale)
         return None
 
-    def _load_rep(self, record, _):
+    def _load_rep(self, record, position):
         demo, code = _first(record, "demo"), _attribute(record, "rID")
         personal = [_text(_first(demo, tag)) for tag in ("sur", "first", "phone", "hiredate")]
         rate, territory = _text(_first(record, "commission")), _text(_first(record, "territory"))
+        marker = _text(_first(record, "certified"))
+        self.raw_reps.append((*position, code, *personal, rate, territory, marker))
         if None in (code, *personal, rate, territory):
             return "missing_field"
         rep_id, percent = integer(code.replace("r", "", 1)), decimal(rate.replace("%", "", 1))
@@ -172,9 +175,8 @@ class Folder:
         if rep_id in self.reps:
             return "duplicate_id"
         commission = None if percent is None else float(percent) / 100
-        certified = _first(record, "certified") is not None
         hired = month_name_date(personal.pop())
-        self.reps[rep_id] = (rep_id, *personal, hired, commission, territory, certified)
+        self.reps[rep_id] = (rep_id, *personal, hired, commission, territory, marker is not None)
         return None
 
 

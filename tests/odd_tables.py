@@ -16,12 +16,12 @@ _PRODUCTS = [
     (5, "Quorvexanil Forte", Decimal("-1.005000"), "EURO"),
     (9, "", Decimal("0"), None),
     (10, "Café", None, "USD"),
-    (11, "Café", Decimal("44.395000"), "USD"),
+    (11, "Cafe\u0301", Decimal("44.395000"), "USD"),
     (12, "P" * 256, Decimal("7.123456"), ""),
     (40, "Never sold", Decimal("1"), "BRL"),
 ]
-_CUSTOMERS = ["Acme", "acme ", "Acmes", "", "x", "薬局 😀", "薬局 😁", "O'Hara", "￮", "L" * 300]
-_COUNTRIES = ["Brazil"] * 4 + ["brazil", "Brazil ", "", "😀" * 255, "c" * 256, "￮", None]
+_CUSTOMERS = ["Acme", "acme ", "Acmes", "", "x", "薬局 😀", "薬局 😁", "O'Hara", "\uffee", "L" * 300]
+_COUNTRIES = ["Brazil"] * 4 + ["brazil", "Brazil ", "", "😀" * 255, "c" * 256, "\uffee", None]
 _REPS = [
     (1, "Okoro", "Ana", "555-0100", date(2019, 2, 3), 0.07, "North", True),
     (2, "Okoro", "Ana", None, None, 1.345, "North", False),
@@ -39,13 +39,16 @@ _DAYS = [
     date(2021, 6, 15),
     None,
 ]
+_TXN_IDS = ["7", "007", " +8 ", "-9", *map(str, range(2**20 - 30, 2**20 + 30))]
+_BAD_PRICES = ["5.", ".5", "$2.50", "1" * 13, None]
 _BAD_NUMBERS = [None, "", "T-17", "12.7", "1,200", "1e3", "\t5", "5\n", "٣", "9" * 20]
 
 
 def build(seed=7):
     """The rows of every input table, by name."""
     pick = random.Random(seed)
-    product_names = [row[1] for row in _PRODUCTS[:-1]] + ["Quorvexanil"] * 3 + ["New", "new", None]
+    product_names = [row[1] for row in _PRODUCTS[:-1]] + ["Quorvexanil"] * 3
+    product_names += ["New", " CAFÉ", None]
     customer_names = [*_CUSTOMERS, "Unknown", None]
 
     def mostly(good, bad):
@@ -73,7 +76,7 @@ def build(seed=7):
     txn_records = [
         (
             *arrival(number),
-            mostly(["7", "007", " +8 ", "-9", *map(str, range(2**20 - 30, 2**20 + 30))], _BAD_NUMBERS),
+            mostly(_TXN_IDS, _BAD_NUMBERS),
             mostly(["1", "2", "3", "-4", "8", "77"], ["r1", *_BAD_NUMBERS]),
             pick.choice(customer_names),
             pick.choice(product_names),
@@ -83,7 +86,7 @@ def build(seed=7):
                 [None, "2/30/2023", "2023-06-14", "1/5/24", "1/5/2024 10:00", "1/1/0000"],
             ),
             mostly(["1", "2", " 3", "-4", "0", str(2**31 - 1)], [str(2**31), *_BAD_NUMBERS]),
-            mostly(["2.5", "2.50", "0.0000005", "-1", " 3 "], ["5.", ".5", "$2.50", "1" * 13, None]),
+            mostly(["2.5", "2.50", "0.0000005", "-1", " 3 "], _BAD_PRICES),
             pick.choice(["USD", "USD", "usd", None]),
         )
         for number in range(300)

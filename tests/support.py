@@ -32,7 +32,7 @@ class Stopped(Exception):
 
 def arrow_table(schema, rows):
     """A table from tuples, or from dicts whose missing columns are null."""
-    records = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
+    records = [r if isinstance(r, dict) else dict(zip(schema, r, strict=True)) for r in rows]
     fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
     return pa.Table.from_pylist(records, fields)
 

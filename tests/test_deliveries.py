@@ -5,15 +5,17 @@ from datetime import datetime
 import pytest
 
 from tallystar import schemas
-from tallystar.plans import deliveries, dimensions, facts, records
+from tallystar.plans import deliveries, dimensions, facts
 from tallystar.plans.corrections import CurrentTxns
 from tallystar.plans.full_load import split_by_year
 from tallystar.plans.resumable_load import ResumableLoad
 from tallystar.plans.star import build_star
-from tallystar.plans.star_refresh import refresh_star
 from tallystar.plans.store import Store
+from tallystar.plans.warehouse import deliver
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.table import Table
+from tallystar.sources.drop_folder import read_folder
+from tallystar.sources.filesystem import Location
+from tallystar.sources.table import Table, UnfinishedWrite
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
@@ -24,6 +26,7 @@ from tests.support import (
     stopping,
     table_named,
 )
+from tests.xml_samples import rep, reps, txn, txns, write_folder
 
 
 def raw_txn(record_no, day=1, **fields):
@@ -38,7 +41,7 @@ def raw_txn(record_no, day=1, **fields):
     return {**position, **usual, **fields}
 
 
-def test_a_delivery_and_its_refresh_survive_stops_and_equal_a_rebuild(spark, odd_dir, folder):
+def test_a_delivery_survives_stops_and_equals_a_rebuild(spark, odd_dir, folder, tmp_path):
     data, store = Dataset(spark, odd_dir), Store(folder / "store")
     with store.rebuilding():
         before = split_by_year(data.sales, store.sales).rows_per_year
@@ -48,27 +51,33 @@ def test_a_delivery_and_its_refresh_survive_stops_and_equal_a_rebuild(spark, odd
     star = build_star(spark, store.location.path, (folder / "star").path)
     # "New" was sold without a price in every year but 2018.
     untouched = [data_files(table.partition(2018)) for table in star.facts]
-    delivered = [
-        raw_txn(1, product_name="New", unitcost="3", country="Peru", customer_name="Newcomer"),
-        raw_txn(2, sale_date="7/7/2022", unitcost="99"),
-        raw_txn(3, qty="many"),
-    ]
-    typed = records.type_txns(frame(spark, schemas.TXN_RECORDS, delivered))
+    delivery = {
+        "SalesTxn.xml": txns(
+            txn(1, 77, "Newcomer", "Peru", "1/1/2024", product="New", price="3"),
+            txn(2, date="7/7/2022", product="Quorvexanil", price="99"),
+            txn(3, qty="many"),
+        ),
+        "Reps.xml": reps(rep("r1", "Renamed"), rep("r8")),
+    }
+    files = read_folder(Location(spark, write_folder(tmp_path / "drop", delivery)))
 
     with stopping(Table, "append", table_named("customers")):
-        deliveries.apply_delivery(typed, store, "first")
-    years = deliveries.apply_delivery(typed, store, "first")
+        deliver(files, store, star, "first")
     with stopping(Table, "replace_partitions", table_named("sales_facts")):
-        refresh_star(store, star, years)
-    assert refresh_star(store, star, years) == [2019, 2020, 2021, 2022, 2023, 2024]
+        deliver(files, store, star, "first")
+    with pytest.raises(UnfinishedWrite, match="delivery first"):
+        deliver(files, store, star, "second")
+    assert deliver(files, store, star, "first") == [2019, 2020, 2021, 2022, 2023, 2024]
+    assert star.is_built_from(store.version())
 
     sales, products = store.sales.read(), store.products.read()
     after = {**before, 2022: before[2022] + 1, 2024: 1}
     numbers = [(year, number + 1) for year, count in after.items() for number in range(count)]
     assert_same_rows(sales.select("year", "sale_id"), numbers)
-    assert_same_rows(products.exceptAll(data.products), [(41, "New", 3, None)])
+    assert_same_rows(products.exceptAll(data.products), [(41, "New", 3, "USD")])
     assert_same_rows(store.customers.read().exceptAll(data.customers), [(21, "Newcomer", "Peru")])
-    assert_same_rows(store.rejects.read().select("record_no", "bad_field"), [(3, "qty")])
+    assert_same_rows(store.reps.read().exceptAll(data.reps).select("rep_id"), [(8,)])
+    assert_same_rows(store.rejects.read().select("bad_field"), [("qty",), ("rep_code",)])
     assert [data_files(table.partition(2018)) for table in star.facts] == untouched
     for table, rebuilt in [
         (star.product_dim, dimensions.product_dim(products)),

@@ -41,11 +41,12 @@ def test_the_markers_in_file_names_can_be_chosen(spark, tmp_path):
     assert_same_rows(routed.select("file_path", "kind"), expected)
 
 
-def test_a_large_file_is_read_whole_and_in_order(spark, tmp_path):
+def test_a_large_file_is_read_in_order_or_not_at_all(spark, tmp_path):
     numbers = range(1, 25_001)
     large = txns(*(txn(number, customer="薬局 & Söhne") for number in numbers))
-    typed = records.txns_in_files(read(spark, tmp_path, {"SalesTxn.xml": large}))
-    expected = [(number, number, "薬局 & Söhne") for number in numbers]
+    contents = {"SalesTxn.xml": large, "SalesTxn-unclosed.xml": large.replace("</txns>", "")}
+    typed = records.txns_in_files(read(spark, tmp_path, contents))
+    expected = [(number, number, "薬局 & Söhne") for number in numbers] + [(0, None, None)]
     assert_same_rows(typed.select("record_no", "txn_id", "customer_name"), expected)
 
 
@@ -57,4 +58,16 @@ def test_entities_neither_read_files_nor_exhaust_memory(tmp_path):
     assert xml_document.first_value(record, ["a"], "") == ""
 
     levels = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(10))
-    assert not xml_document.is_well_formed(f'<!DOCTYPE a [<!ENTITY e0 "ha">{levels}]><a>&e10;</a>')
+    expanding = f'<!DOCTYPE a [<!ENTITY e0 "ha">{levels}]><a>&e10;</a>'
+    assert xml_document.records(expanding, "a") is None
+
+
+def test_reading_in_chunks_gives_the_same_records(monkeypatch):
+    def read_all():
+        for text in ODD_FOLDER.values():
+            for record in xml_document.records(text, "txn") or ():
+                yield sorted(xml_document.paths(record)), "".join(record.itertext())
+
+    at_once = list(read_all())
+    monkeypatch.setattr(xml_document, "_CHUNK", 7)
+    assert list(read_all()) == at_once

@@ -52,8 +52,8 @@ def test_forecasts_cover_every_product_and_month(spark, data_dir):
 
 def test_forecasts_beat_last_years_units(spark, sample_dir):
     forecast = models.forecast_product_units(spark, sample_dir).toPandas()
-    errors = forecast[["forecast_units", "last_year_units"]].sub(forecast.actual_units, axis=0).abs()
-    assert errors.forecast_units.sum() <= 0.95 * errors.last_year_units.sum()
+    errors = forecast[["forecast_units", "last_year_units"]].sub(forecast.actual_units, axis=0)
+    assert errors.forecast_units.abs().sum() <= 0.95 * errors.last_year_units.abs().sum()
 
 
 def test_every_customer_gets_a_segment(spark, data_dir):
@@ -90,7 +90,8 @@ def test_suggestions_are_new_to_the_customer_and_ranked(spark, data_dir):
 def test_suggestions_beat_the_most_popular_products(spark, sample_dir):
     known = purchases(sample_dir, held_out=False)
     later = set(purchases(sample_dir, held_out=True).itertuples(index=False))
-    popular = known.product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    buyers = known.product_id.value_counts().sort_index()
+    popular = buyers.sort_values(ascending=False, kind="stable")
     baseline = {
         (customer, product)
         for customer, owned in known.groupby("customer_id").product_id

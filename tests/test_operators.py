@@ -35,7 +35,7 @@ def test_an_as_of_join_includes_the_same_day_and_nothing_later(spark):
     schema = {"key": "int", "day": "int", "state": "string"}
     states = frame(spark, schema, [(1, 5, "a"), (1, 9, None), (3, 1, "other")])
     expected = [(1, 4, None), (1, 5, "a"), (1, 8, "a"), (1, 9, None), (2, 9, None)]
-    assert_same_rows(join_as_of_day(events, states, "key", "day"), expected)
+    assert_same_rows(join_as_of_day(events, states, ["key"], "day"), expected)
 
 
 def test_medians_are_exact_across_blocks(spark):
@@ -43,7 +43,8 @@ def test_medians_are_exact_across_blocks(spark):
     values = [-(2**31), -65_537, -65_536, -1, 0, 1, 65_535, 65_536, 2**32 - 1]
     groups = {key: pick.choices(values, k=key) for key in range(1, 40)}
     rows = [(key, value) for key, group in groups.items() for value in group]
-    histogram = frame(spark, {"key": "int", "value": "bigint"}, rows).groupBy("key", "value").count()
+    schema = {"key": "int", "value": "bigint"}
+    histogram = frame(spark, schema, rows).groupBy(*schema).count()
     expected = [(key, statistics.median_low(group)) for key, group in groups.items()]
     assert_same_rows(exact_median(histogram, "key", "value", "median"), expected)
 

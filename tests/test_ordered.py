@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("narrow_ranges")
 @pytest.fixture
 def rows(spark):
     pick = random.Random(1)
-    groups = ["hot"] * 8 + [None, "", 'quo"te\\', "😀", "￮", "rare"]
+    groups = ["hot"] * 8 + [None, "", 'quo"te\\', "😀", "\uffee", "rare"]
     records = [
         (pick.choice(groups), place, pick.randint(-9, 9), pick.choice([None, "a", "b"]))
         for place in [None, *pick.sample(range(-500, 500), 300)]

@@ -42,7 +42,7 @@ def run_in_three_parts(spark, query, source_dir, feed, write, work):
     [
         (streams.stream_reps_facts, "upsert", streams.FEED_REPS_FACTS_SQL),
         (streams.stream_new_products, "upsert", streams.NEW_PRODUCTS_SQL),
-        (streams.stream_feed_health, "upsert", streams.FEED_HEALTH_SQL),
+        (streams.stream_feed_health, "append", streams.FEED_HEALTH_SQL),
         (streams.stream_dedup_txns, "append", streams.DISTINCT_TXNS_SQL),
     ],
     ids=["reps_facts", "new_products", "feed_health", "dedup"],

@@ -19,6 +19,7 @@ def test_manifest(spark, data_dir):
 
 def test_scan(spark, data_dir):
     assert_same_rows(xml_folder.xml_scan_txns(spark, data_dir), expected(data_dir).raw_txns)
+    assert_same_rows(xml_folder.xml_scan_reps(spark, data_dir), expected(data_dir).raw_reps)
 
 
 def test_reps(spark, data_dir):

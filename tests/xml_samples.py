@@ -73,7 +73,7 @@ ODD_FOLDER = {
     "SalesTxn-entity.xml": _TWO.replace("Acme", "&nbsp;"),
     "SalesTxn-two-roots.xml": _TWO + "<txns/>",
     "SalesTxn-trailing.xml": _TWO + "junk",
-    "SalesTxn-bom.xml": "﻿" + _TWO.replace("\n", "\r\n").replace("Acme", "two\r\nlines"),
+    "SalesTxn-bom.xml": "\ufeff" + _TWO.replace("\n", "\r\n").replace("Acme", "two\r\nlines"),
     "SalesTxn-root.xml": txn(9, product="Quorvexanil", date="7/1/2023"),
     "SalesTxn-shapes.xml": txns(
         f"<!-- {txn(10)} -->",
