@@ -1,86 +1,72 @@
-"""Monthly demand per product, from its trend and season.
-
-A month's units are its number of sales times their usual size. The number of sales is modelled by a
-Poisson regression on time and a yearly wave; it is immune to keying errors in quantities. Priors
-hold the trend and wave of a thinly sold product near zero, where its own data say little.
-"""
+"""Monthly demand per product. Spark reduces the sales to months, and fits products in parallel."""
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import month_index
+from tallystar.functions.dates import before_year, month_index
+from tallystar.models import demand_curve
+from tallystar.models.demand_curve import AHEAD, HISTORY
 from tallystar.plans.store import dated
+from tallystar.schemas import ddl
+
+# Sent along with the tasks, so that executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(demand_curve)
 
-# Prior standard deviations of the log rate's level, its change per year, the two terms of the
-# yearly wave and the two of the half-yearly one.
-_PRIOR_SPREAD = (100.0, 0.12, 0.25, 0.25, 0.03, 0.03)
-_HISTORY_MONTHS = 36
-_MAX_NEWTON_STEPS = 25
-# A month whose sales are on average this many times the usual size counts as only that large.
-_SIZE_LIMIT = 4
-# Sales vary in size, so the median of their sum lies about this many sales below its mean.
-_MEDIAN_SHIFT = 0.4
+_FORECAST = {
+    "product_id": "bigint",
+    "month": "int",
+    "actual_units": "bigint",
+    "last_year_units": "bigint",
+    "forecast_units": "double",
+}
 
 
 def forecast_units(sales: DataFrame, products: DataFrame, year: int) -> DataFrame:
     """For each stored product sold before ``year``, its units in each month of that year.
 
     ``forecast_units`` is learned only from earlier sales. ``actual_units`` and ``last_year_units``
-    stand beside it for comparison. Spark reduces the sales to months; a product's model is then
-    fitted on those few rows.
+    stand beside it for comparison.
     """
-    month = month_index(F.col("year") - year, F.month("sale_date"))
-    monthly = (
-        dated(sales)
-        .where(F.col("year") <= year)
-        .groupBy("product_name", month.alias("month"))
-        .agg(F.count("qty").alias("sales"), F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
-        .join(products.select("product_name", "product_id"), "product_name")
-    )
-
-    def fit_rates(months: np.ndarray, counts: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-        def terms(at: np.ndarray) -> np.ndarray:
-            waves = [wave(at * n * np.pi / 6) for n in (1, 2) for wave in (np.sin, np.cos)]
-            return np.column_stack([np.ones(len(at)), (at - months.mean()) / 12, *waves])
-
-        design, penalty = terms(months), np.diag(np.power(_PRIOR_SPREAD, -2.0))
-        weights = np.zeros(len(_PRIOR_SPREAD))
-        weights[0] = np.log(counts.mean())
-        for _ in range(_MAX_NEWTON_STEPS):
-            rates = np.exp(design @ weights)
-            slope = design.T @ (counts - rates) - penalty @ weights
-            step = np.linalg.solve((design.T * rates) @ design + penalty, slope)
-            change = np.abs(design @ step).max()
-            weights += step / max(1.0, change)
-            if change < 1e-6:
-                break
-        return np.exp(terms(ahead) @ weights)
+    trading = _trading_per_month(sales, year)
 
     def forecast(product: pd.DataFrame) -> pd.DataFrame:
-        series = product.set_index("month")
-        past, ahead = np.arange(max(series.index.min(), -_HISTORY_MONTHS), 0), np.arange(12)
-        history = series.reindex(past, fill_value=0)
-        selling = history[history["sales"] > 0]
-        expected = np.zeros(len(ahead))
-        if len(selling):
-            sizes = selling["units"] / selling["sales"]
-            sizes = sizes.clip(0, _SIZE_LIMIT * max(sizes.median(), 0))
-            rates = fit_rates(past, history["sales"].to_numpy(float), ahead)
-            size = np.average(sizes, weights=selling["sales"])
-            expected = np.maximum(rates - _MEDIAN_SHIFT, 0) * size
-        result = pd.DataFrame(
+        totals = product.set_index("month")
+        earlier = totals[totals.index < 0]
+        if earlier.empty:
+            return pd.DataFrame()
+        return pd.DataFrame(
             {
                 "product_id": product["product_id"].iloc[0],
-                "month": ahead + 1,
-                "actual_units": series["units"].reindex(ahead, fill_value=0).to_numpy(),
-                "last_year_units": series["units"].reindex(ahead - 12, fill_value=0).to_numpy(),
-                "forecast_units": expected,
+                "month": AHEAD + 1,
+                "actual_units": totals["units"].reindex(AHEAD, fill_value=0).to_numpy(),
+                "last_year_units": totals["units"].reindex(AHEAD - 12, fill_value=0).to_numpy(),
+                "forecast_units": demand_curve.expected_units(earlier, trading),
             }
         )
-        return result if len(past) else result.iloc[:0]
 
-    columns = "product_id bigint, month int, actual_units bigint, last_year_units bigint"
-    per_product = monthly.drop("product_name").groupBy("product_id")
-    return per_product.applyInPandas(forecast, f"{columns}, forecast_units double")
+    month = month_index(F.col("year") - year, F.month("sale_date"))
+    return (
+        dated(sales)
+        .where(before_year(F.col("sale_date"), year + 1))
+        .join(products, "product_name")
+        .groupBy("product_id", month.alias("month"))
+        .agg(F.count("qty").alias("sales"), F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
+        .groupBy("product_id")
+        .applyInPandas(forecast, ddl(_FORECAST))
+    )
+
+
+def _trading_per_month(sales: DataFrame, year: int) -> pd.Series:
+    """How much business each month's mix of weekdays allows, going by the sales before ``year``."""
+    earlier = sales.where(before_year(F.col("sale_date"), year))
+    per_weekday = dict(earlier.groupBy(F.weekday("sale_date")).count().collect())
+    months = np.concatenate([HISTORY, AHEAD])
+    starts = np.datetime64(f"{year:04}-01") + months
+    trading = sum(
+        (per_weekday.get(day, 0) + 1) * np.busday_count(starts, starts + 1, weekmask=name)
+        for day, name in enumerate(["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"])
+    )
+    return pd.Series(trading / trading.mean(), months)

@@ -22,7 +22,8 @@ _CARRIED = "_carried"
 
 MIN_ROWS_PER_RANGE = 5_000
 _MAX_RANGES = 20_000
-_SAMPLES_PER_RANGE = 50
+_SAMPLES_PER_RANGE = 200
+_MAX_SAMPLES = 1_000_000
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
@@ -143,13 +144,13 @@ def _offsets(totals: DataFrame) -> Column:
     """From one (index, total) row per partition, the array of what precedes each partition."""
     by_index = dict(totals.collect())
     in_order = (by_index.get(index, 0) for index in range(max(by_index, default=0)))
-    offsets = ", ".join(map(str, accumulate(in_order, initial=0)))
+    offsets = ", ".join(f"'{offset}'" for offset in accumulate(in_order, initial=0))
     return F.expr(f"CAST(array({offsets}) AS array<{totals.dtypes[1][1]}>)")
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], total: int, ranges: int) -> list[str]:
     """Evenly spaced keys from a sample, as JSON. They affect the balance, never the result."""
-    fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1))
+    fraction = min(_SAMPLES_PER_RANGE * ranges, _MAX_SAMPLES, total) / max(total, 1)
     sample = rows.select(*keys).sample(fraction, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("keys"))
     cuts = F.transform(
@@ -163,11 +164,12 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], total: int, ranges: int) -
 
 def _with_range(rows: DataFrame, keys: Sequence[str], cuts: list[str]) -> DataFrame:
     """Add the number of cuts at or below each row's key, found by binary search."""
-    key_type = rows.select(*keys).schema.simpleString()
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", _JSON_OPTIONS)
+    points_type = f"array<{rows.select(*keys).schema.simpleString()}>"
     ranged = rows.withColumn(_RANGE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
-        step = 2**bit
-        passed = F.struct(*keys) >= F.get(points, F.col(_RANGE) + (step - 1))
-        ranged = ranged.withColumn(_RANGE, F.col(_RANGE) + F.when(passed, step).otherwise(0))
+        # Each step halves the ranges so far, and needs only the cuts in their middles.
+        middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), points_type, _JSON_OPTIONS), _RANGE)
+        upper_half = F.when(F.struct(*keys) >= middle, 1).otherwise(0)
+        ranged = ranged.withColumn(_RANGE, F.col(_RANGE) * 2 + upper_half)
     return ranged

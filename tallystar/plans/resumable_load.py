@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import schemas
+from tallystar.operators.ordered import Ordered
 from tallystar.plans import records
 from tallystar.plans.store import traced_sales
 from tallystar.session import run_together
@@ -16,13 +17,9 @@ from tallystar.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+_ARRIVAL_ORDER = ("modified_at", "file_path")
 _CLAIMS = {"file_path": "string", "batch": "int"}
-_FINISHED_FILES = {
-    "file_path": "string",
-    "status": "string",
-    "records_rejected": "bigint",
-    "batch": "int",
-}
+_FINISHED_FILES = {"file_path": "string", "status": "string", "records_rejected": "bigint"}
 
 
 class Landing:
@@ -45,30 +42,31 @@ class Landing:
 class ResumableLoad:
     """Loads each transaction file into a :class:`Landing` exactly once.
 
-    A batch first records which files it claims, then appends their rows, and last records the files
-    as finished. Every append is named after the batch, so after a stop at any point the same batch
-    is taken up with the same files, and only the missing appends take place.
+    New files are first claimed for numbered batches. A batch then appends its files' rows, and last
+    records the files as finished. Every append is named after the batch, so after a stop at any
+    point the same batch is taken up with the same files, and only the missing appends take place.
     """
 
     def __init__(self, location: Location):
         self.landing = Landing(location)
         self._claims = Table(location / "claimed_files", _CLAIMS, "batch")
-        self._finished = Table(location / "finished_files", _FINISHED_FILES, "batch")
+        self._finished = Table(location / "finished_files", _FINISHED_FILES)
 
     def run(
-        self, files: DataFrame, files_per_batch: int = 1_000_000, max_batches: int | None = None
+        self, files: DataFrame, files_per_batch: int = 10_000_000, max_batches: int | None = None
     ) -> int:
         """Load the routed files that are not finished yet. Returns the number of batches run.
 
         With ``max_batches`` the run stops early, and leaves the rest to the next one.
         """
         files = drop_folder.of_kind(files, drop_folder.TXNS)
+        self._claims.prepare()
+        self._finished.prepare()
         self._claim_new_files(files, files_per_batch)
-        finished = set(self._finished.prepare().partitions())
-        pending = sorted(set(self._claims.partitions()) - finished)[:max_batches]
-        for batch in pending:
+        batches = self._pending_batches()[:max_batches]
+        for batch in batches:
             self._load_batch(files, batch)
-        return len(pending)
+        return len(batches)
 
     def status(self) -> DataFrame:
         """One row per finished file, with what the sales table really holds of it."""
@@ -85,30 +83,49 @@ class ResumableLoad:
             .fillna(0)
         )
 
+    def _pending_batches(self) -> list[int]:
+        claimed = self._claims.partitions()
+        return [batch for batch in claimed if not self._finished.has_batch(str(batch))]
+
+    def _claimed(self, *batches: int) -> DataFrame:
+        return self._claims.read().where(F.col("batch").isin(*batches)).select("file_path")
+
     def _claim_new_files(self, files: DataFrame, files_per_batch: int) -> None:
-        claimed = self._claims.prepare().read()
-        new = checkpointed(files.select("file_path").join(claimed, "file_path", "left_anti"))
-        batches = -(-new.count() // files_per_batch)
-        if batches:
+        taken = self._finished.read().select("file_path")
+        taken = taken.unionByName(self._claimed(*self._pending_batches()))
+        new = checkpointed(files.select(*_ARRIVAL_ORDER).join(taken, "file_path", "left_anti"))
+        if not new.isEmpty():
             first = max(self._claims.partitions(), default=0) + 1
-            batch = F.pmod(F.xxhash64("file_path"), F.lit(batches)) + first
-            self._claims.append(new.withColumn("batch", batch), str(first))
+            batch = F.floor((F.col("place") - 1) / files_per_batch) + first
+            queue = Ordered.by(new, *_ARRIVAL_ORDER).number("place").rows
+            self._claims.append(queue.withColumn("batch", batch))
 
     def _load_batch(self, files: DataFrame, batch: int) -> None:
-        claimed = self._claims.read().where(F.col("batch") == batch)
-        typed = checkpointed(records.txns_in_files(files.join(claimed, "file_path", "left_semi")))
+        claimed = files.join(self._claimed(batch), "file_path", "left_semi")
+        present = checkpointed(claimed.select(*_ARRIVAL_ORDER))
+        typed = checkpointed(records.txns_in_files(claimed.where(_arrived_with(present))))
         self.landing.append(typed, str(batch))
+        self._finished.append(_outcomes(present, typed), str(batch))
+        logger.info("finished batch %d in %s", batch, self.landing.location.path)
+
 
-        is_ill_formed = F.col("reason") == records.ILL_FORMED
-        faults = (
-            records.rejected(typed)
-            .groupBy(F.col("file_name").alias("file_path"))
-            .agg(
-                F.when(F.bool_or(is_ill_formed), records.ILL_FORMED).alias("status"),
-                F.count_if(~is_ill_formed).alias("records_rejected"),
-            )
+def _arrived_with(batch_files: DataFrame) -> Column:
+    """A batch's span of arrival times. Unlike a join, it lets the scan skip all other files."""
+    arrival = F.col("modified_at")
+    span = batch_files.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string"))
+    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in span.collect()[0])
+    return arrival.between(first, last) | arrival.isNull()
+
+
+def _outcomes(batch_files: DataFrame, typed_txns: DataFrame) -> DataFrame:
+    is_ill_formed = F.col("reason") == records.ILL_FORMED
+    faults = (
+        records.rejected(typed_txns)
+        .groupBy(F.col("file_name").alias("file_path"))
+        .agg(
+            F.when(F.bool_or(is_ill_formed), records.ILL_FORMED).alias("status"),
+            F.count_if(~is_ill_formed).alias("records_rejected"),
         )
-        outcomes = claimed.join(faults, "file_path", "left")
-        outcomes = outcomes.fillna({"status": "loaded", "records_rejected": 0})
-        self._finished.append(outcomes, str(batch))
-        logger.info("finished batch %d in %s", batch, self.landing.location.path)
+    )
+    outcomes = batch_files.join(faults, "file_path", "left")
+    return outcomes.fillna({"status": "loaded", "records_rejected": 0})

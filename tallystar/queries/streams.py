@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.queries.shared_sql import SALE_COLUMNS, TXNS, cents, date_id, mean_cents
 from tallystar.sources.dataset import Dataset
-from tallystar.sources.drop_folder import route
 from tallystar.sources.scratch import output_folder
 from tallystar.streaming import aggregates, ingest
 
@@ -20,7 +19,7 @@ priced AS (
 
 def stream_xml_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append the transactions of each arriving XML file to a sales table exactly once."""
-    files = route(Dataset(spark, data_dir).stream("xml_files"))
+    files = Dataset(spark, data_dir).arriving_xml_files
     return ingest.ingest_files(files, output_folder(spark, out)).sales.read()
 
 

@@ -18,6 +18,7 @@ REACH_SKETCHES = {"product_name": "string", "customers": "binary", "year": "int"
 _REACH_REGISTER_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 5_000
+_SHARP_IN_A_DOUBLE = 1e9
 # Counts are off by at most 3.5 / this share of all rows.
 _TRACKED_KEYS = 10_000
 _SKETCH_MERGERS = 256
@@ -42,7 +43,8 @@ def sale_amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of sale amounts per country and year.
 
     Each is an amount that really occurs, ranked within 0.02% of where it should be. The sketch
-    works in doubles, which cannot hold every amount, so a second pass finds the exact ones.
+    works in doubles. Only if an estimate is too large for a double to tell its six decimals are the
+    sales read again, to find the amount that it stands for.
     """
     market = ["country", "year"]
     amounts = (
@@ -60,8 +62,10 @@ def sale_amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.min(F.when(F.col("quantile") == place, F.col("amount"))).cast(EXACT_AMOUNT).alias(name)
         for place, name in enumerate(_QUANTILES)
     )
-    matches = join_null_safe(amounts, estimates, [*market, "nearest"])
-    return matches.groupBy(*market, "sale_count").agg(*exact)
+    is_sharp = F.abs("nearest") < _SHARP_IN_A_DOUBLE
+    sharp = estimates.where(is_sharp).withColumn("amount", F.col("nearest").cast(EXACT_AMOUNT))
+    looked_up = join_null_safe(amounts, estimates.where(~is_sharp), [*market, "nearest"])
+    return sharp.unionByName(looked_up).groupBy(*market, "sale_count").agg(*exact)
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:

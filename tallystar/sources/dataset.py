@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import schemas
 from tallystar.sources.drop_folder import route
+from tallystar.sources.filesystem import Location
 
 TABLES = {
     "xml_files": schemas.XML_FILES,
@@ -18,6 +19,8 @@ TABLES = {
     "stored_reps": schemas.REPS,
 }
 
+_PACKED_BYTES_PER_CORE = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -31,7 +34,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(TABLES[name]))
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self._location(name).path)
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table as a stream that takes up new files as they arrive."""
@@ -43,7 +46,12 @@ class Dataset:
     @cached_property
     def xml_files(self) -> DataFrame:
         """The drop folder, packed into a table with one row per file, routed by name."""
-        return route(self.read("xml_files"))
+        return self._routed_and_spread(self.read("xml_files"))
+
+    @cached_property
+    def arriving_xml_files(self) -> DataFrame:
+        """:attr:`xml_files` as a stream."""
+        return self._routed_and_spread(self.stream("xml_files"))
 
     @cached_property
     def txn_records(self) -> DataFrame:
@@ -71,3 +79,14 @@ class Dataset:
     @cached_property
     def reps(self) -> DataFrame:
         return self.read("stored_reps")
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}.parquet")
+
+    def _routed_and_spread(self, files: DataFrame) -> DataFrame:
+        # XML packs so tightly that a table with too few splits to fill the cores can still be much
+        # work to parse. Only such a table is shuffled; a large one is parsed where it is read.
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._location("xml_files").size_bytes() < cores * _PACKED_BYTES_PER_CORE:
+            files = files.repartition(cores, "file_path")
+        return route(files)

@@ -70,9 +70,11 @@ def watch_folder(folder: Location, max_files_per_batch: int = 10_000) -> DataFra
 
 
 def _as_files(found: DataFrame, folder: Location) -> DataFrame:
+    # Taken from the metadata, so that a filter on name or time spares files from being opened.
+    modified = F.col("_metadata.file_modification_time")
     return found.select(
         _relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
         F.col("content").alias("xml_text"),
     )
 

@@ -1,4 +1,4 @@
-"""XML files as tables of untyped records. Spark spreads the files; each is parsed in one task."""
+"""XML files as tables of untyped records. Each file is parsed in the task that reads it."""
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -104,7 +104,7 @@ def with_record_count(files: DataFrame) -> DataFrame:
     def count_records(kinds: pd.Series, documents: pd.Series) -> pd.Series:
         return pd.Series(map(count, map(_TAG_OF_KIND.get, kinds), documents), dtype="Int64")
 
-    return _spread(files).withColumn("record_count", count_records("kind", "xml_text"))
+    return files.withColumn("record_count", count_records("kind", "xml_text"))
 
 
 def scan_paths(files: DataFrame) -> DataFrame:
@@ -151,13 +151,4 @@ def _flat_map_files(
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    documents = _spread(files.select("file_path", "kind", "xml_text"))
-    return documents.mapInArrow(read_batches, spark_schema)
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Shuffle an input that is too small to fill the cores. A large one is parsed where it is."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_path")
-    return files
+    return files.select("file_path", "kind", "xml_text").mapInArrow(read_batches, spark_schema)

@@ -120,7 +120,7 @@ def test_a_resumed_load_neither_loses_nor_doubles(spark, odd_dir, folder, table)
     files = Dataset(spark, odd_dir).xml_files
     expected = by_hand.Folder(read_table(odd_dir, "xml_files"))
 
-    def in_the_second_batch(target, _, batch):
+    def in_the_second_batch(target, _, batch=None):
         return target.location.name == table and batch == "2"
 
     with stopping(Table, "append", in_the_second_batch):
@@ -134,3 +134,15 @@ def test_a_resumed_load_neither_loses_nor_doubles(spark, odd_dir, folder, table)
     written = data_files(folder)
     assert load.run(files) == 0
     assert data_files(folder) == written
+
+
+def test_a_claimed_file_that_is_gone_loads_once_it_is_back(folder, tmp_path):
+    contents = {f"SalesTxn-{number}.xml": txns(txn(number)) for number in (1, 2)}
+    write_folder(tmp_path / "drop", {**contents, "SalesTxn-empty.xml": ""})
+    files, load = read_folder(folder / "drop"), ResumableLoad(folder / "out")
+    load.run(files, max_batches=0)
+    load.run(files.where("file_path != 'SalesTxn-2.xml'"))
+    assert_same_rows(load.landing.sales.read().select("txn_id"), [(1,)])
+    load.run(files)
+    assert_same_rows(load.landing.sales.read().select("txn_id"), [(1,), (2,)])
+    assert_same_rows(load.status().select("status"), zip(["loaded", "loaded", "ill_formed"]))

@@ -1,5 +1,7 @@
 """Reading a real folder of files."""
 
+import os
+
 from tallystar.plans import records
 from tallystar.quality import files
 from tallystar.sources import drop_folder, xml_document
@@ -41,6 +43,16 @@ def test_the_markers_in_file_names_can_be_chosen(spark, tmp_path):
     assert_same_rows(routed.select("file_path", "kind"), expected)
 
 
+def test_files_that_a_filter_rules_out_are_never_opened(spark, tmp_path):
+    write_folder(tmp_path, dict.fromkeys(["SalesTxn.xml", "SalesTxn-old.xml", "Stock.xml"], "<a/>"))
+    os.utime(tmp_path / "SalesTxn-old.xml", (0, 0))
+    found = drop_folder.of_kind(read(spark, tmp_path, {}), drop_folder.TXNS)
+    (tmp_path / "SalesTxn-old.xml").unlink()
+    (tmp_path / "Stock.xml").unlink()
+    recent = found.where("modified_at > TIMESTAMP_NTZ '2000-01-01'")
+    assert_same_rows(recent.select("file_path", "xml_text"), [("SalesTxn.xml", b"<a/>")])
+
+
 def test_a_large_file_is_read_in_order_or_not_at_all(spark, tmp_path):
     numbers = range(1, 25_001)
     large = txns(*(txn(number, customer="薬局 & Söhne") for number in numbers))

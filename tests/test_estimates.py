@@ -2,12 +2,14 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallystar.queries import estimates
 from tallystar.reports.estimates import heavy_keys
-from tests.support import read_table, run_sql
+from tests.support import assert_same_rows, read_table, run_sql, write_dataset
 
 
 def by_key(rows):
@@ -34,6 +36,17 @@ def test_quantiles_are_amounts_that_occur_near_their_rank(spark, data_dir):
             assert any(abs(place - quantile * count) <= 0.002 * count + 1 for place in places)
 
 
+def test_a_quantile_keeps_more_digits_than_a_double_has(spark, tmp_path):
+    price, qty = Decimal("987654321.123457"), 2**31 - 1
+    data_dir = write_dataset(
+        tmp_path,
+        stored_sales=[(1, 1, 1, "Acme", "Bolt", None, date(2022, 1, 1), qty)],
+        stored_products=[(1, "Bolt", price, "USD")],
+    )
+    found = estimates.approx_sale_amount_quantiles(spark, data_dir)
+    assert_same_rows(found, [(None, 2022, 1, *[price * qty] * 3)])
+
+
 def test_heavy_keys(spark, data_dir):
     total = len(read_table(data_dir, "stored_sales"))
     exact = by_key(run_sql(data_dir, estimates.EXACT_KEY_COUNTS_SQL)[1])
