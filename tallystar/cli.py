@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import queries
 from tallystar.plans.compaction import compact
+from tallystar.plans.corrections import CurrentTxns
 from tallystar.plans.export import export_report
-from tallystar.plans.full_load import load_files
-from tallystar.plans.relational import publish_star
-from tallystar.plans.resumable_load import ResumableLoad
+from tallystar.plans.full_load import load_files, load_landed
+from tallystar.plans.relational import product_totals_per_year_table, publish_star
+from tallystar.plans.resumable_load import Landing, ResumableLoad
 from tallystar.plans.star import Star, build_star, control_totals
 from tallystar.plans.store import Store
 from tallystar.plans.warehouse import deliver, run_warehouse, standing_answers
@@ -26,17 +27,21 @@ from tallystar.reports.standing import Questions
 from tallystar.session import start_session
 from tallystar.sources import drop_folder
 from tallystar.sources.database import Database
+from tallystar.sources.dataset import Dataset
 from tallystar.sources.filesystem import Location
 from tallystar.streaming.ingest import ingest_files
 
 Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 50
+_SAVE_HELP = "a new folder for the whole result; without it, the first rows are printed"
 _PATH_HELP = {
     "folder": "the drop folder of XML files",
     "store": "the folder of the normalized store",
     "star": "the folder of the star schema",
     "out": "the folder to write to",
+    "data_dir": "the folder that holds the input tables",
+    "connection": "a local JSON file with 'url' and other JDBC options",
 }
 
 
@@ -68,7 +73,11 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the store with the contents of the folder."""
-    load_files(_files(spark, args), Store(Location(spark, args.store)))
+    files, store = _files(spark, args), Store(Location(spark, args.store))
+    if args.landed:
+        load_landed(Landing(Location(spark, args.landed)), files, store)
+    else:
+        load_files(files, store)
 
 
 def _star(spark: SparkSession, args: Arguments) -> None:
@@ -126,13 +135,20 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     publish_star(Star(Location(spark, args.star)), _database(spark, args))
 
 
+def _extract(spark: SparkSession, args: Arguments) -> None:
+    """Total by product the sales of a relational store that keeps one table per year."""
+    _save_or_show(product_totals_per_year_table(_database(spark, args)), args.save)
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Merge a transaction feed into a table with the latest version of each transaction id."""
+    CurrentTxns(Location(spark, args.out)).merge(Dataset(spark, args.data_dir).txn_records)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = ready_made_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    options = {name: getattr(args, name) for name in args.options}
+    _save_or_show(args.query(spark, args.data_dir, **options), args.save)
 
 
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -145,7 +161,7 @@ def _questions(args: Arguments) -> Questions:
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
-    options = json.loads(args.connection.read_text())
+    options = json.loads(Path(args.connection).read_text())
     return Database(spark, options.pop("url"), options)
 
 
@@ -153,6 +169,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _save_or_show(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
+    else:
+        _show(rows)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallystar", description="A sales warehouse on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -170,12 +193,13 @@ def _parser() -> argparse.ArgumentParser:
 
     def with_questions(added: argparse.ArgumentParser) -> None:
         for field in dataclasses.fields(Questions):
-            flag = "--" + field.name.replace("_", "-")
-            added.add_argument(flag, type=field.type, default=field.default)
+            _add_option(added, field.name, field.default)
 
     with_questions(command("run", _run, "folder", "store", "star"))
     with_questions(command("answer", _answer, "star"))
-    command("load", _load, "folder", "store")
+    command("load", _load, "folder", "store").add_argument(
+        "--landed", help="take the transactions from the output of 'land' or 'watch'"
+    )
     command("star", _star, "store", "star")
     command("deliver", _deliver, "folder", "store", "star").add_argument(
         "--name", required=True, help="names the delivery; it is added once however often it is run"
@@ -187,12 +211,31 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "store")
     command("check", _check, "store", "star")
     command("export", _export, "star", "out")
-    command("publish", _publish, "star").add_argument(
-        "connection", type=Path, help="a JSON file with 'url' and other JDBC options"
-    )
-    query = command("query", _query)
-    names = sorted(ready_made_queries())
-    query.add_argument("name", choices=names, help="%(choices)s", metavar="name")
-    query.add_argument("data_dir", help="the folder that holds the input tables")
-    query.add_argument("--save", help="a new folder for the whole result; else the top is printed")
+    command("publish", _publish, "star", "connection")
+    command("extract", _extract, "connection").add_argument("--save", help=_SAVE_HELP)
+    command("correct", _correct, "data_dir", "out")
+
+    by_name = command("query", _query).add_subparsers(metavar="NAME", required=True)
+    for name, query in sorted(ready_made_queries().items()):
+        _add_query(by_name.add_parser(name, help=query.__doc__.splitlines()[0]), query)
     return parser
+
+
+def _add_query(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """Offer each of a query's text and number parameters, such as ``year``, as an option."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    options = [option for option in parameters if option.annotation in (int, str, str | None)]
+    parser.set_defaults(query=query, options=[option.name for option in options])
+    parser.add_argument("data_dir", help=_PATH_HELP["data_dir"])
+    parser.add_argument("--save", help=_SAVE_HELP)
+    for option in options:
+        _add_option(parser, option.name, option.default)
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, default: int | str | None) -> None:
+    parser.add_argument(
+        "--" + name.replace("_", "-"),
+        type=int if isinstance(default, int) else str,
+        default=default,
+        help=_PATH_HELP.get(name, "default: %(default)s"),
+    )

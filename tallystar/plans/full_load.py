@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallystar import schemas
 from tallystar.plans import records
 from tallystar.plans import store as normalized
+from tallystar.plans.resumable_load import Landing
 from tallystar.plans.store import Store
 from tallystar.session import run_together
 from tallystar.sources.drop_folder import read_folder
@@ -39,20 +40,15 @@ def load_files(files: DataFrame, store: Store, source: str | None = None) -> dic
 
     Ill-formed files and invalid records go to the store's ``rejects`` and stop nothing.
     """
-    typed_txns, typed_reps = records.parse_files(files)
-    txns = records.accepted(typed_txns)
-    with store.rebuilding(source):
-        run_together(
-            store.spark,
-            lambda: store.sales.replace(normalized.build_sales(txns)),
-            lambda: store.products.replace(normalized.build_products(txns)),
-            lambda: store.customers.replace(normalized.build_customers(txns)),
-            lambda: store.reps.replace(normalized.build_reps(typed_reps)),
-            lambda: store.rejects.replace(normalized.all_rejects(typed_txns, typed_reps)),
-        )
-    rows_per_year = store.sales.partition_counts()
-    logger.info("sales per year in %s: %s", store.location.path, rows_per_year)
-    return rows_per_year
+    return _replace_store(*records.parse_files(files), store, source)
+
+
+def load_landed(landing: Landing, files: DataFrame, store: Store) -> dict[int, int]:
+    """Like :func:`load_files`, with the transactions that a resumable load or a stream has landed.
+
+    Only the rep files are parsed, so a folder too large to read in one go is never read twice.
+    """
+    return _replace_store(landing.read(), checkpointed(records.reps_in_files(files)), store)
 
 
 def write_typed(raw_txns: DataFrame, out: Location) -> Table:
@@ -129,3 +125,21 @@ def load_until_first_error(raw_txns: DataFrame, sales: Table) -> DataFrame:
     report = files.join(stored, "file_name", "left").fillna(0, ["records_kept", "units_kept"])
     lost = (F.col("valid_count") - F.col("records_kept")).alias("valid_records_lost")
     return report.select("file_name", "record_count", first_bad, "records_kept", "units_kept", lost)
+
+
+def _replace_store(
+    typed_txns: DataFrame, typed_reps: DataFrame, store: Store, source: str | None = None
+) -> dict[int, int]:
+    txns = records.accepted(typed_txns)
+    with store.rebuilding(source):
+        run_together(
+            store.spark,
+            lambda: store.sales.replace(normalized.build_sales(txns)),
+            lambda: store.products.replace(normalized.build_products(txns)),
+            lambda: store.customers.replace(normalized.build_customers(txns)),
+            lambda: store.reps.replace(normalized.build_reps(typed_reps)),
+            lambda: store.rejects.replace(normalized.all_rejects(typed_txns, typed_reps)),
+        )
+    rows_per_year = store.sales.partition_counts()
+    logger.info("sales per year in %s: %s", store.location.path, rows_per_year)
+    return rows_per_year

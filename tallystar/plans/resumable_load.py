@@ -30,6 +30,11 @@ class Landing:
         self.sales = Table(location / "sales", schemas.TRACED_SALES, "year")
         self.rejects = Table(location / "rejects", schemas.REJECTS)
 
+    def read(self) -> DataFrame:
+        """All the typed records that have been appended, accepted and rejected."""
+        accepted = self.sales.read().withColumnRenamed("file_path", "file_name")
+        return accepted.unionByName(self.rejects.read(), allowMissingColumns=True)
+
     def append(self, typed_txns: DataFrame, batch: str) -> None:
         """Add a batch of typed records to both tables, once."""
         run_together(
@@ -60,8 +65,8 @@ class ResumableLoad:
         With ``max_batches`` the run stops early, and leaves the rest to the next one.
         """
         files = drop_folder.of_kind(files, drop_folder.TXNS)
-        self._claims.prepare()
-        self._finished.prepare()
+        for table in (self._claims, self._finished, self.landing.sales, self.landing.rejects):
+            table.prepare()
         self._claim_new_files(files, files_per_batch)
         batches = self._pending_batches()[:max_batches]
         for batch in batches:
@@ -71,8 +76,7 @@ class ResumableLoad:
     def status(self) -> DataFrame:
         """One row per finished file, with what the sales table really holds of it."""
         stored = (
-            self.landing.sales.prepare()
-            .read()
+            self.landing.sales.read()
             .groupBy("file_path")
             .agg(F.count("*").alias("sales_stored"), F.sum("qty").alias("units_stored"))
         )

@@ -13,16 +13,10 @@ from tallystar.functions.money import share, to_cents
 
 def top_by_revenue(sales_facts: DataFrame, product_dim: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the most revenue over all years; ties go by name."""
-    return (
-        _product_totals(sales_facts, product_dim)
-        .orderBy(*_best_first())
-        .limit(k)
-        .select(
-            F.row_number().over(Window.orderBy(*_best_first())).alias("rank"),
-            "product_name",
-            "total_revenue",
-        )
-    )
+    best = _product_totals(sales_facts, product_dim).orderBy(*_best_first()).limit(k)
+    # The window has no partitions, but sees only those k rows.
+    rank = F.row_number().over(Window.orderBy(*_best_first()))
+    return best.select(rank.alias("rank"), "product_name", "total_revenue")
 
 
 def revenue_and_units_by_quarter(sales_facts: DataFrame, product_dim: DataFrame) -> DataFrame:

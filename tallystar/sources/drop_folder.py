@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.sources.filesystem import Location
+from tallystar.sources.scratch import materialized
 
 REPS = "reps"
 TXNS = "txns"
@@ -49,14 +50,13 @@ def read_folder(folder: Location) -> DataFrame:
     """The files of a real folder, but for hidden ones, whose names begin with ``.`` or ``_``."""
     spark = folder.spark
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    # The scan passes over files of no bytes, but an empty delivery has to be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
     files = _as_files(found, folder)
-    empty = (
-        listed.select(_relative_path(F.col("uri"), folder).alias("file_path"))
-        .join(files.select("file_path"), "file_path", "left_anti")
-        .withColumn("xml_text", F.lit(b""))
-    )
+    # The scan passes over files of no bytes, but an empty delivery has to be reported. Only the
+    # listing of names, which Spark has made already, knows of them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    names = listed.select(_relative_path(F.col("uri"), folder).alias("file_path"))
+    empty = materialized(names.join(files, "file_path", "left_anti"))
+    empty = empty.withColumn("xml_text", F.lit(b""))
     return route(files.unionByName(empty, allowMissingColumns=True))
 
 

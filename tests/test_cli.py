@@ -1,7 +1,9 @@
 import json
 
-from tallystar.cli import main, ready_made_queries
+from tallystar.cli import main
+from tallystar.plans.corrections import CurrentTxns
 from tallystar.sources.database import Database
+from tallystar.sources.dataset import Dataset
 from tests.xml_samples import SMALL_FOLDER, txn, txns, write_folder
 
 
@@ -36,9 +38,28 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, folder, capsy
     for command in ("land", "watch"):
         run(command, drop, tmp_path / command)
         assert spark.read.parquet(f"{tmp_path}/{command}/sales").count() == 8
+    run("load", drop, store, "--landed", tmp_path / "watch")
+    assert "|sales_facts|2022|6|110.15|1027|" in run("star", store, star)
 
 
-def test_a_ready_made_query_is_run_by_name(spark, odd_dir, tmp_path):
-    assert {"load_xml_folder", "top_rep_of_year"} <= ready_made_queries().keys()
-    main(["query", "top_rep_of_year", odd_dir, "--save", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").columns == ["rep_name", "total_sales"]
+def test_a_ready_made_query_is_run_by_name_with_its_options(spark, odd_dir, tmp_path):
+    main(["query", "top_products_by_revenue", odd_dir, "--k", "2", "--save", f"{tmp_path}/top"])
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 2
+    main(["query", "build_product_dim", odd_dir, "--out", f"{tmp_path}/star"])
+    assert spark.read.parquet(f"{tmp_path}/star/product_dim").count() == 8
+
+
+def test_corrections_are_merged(spark, odd_dir, folder):
+    main(["correct", odd_dir, folder.path])
+    current = CurrentTxns(folder).read()
+    assert current.count() == current.select("txn_id").distinct().count() > 0
+
+
+def test_a_relational_store_is_extracted(spark, odd_dir, tmp_path, folder):
+    data, database = Dataset(spark, odd_dir), Database.embedded(folder / "database")
+    database.replace("products", data.products)
+    database.replace("sales_2022", data.sales)
+    (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+    main(["extract", f"{tmp_path}/connection.json", "--save", f"{tmp_path}/totals"])
+    totals = spark.read.parquet(f"{tmp_path}/totals").collect()
+    assert sum(row.sale_count for row in totals) == data.sales.count()
