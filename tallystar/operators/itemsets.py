@@ -1,16 +1,21 @@
 """Frequent item sets up to a given size.
 
 MLlib's FP-growth has no limit on the size of a set, so three equal baskets of 40 items would make
-it list 2^40 sets. Here sets grow one item at a time and stop at the size asked for.
+it list 2^40 sets. Here frequent prefixes grow by two items per pass and stop at the size asked for.
+Spark brings together what follows a prefix in its baskets, in shards of bounded size, and a task
+counts which one or two items go with it.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import join_summary
 from tallystar.sources.scratch import materialized
 
+BASKETS_PER_SHARD = 100_000
+
 # Trying this few items costs less than striking any out first.
 _FEW_ITEMS = 8
 
@@ -18,45 +23,95 @@ _FEW_ITEMS = 8
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Every set of ``items`` up to ``max_size`` that at least ``min_count`` baskets contain.
 
-    ``baskets`` has ``items``, a sorted array without repeats, and the ``count`` of such baskets; so
-    has the result. A basket is seen as a frequent prefix and the items that may follow it. Before a
-    prefix grows, the items that are not frequent after it are struck out, so a large basket only
-    contributes sets whose parts have already proved frequent. Sets are counted within each task
-    before anything is shuffled.
+    ``baskets`` has ``items``, a sorted array of bigints without repeats, and the ``count`` of such
+    baskets; so has the result. It is read several times.
     """
-    levels: list[DataFrame] = []
-    for _ in range(max_size):
-        followers = (
-            _prefixes(baskets, levels)
-            .select("prefix", F.explode("rest").alias("item"), "count")
-            .groupBy("prefix", "item")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
-            .groupBy("prefix")
-            .agg(F.collect_list(F.struct("item", "count")).alias("followers"))
-        )
-        levels.append(materialized(followers))
-    found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("followers"))
-    return found.select(F.array_append("prefix", F.col("item")).alias("items"), "count")
+    total = baskets.select(F.sum("count")).scalar()
+    tails = _whole_baskets(baskets).withColumn("total", total)
+    found = materialized(_count_extensions(tails, min_count))
+    for size in range(2, max_size, 2):
+        tails = _tails_after_prefixes(baskets, size, found)
+        found = found.unionByName(materialized(_count_extensions(tails, min_count)))
+    return found.where(F.size("items") <= max_size)
 
 
-def _prefixes(baskets: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each basket's prefixes of one item per level, with the ``rest`` that may follow them."""
-    rest, size = F.col("rest"), F.size("rest")
-    rows = baskets.where(F.size("items") > len(levels)).select(
-        F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "count"
+def _whole_baskets(baskets: DataFrame) -> DataFrame:
+    """Each basket as the ``rest`` after an empty ``prefix``."""
+    return baskets.select(
+        F.xxhash64("items").alias("basket"),
+        "count",
+        F.array().cast("array<bigint>").alias("prefix"),
+        F.col("items").alias("rest"),
     )
-    promising = F.when(size > _FEW_ITEMS, F.array_intersect(rest, "followers.item")).otherwise(rest)
-    for depth, followers in enumerate(levels):
+
+
+def _tails_after_prefixes(baskets: DataFrame, size: int, frequent: DataFrame) -> DataFrame:
+    """Each basket's frequent prefixes of this size, with their ``total`` and the ``rest``."""
+    rest, place = F.col("rest"), F.col("place")
+    rows = _whole_baskets(baskets.where(F.size("items") > size))
+    for depth in range(size):
+        if depth:
+            rows = _without_rare_followers(rows, frequent.where(F.size("items") == depth + 1))
         rows = (
-            rows.join(followers, "prefix")
-            .select("prefix", promising.alias("rest"), "count")
-            .select("*", F.posexplode_outer(rest).alias("place", "item"))
-            .where(F.col("place") + len(levels) - depth < size)
-            .select(
-                F.array_append("prefix", F.col("item")).alias("prefix"),
-                F.slice(rest, F.col("place") + 2, size).alias("rest"),
-                "count",
-            )
+            rows.select("*", F.posexplode_outer(rest).alias("place", "item"))
+            .where(place + size - depth < F.size(rest))
+            .withColumn("prefix", F.array_append("prefix", F.col("item")))
+            .withColumn("rest", F.slice(rest, place + 2, F.size(rest)))
+            .drop("place", "item")
         )
-    return rows
+    return rows.join(frequent.where(F.size("items") == size).toDF("prefix", "total"), "prefix")
+
+
+def _without_rare_followers(rows: DataFrame, longer_sets: DataFrame) -> DataFrame:
+    """Strike out of each ``rest`` the items that are not frequent together with its prefix."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
+    last_items = F.collect_list(F.element_at("items", -1)).alias("followers")
+    joined = join_summary(rows, longer_sets.groupBy(prefix).agg(last_items), ["prefix"])
+    kept = F.when(F.size("rest") > _FEW_ITEMS, F.array_intersect("rest", "followers"))
+    return joined.withColumn("rest", kept.otherwise(F.col("rest"))).drop("followers")
+
+
+def _count_extensions(tails: DataFrame, min_count: int) -> DataFrame:
+    """The frequent sets that have one or two items more than a prefix."""
+    shards = F.ceil(F.col("total") / BASKETS_PER_SHARD)
+    # A shard that has all of a prefix's baskets can drop rare sets; others must report them all.
+    floor = F.when(shards == 1, min_count).otherwise(1).alias("floor")
+    pairs = F.arrays_zip("pairs.first", "pairs.second", "pairs.count")
+    first, second = F.col("first"), F.col("second")
+    extension = F.when(first == second, F.array(first)).otherwise(F.array(first, second))
+    return (
+        tails.groupBy("prefix", floor, F.pmod("basket", shards))
+        .agg(F.collect_list(F.struct("rest", F.size("rest").alias("size"), "count")).alias("tails"))
+        .select("prefix", _pair_counts(F.col("tails"), F.col("floor")).alias("pairs"))
+        .select("prefix", F.inline_outer(pairs))
+        .groupBy(F.concat("prefix", extension).alias("items"))
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_count)
+    )
+
+
+def _pair_counts(tails: Column, floor: Column) -> Column:
+    """Which two items at least ``floor`` of the tails hold. An item also pairs with itself."""
+
+    def count(items: np.ndarray, sizes: np.ndarray, weights: np.ndarray, least: int) -> list:
+        names, codes = np.unique(items, return_inverse=True)
+        weight, tail_end = np.repeat(weights, sizes), np.repeat(np.cumsum(sizes), sizes)
+        by_item = np.argsort(codes)
+        starts = np.searchsorted(codes[by_item], np.arange(len(names) + 1))
+        found = [np.empty((3, 0), np.int64)]
+        for first in np.flatnonzero(np.bincount(codes, weight) >= least):
+            # The positions from each occurrence of the item to the end of its tail.
+            places = by_item[starts[first] : starts[first + 1]]
+            lengths = tail_end[places] - places
+            onward = np.repeat(tail_end[places] - lengths.cumsum(), lengths)
+            onward += np.arange(len(onward))
+            totals = np.bincount(codes[onward], weight[onward]).astype(np.int64)
+            seconds = np.flatnonzero(totals >= least)
+            found.append((np.full(len(seconds), names[first]), names[seconds], totals[seconds]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    @F.pandas_udf("first array<bigint>, second array<bigint>, count array<bigint>")
+    def count_shards(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(count, *columns), columns=["first", "second", "count"])
+
+    return count_shards(F.flatten(tails["rest"]), tails["size"], tails["count"], floor)

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.operators import itemsets
 from tallystar.operators.components import with_component
 from tallystar.operators.itemsets import frequent_sets
 from tallystar.operators.joins import join_as_of_day
@@ -96,7 +97,9 @@ def test_name_clusters_equal_a_comparison_of_all_pairs(spark, data_dir):
 
 
 @pytest.mark.parametrize("large", [[], [(list(range(40)), 3)]], ids=["small", "with_a_large_one"])
-def test_frequent_sets_equal_counting_every_subset(spark, large):
+@pytest.mark.parametrize("per_shard", [4, 1000])
+def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, large, per_shard):
+    monkeypatch.setattr(itemsets, "BASKETS_PER_SHARD", per_shard)
     pick = random.Random(5)
     baskets = [(sorted(pick.sample(range(-3, 12), pick.randint(1, 6))), 1) for _ in range(80)]
     counts = Counter()

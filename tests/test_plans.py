@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.plans import facts, records, store
-from tallystar.queries import checks, customers, products, reps, star
+from tallystar.queries import checks, customers, models, products, reps, star
 from tallystar.sources.dataset import Dataset
 from tests.support import plan_of
 
@@ -51,6 +51,27 @@ def test_nothing_is_forced_into_one_place_or_into_python(large, sample_dir, quer
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [customers.frequent_product_sets, checks.customer_name_clusters, models.recommend_products],
+    ids=lambda query: query.__name__,
+)
+def test_no_step_of_a_search_for_related_rows_is_a_cross_join(large, odd_dir, query):
+    history = large._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        large.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        latest = map(executions.apply, range(executions.size())[-100:])
+        return {run.executionId(): run.physicalPlanDescription() for run in latest}
+
+    earlier = plans()
+    query(large, odd_dir).collect()
+    own = [plan for number, plan in plans().items() if number not in earlier]
+    assert len(own) > 1
+    assert not re.search("Cartesian|NestedLoop", "".join(own))
+
+
 def test_numbering_shuffles_whole_sales_once(large, sample_dir):
     plan = plan_of(store.build_sales(Dataset(large, sample_dir).sales, ["sale_id"]))
     main_branch = plan[: plan.index("BroadcastExchange")]
