@@ -4,8 +4,6 @@ A date's key is its digits, yyyymmdd. The calendar attributes of a fact can ther
 its key, which spares reports a join with the time dimension.
 """
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,9 +45,9 @@ def iso_date(date: Column) -> Column:
 
 def in_year(date: Column, year: int) -> Column:
     """Whether a date falls in a year, written as a range so that the scan can apply it."""
-    return date.between(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
+    return ~before_year(date, year) & before_year(date, year + 1)
 
 
 def before_year(date: Column, year: int) -> Column:
     """Whether a date lies before a year begins."""
-    return date < datetime.date(year, 1, 1)
+    return date < F.make_date(F.lit(year), F.lit(1), F.lit(1))

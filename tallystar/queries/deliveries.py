@@ -141,7 +141,7 @@ def refresh_changed_years(spark: SparkSession, data_dir: str, out: str | None =
     txns, *_ = run_together(
         spark,
         lambda: materialized(records.valid_txns(data.txn_records)),
-        lambda: copy.sales.replace(store.dated(data.sales)),
+        lambda: copy.sales.replace(store.build_sales(data.sales, order_by=["sale_id"])),
         lambda: copy.products.replace(data.products),
         lambda: write_sales_facts_and_dimensions(data.sales, data.products, star),
     )

@@ -71,8 +71,10 @@ def build(seed=7):
         )
         for _ in range(600)
     ]
-    sales += sales[:40] + [(1, 1, "Acme", "Quorvexanil", "Chile", date(2018, 5, 5), 3)]
+    lonely_days = [date.min, date(2018, 5, 5), date.max]
+    sales += sales[:40] + [(1, None, "Acme", "Quorvexanil", "Chile", day, 3) for day in lonely_days]
     pick.shuffle(sales)
+    sale_ids = [-(2**63), *range(2**63 - 1, 2**63 - 3 * len(sales) + 2, -3)]
     txn_records = [
         (
             *arrival(number),
@@ -114,7 +116,7 @@ def build(seed=7):
         ],
         "txn_records": txn_records,
         "rep_records": rep_records + rep_records[:30],
-        "stored_sales": [(number * 3 - 50, *sale) for number, sale in enumerate(sales)],
+        "stored_sales": [(key, *sale) for key, sale in zip(sale_ids, sales, strict=True)],
         "stored_products": _PRODUCTS,
         "stored_customers": [
             (20 - number * 2, name, pick.choice(_COUNTRIES))
