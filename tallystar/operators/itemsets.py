@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystar.operators.joins import join_summary
 from tallystar.sources.scratch import materialized
 
-BASKETS_PER_SHARD = 100_000
+BASKETS_PER_SHARD = 25_000
 
 # Trying this few items costs less than striking any out first.
 _FEW_ITEMS = 8

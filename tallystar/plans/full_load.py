@@ -114,7 +114,7 @@ def load_until_first_error(raw_txns: DataFrame, sales: Table) -> DataFrame:
             F.min(F.when(~is_valid, F.col("record_no"))).alias("first_bad_record"),
         )
     )
-    marked = typed.join(files.select("file_name", first_bad), "file_name")
+    marked = typed.join(files.select("file_name", first_bad).dropna(), "file_name", "left")
     kept = marked.where(first_bad.isNull() | (F.col("record_no") < first_bad))
     stored = (
         sales.replace(normalized.traced_sales(kept))

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import schemas
-from tallystar.sources.drop_folder import route
+from tallystar.sources.drop_folder import HOWEVER_OLD, route
 from tallystar.sources.filesystem import Location
 
 TABLES = {
@@ -39,9 +39,10 @@ class Dataset:
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table as a stream that takes up new files as they arrive."""
         reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, **HOWEVER_OLD)
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        return reader.parquet(pattern)
 
     @cached_property
     def xml_files(self) -> DataFrame:

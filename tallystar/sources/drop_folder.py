@@ -21,6 +21,9 @@ NOT_LISTED = "not_listed"
 REP_MARKER = "Reps"
 TXN_MARKER = "SalesTxn"
 
+# Without this option, a stream ignores a file dated over a week before the newest one.
+HOWEVER_OLD = {"maxFileAge": "36500d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -63,9 +66,7 @@ def read_folder(folder: Location) -> DataFrame:
 def watch_folder(folder: Location, max_files_per_batch: int = 10_000) -> DataFrame:
     """The files of a real folder as a stream. Senders must move them in only when complete."""
     reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    arriving = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # Without this, a file dated over a week before the newest one would be ignored.
-    arriving = arriving.option("maxFileAge", "36500d").load(folder.path)
+    arriving = reader.load(folder.path, maxFilesPerTrigger=max_files_per_batch, **HOWEVER_OLD)
     return route(_as_files(arriving, folder))
 
 

@@ -1,6 +1,7 @@
 """Starting streams, and the sinks that make them exactly-once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,7 @@ from tallystar.sources.filesystem import Location
 from tallystar.sources.scratch import checkpointed
 from tallystar.sources.table import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,8 +25,9 @@ def run_streams(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running: list[StreamingQuery] = []
     try:
-        for writer in writers:
-            running.append(_start(spark, writer.trigger(**trigger)))
+        with _stream_settings(spark):
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(1) for query in running]):
             pass
     finally:
@@ -74,12 +77,27 @@ def _progress_of(table: Table) -> Location:
     return table.location.with_suffix(".progress")
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """No record is too late, so state is never dropped. By default it is kept off the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams that start within the block, each of which takes its own copy."""
+    settings = {}
+    if not spark.conf.get(_STATE_STORE, None):
+        # No record is too late, so state is never dropped. Keep it off the heap.
+        settings[_STATE_STORE] = _ROCKSDB
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        # Every partition commits a state store in every micro-batch, so a number that suits the
+        # batch jobs may be far too high. A cluster that can grow gives no hint at a better one.
+        partitions = int(spark.conf.get(_PARTITIONS))
+        settings[_PARTITIONS] = str(min(partitions, 2 * spark.sparkContext.defaultParallelism))
+
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        return writer.start()
+        yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

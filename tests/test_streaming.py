@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batches, their order and the stops between them."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,7 +30,10 @@ def run_in_three_parts(spark, query, source_dir, feed, write, work):
 
     def deliver(part):
         chosen = rows.take(list(range(part, len(rows), 3)))
-        pq.write_table(chosen, data_dir / f"{feed}.parquet" / f"{part}.parquet")
+        path = data_dir / f"{feed}.parquet" / f"{part}.parquet"
+        pq.write_table(chosen, path)
+        # Each part is dated years before the last, which must not matter.
+        os.utime(path, (1e9, 1e9 - part * 1e8))
         return query(spark, str(data_dir), out)
 
     deliver(0)
@@ -80,3 +85,29 @@ def test_a_watched_folder_loads_each_file_once_however_old(tmp_path, folder):
     sales = ingest_files(watch_folder(folder / "drop"), folder / "out").sales.read()
     expected = [("SalesTxn 1.xml", 1), ("SalesTxn 2.xml", 2)]
     assert_same_rows(sales.select("file_path", "txn_id"), expected)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, folder):
+    write_folder(tmp_path, {"drop/SalesTxn-1.xml": txns(txn(1)), "SalesTxn-2.xml": txns(txn(2))})
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest_files, watch_folder(folder / "drop"), folder / "out", "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            (tmp_path / "SalesTxn-2.xml").rename(tmp_path / "drop" / "SalesTxn-2.xml")
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_same_rows(job.result().sales.read().select("txn_id"), [(1,), (2,)])
+
+
+def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    settings = session.conf.getAll
+    streams.stream_new_products(session, odd_dir, str(tmp_path))
+    stores = list(tmp_path.glob("new_products.progress/state/0/[0-9]*"))
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == settings
