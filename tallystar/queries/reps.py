@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans import facts, records, rep_history
+from tallystar.plans import dimensions, facts, records, rep_history
 from tallystar.plans.store import sold_in
 from tallystar.queries.shared_sql import FACTS, REP_FEED, TXNS, cents, mean_cents
 from tallystar.reports import reps, standing
@@ -91,6 +91,21 @@ WINDOW this_year AS (PARTITION BY rep_id, year(month_start) ORDER BY month_start
 """
 
 
+def rep_activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reps sell, and how much, on each day of the week in each year."""
+    data = Dataset(spark, data_dir)
+    daily = facts.rep_days(data.sales, data.products)
+    return reps.activity_by_weekday(daily, dimensions.time_dim(data.sales))
+
+
+WEEKDAY_ACTIVITY_SQL = f"""
+WITH {FACTS}
+SELECT year, CAST(isodow(sale_date) AS INTEGER) AS weekday, count(DISTINCT date_id) AS selling_days,
+    count(rep_id) AS rep_days, {_TOTAL_SALES}
+FROM reps_facts GROUP BY ALL
+"""
+
+
 def rep_territory_ranking(
     spark: SparkSession, data_dir: str, year: int = Questions.top_rep_year
 ) -> DataFrame:

@@ -66,6 +66,22 @@ def monthly_trend(reps_facts: DataFrame) -> DataFrame:
     )
 
 
+def activity_by_weekday(reps_facts: DataFrame, time_dim: DataFrame) -> DataFrame:
+    """Per year and weekday, 1 for Monday: the days with sales, the reps' days and their revenue."""
+    days = reps_facts.groupBy("date_id").agg(
+        F.count("rep_id").alias("reps"), F.sum("total_sales_amount").alias("amount")
+    )
+    return (
+        days.join(time_dim, "date_id")
+        .groupBy("year", (F.weekday("date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("selling_days"),
+            F.sum("reps").alias("rep_days"),
+            to_cents(F.sum("amount")).alias("total_sales"),
+        )
+    )
+
+
 def territory_ranking(reps_facts: DataFrame, reps: DataFrame, year: int) -> DataFrame:
     """Every stored rep's rank in their territory by one year's revenue; ties share a rank.
 
