@@ -24,7 +24,7 @@ _ALPHABETS = (
     "אבגדהוזחטיכלמנסעפצקרשת",
     "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
 )
-_HEX_DIGITS = "0123456789abcdef"
+_HEX_ALPHABETS = ("0123456789", "abcdef")
 # Endings of surnames that tell the bearer's gender in Slavic languages and in Greek.
 _GENDERED_ENDING = "ova|ov|eva|ev|ska|ski|ова|ов|ева|ев|ина|ин|ская|ский|ος|ου|ης|ας"
 
@@ -134,7 +134,7 @@ def _redraw_characters(text: Column, seed: Column, is_hex: Column) -> Column:
 
         return _map_characters(text, redraw)
 
-    return F.when(is_hex, from_alphabets((_HEX_DIGITS,))).otherwise(from_alphabets(_ALPHABETS))
+    return F.when(is_hex, from_alphabets(_HEX_ALPHABETS)).otherwise(from_alphabets(_ALPHABETS))
 
 
 def _redraw_octets(address: Column, seed: Column, any_width: bool) -> Column:
