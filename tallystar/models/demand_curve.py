@@ -1,4 +1,4 @@
-"""One product's expected monthly units, fitted inside a task on its few dozen monthly totals.
+"""One product's expected monthly units, fitted inside a task on all its monthly totals.
 
 A month's units are its number of sales times their usual size. The number of sales, which keying
 errors in quantities cannot disturb, follows a Poisson regression on time and a yearly wave. Priors
@@ -10,7 +10,6 @@ Months are counted from the first one to be forecast, so those of the history ar
 import numpy as np
 import pandas as pd
 
-HISTORY = np.arange(-36, 0)
 AHEAD = np.arange(12)
 
 # Prior standard deviations of the log rate's level, its change per year, the two terms of the
@@ -28,7 +27,7 @@ def expected_units(totals: pd.DataFrame, trading: pd.Series) -> np.ndarray:
 
     ``trading`` says for every month how much business its calendar allows, about 1 on average.
     """
-    history = totals.reindex(HISTORY[HISTORY >= totals.index.min()], fill_value=0)
+    history = totals.reindex(np.arange(totals.index.min(), 0), fill_value=0)
     selling = history[history["sales"] > 0]
     if selling.empty:
         return np.zeros(len(AHEAD))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import before_year, month_index
 from tallystar.models import demand_curve
-from tallystar.models.demand_curve import AHEAD, HISTORY
+from tallystar.models.demand_curve import AHEAD
 from tallystar.plans.store import dated
 from tallystar.schemas import ddl
 
@@ -62,8 +62,10 @@ def forecast_units(sales: DataFrame, products: DataFrame, year: int) -> DataFram
 def _trading_per_month(sales: DataFrame, year: int) -> pd.Series:
     """How much business each month's mix of weekdays allows, going by the sales before ``year``."""
     earlier = sales.where(before_year(F.col("sale_date"), year))
-    per_weekday = dict(earlier.groupBy(F.weekday("sale_date")).count().collect())
-    months = np.concatenate([HISTORY, AHEAD])
+    first_month = F.min(month_index(F.year("sale_date") - year, F.month("sale_date")))
+    weekdays = earlier.groupBy(F.weekday("sale_date")).agg(F.count("*"), first_month).collect()
+    per_weekday = {day: count for day, count, _ in weekdays}
+    months = np.arange(min((first for *_, first in weekdays), default=0), len(AHEAD))
     starts = np.datetime64(f"{year:04}-01") + months
     trading = sum(
         (per_weekday.get(day, 0) + 1) * np.busday_count(starts, starts + 1, weekmask=name)

@@ -12,11 +12,11 @@ from tallystar.sources.scratch import checkpointed
 def predict_lapse(sales: DataFrame, year: int) -> DataFrame:
     """For each customer name that bought in the year before ``year``, the chance of no sale in it.
 
-    A logistic regression learns from the year before that, whose outcome was known by the time
-    ``year`` began. ``lapsed`` is what really happened, and has no part in the probability.
+    A logistic regression learns from all the years before that, whose outcomes were known by the
+    time ``year`` began. ``lapsed`` is what really happened, and has no part in the probability.
     """
     customer_years = checkpointed(_customer_years(sales, year))
-    history = customer_years.where(F.col("year") == year - 2)
+    history = customer_years.where(F.col("year") < year - 1)
     active = customer_years.where(F.col("year") == year - 1)
 
     count, lapses = history.agg(F.count("*"), F.count_if("lapsed")).collect()[0]
@@ -31,12 +31,12 @@ def predict_lapse(sales: DataFrame, year: int) -> DataFrame:
 
 
 def _customer_years(sales: DataFrame, last_year: int) -> DataFrame:
-    """How each customer bought in each recent year, and whether they ``lapsed`` in the next."""
+    """How each customer bought in each year, and whether they ``lapsed`` in the next."""
     year, sale_date = F.col("year"), F.col("sale_date")
     days_left = F.datediff(F.make_date(year, F.lit(12), F.lit(31)), sale_date)
     years = (
         dated(sales)
-        .where(F.col("customer_name").isNotNull() & year.between(last_year - 3, last_year))
+        .where(F.col("customer_name").isNotNull() & (year <= last_year))
         .groupBy("customer_name", year)
         .agg(
             F.count("*").alias("sales"),

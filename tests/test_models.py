@@ -158,3 +158,18 @@ def test_models_cope_with_a_single_sale(spark, tmp_path):
     assert_same_rows(models.segment_customers(spark, data_dir), [("Acme", 0, 1, 2, 0)])
     assert_same_rows(models.recommend_products(spark, data_dir), [])
     assert_same_rows(models.predict_customer_lapse(spark, data_dir), [("Acme", True, 0.5)])
+
+
+@pytest.mark.parametrize("query", [models.forecast_product_units, models.predict_customer_lapse])
+def test_the_oldest_sales_still_move_a_prediction(spark, tmp_path, query):
+    def predictions(name, oldest_sales):
+        bought = [(f"c{n}", y) for n in range(12) for y in range(2015, 2023) if (n + y) % 5]
+        bought += [(f"once {n}", 2015) for n in range(oldest_sales)]
+        sales = [
+            (n, n, 1, customer, "Bolt", "Peru", date(year, n % 12 + 1, 1), 1)
+            for n, (customer, year) in enumerate(bought)
+        ]
+        tables = {"stored_sales": sales, "stored_products": [(1, "Bolt", 2, "USD")]}
+        return sorted(query(spark, write_dataset(tmp_path / name, **tables)).collect())
+
+    assert predictions("few", 0) != predictions("many", 30)
