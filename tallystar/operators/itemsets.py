@@ -1,117 +1,115 @@
 """Frequent item sets up to a given size.
 
 MLlib's FP-growth has no limit on the size of a set, so three equal baskets of 40 items would make
-it list 2^40 sets. Here frequent prefixes grow by two items per pass and stop at the size asked for.
-Spark brings together what follows a prefix in its baskets, in shards of bounded size, and a task
-counts which one or two items go with it.
+it list 2^40 sets. Here the rare items go first. Spark then brings together what follows each item
+in its baskets, in shards with a bounded number of items, and a task grows that item's sets depth
+first.
+
+A set that is frequent in all shards together reaches its share of the count in at least one. So the
+shards of a busy item only propose those, and then all count the proposals. Rare sets are never
+listed.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import join_summary
-from tallystar.sources.scratch import materialized
+from tallystar.sources.scratch import checkpointed, materialized
 
-BASKETS_PER_SHARD = 25_000
+ITEMS_PER_SHARD = 1_000_000
 
-# Trying this few items costs less than striking any out first.
-_FEW_ITEMS = 8
+_PREFIXES_PER_BATCH = 1000
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Every set of ``items`` up to ``max_size`` that at least ``min_count`` baskets contain.
 
     ``baskets`` has ``items``, a sorted array of bigints without repeats, and the ``count`` of such
-    baskets; so has the result. It is read several times.
+    baskets; so has the result.
     """
-    total = baskets.select(F.sum("count")).scalar()
-    tails = _whole_baskets(baskets).withColumn("total", total)
-    found = materialized(_count_extensions(tails, min_count))
-    for size in range(2, max_size, 2):
-        tails = _tails_after_prefixes(baskets, size, found)
-        found = found.unionByName(materialized(_count_extensions(tails, min_count)))
-    return found.where(F.size("items") <= max_size)
-
-
-def _whole_baskets(baskets: DataFrame) -> DataFrame:
-    """Each basket as the ``rest`` after an empty ``prefix``."""
-    return baskets.select(
-        F.xxhash64("items").alias("basket"),
-        "count",
-        F.array().cast("array<bigint>").alias("prefix"),
-        F.col("items").alias("rest"),
+    numbered = checkpointed(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    contents = numbered.select("basket", "count", F.explode("items").alias("first"))
+    total = F.sum("count").alias("count")
+    singles = materialized(contents.groupBy("first").agg(total).where(F.col("count") >= min_count))
+    tails = _tails(contents.join(singles, "first", "left_semi"))
+
+    shards = F.ceil(F.sum(F.size("items")) / ITEMS_PER_SHARD).alias("shards")
+    layout = materialized(tails.groupBy("first").agg(shards))
+    tails = tails.join(layout, "first").withColumn("shard", F.pmod(F.xxhash64("basket"), "shards"))
+    found = materialized(_grow_in_shards(tails, min_count, max_size))
+
+    is_split = F.col("shards") > 1
+    proposed = found.where(is_split).select("items", "shards").distinct()
+    proposed = proposed.withColumn("first", F.col("items")[0])
+    proposed = proposed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    asked = tails.where(is_split).unionByName(proposed, allowMissingColumns=True)
+    counted = _grow_in_shards(asked, None, max_size).groupBy("items").agg(total)
+    return (
+        singles.select(F.array("first").alias("items"), "count")
+        .union(found.where(~is_split).select("items", "count"))
+        .union(counted.where(F.col("count") >= min_count))
     )
 
 
-def _tails_after_prefixes(baskets: DataFrame, size: int, frequent: DataFrame) -> DataFrame:
-    """Each basket's frequent prefixes of this size, with their ``total`` and the ``rest``."""
-    rest, place = F.col("rest"), F.col("place")
-    rows = _whole_baskets(baskets.where(F.size("items") > size))
-    for depth in range(size):
-        if depth:
-            rows = _without_rare_followers(rows, frequent.where(F.size("items") == depth + 1))
-        rows = (
-            rows.select("*", F.posexplode_outer(rest).alias("place", "item"))
-            .where(place + size - depth < F.size(rest))
-            .withColumn("prefix", F.array_append("prefix", F.col("item")))
-            .withColumn("rest", F.slice(rest, place + 2, F.size(rest)))
-            .drop("place", "item")
-        )
-    return rows.join(frequent.where(F.size("items") == size).toDF("prefix", "total"), "prefix")
-
-
-def _without_rare_followers(rows: DataFrame, longer_sets: DataFrame) -> DataFrame:
-    """Strike out of each ``rest`` the items that are not frequent together with its prefix."""
-    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
-    last_items = F.collect_list(F.element_at("items", -1)).alias("followers")
-    joined = join_summary(rows, longer_sets.groupBy(prefix).agg(last_items), ["prefix"])
-    kept = F.when(F.size("rest") > _FEW_ITEMS, F.array_intersect("rest", "followers"))
-    return joined.withColumn("rest", kept.otherwise(F.col("rest"))).drop("followers")
-
-
-def _count_extensions(tails: DataFrame, min_count: int) -> DataFrame:
-    """The frequent sets that have one or two items more than a prefix."""
-    shards = F.ceil(F.col("total") / BASKETS_PER_SHARD)
-    # A shard that has all of a prefix's baskets can drop rare sets; others must report them all.
-    floor = F.when(shards == 1, min_count).otherwise(1).alias("floor")
-    pairs = F.arrays_zip("pairs.first", "pairs.second", "pairs.count")
-    first, second = F.col("first"), F.col("second")
-    extension = F.when(first == second, F.array(first)).otherwise(F.array(first, second))
-    return (
-        tails.groupBy("prefix", floor, F.pmod("basket", shards))
-        .agg(F.collect_list(F.struct("rest", F.size("rest").alias("size"), "count")).alias("tails"))
-        .select("prefix", _pair_counts(F.col("tails"), F.col("floor")).alias("pairs"))
-        .select("prefix", F.inline_outer(pairs))
-        .groupBy(F.concat("prefix", extension).alias("items"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
+def _tails(contents: DataFrame) -> DataFrame:
+    """For each item of each basket, as ``first``, the ``items`` that come after it."""
+    items = F.sort_array(F.collect_list("first")).alias("items")
+    baskets = materialized(contents.groupBy("basket", "count").agg(items))
+    rest = F.slice("items", F.col("place") + 2, F.size("items")).alias("items")
+    placed = baskets.select("*", F.posexplode("items").alias("place", "first"))
+    followed = placed.where(F.col("place") + 1 < F.size("items"))
+    return followed.select("basket", "first", rest, "count")
+
 
+def _grow_in_shards(rows: DataFrame, min_count: int | None, max_size: int) -> DataFrame:
+    """The sets that begin with a shard's item and reach its share of ``min_count``, with counts.
+
+    Without a ``min_count``, the sets to be counted are the rows that have no count.
+    """
 
-def _pair_counts(tails: Column, floor: Column) -> Column:
-    """Which two items at least ``floor`` of the tails hold. An item also pairs with itself."""
-
-    def count(items: np.ndarray, sizes: np.ndarray, weights: np.ndarray, least: int) -> list:
-        names, codes = np.unique(items, return_inverse=True)
-        weight, tail_end = np.repeat(weights, sizes), np.repeat(np.cumsum(sizes), sizes)
-        by_item = np.argsort(codes)
-        starts = np.searchsorted(codes[by_item], np.arange(len(names) + 1))
-        found = [np.empty((3, 0), np.int64)]
-        for first in np.flatnonzero(np.bincount(codes, weight) >= least):
-            # The positions from each occurrence of the item to the end of its tail.
-            places = by_item[starts[first] : starts[first + 1]]
-            lengths = tail_end[places] - places
-            onward = np.repeat(tail_end[places] - lengths.cumsum(), lengths)
-            onward += np.arange(len(onward))
-            totals = np.bincount(codes[onward], weight[onward]).astype(np.int64)
-            seconds = np.flatnonzero(totals >= least)
-            found.append((np.full(len(seconds), names[first]), names[seconds], totals[seconds]))
-        return [np.concatenate(column) for column in zip(*found)]
-
-    @F.pandas_udf("first array<bigint>, second array<bigint>, count array<bigint>")
-    def count_shards(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(count, *columns), columns=["first", "second", "count"])
-
-    return count_shards(F.flatten(tails["rest"]), tails["size"], tails["count"], floor)
+    def grow_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, shards, _ = (value.as_py() for value in key)
+        shard = pa.concat_batches(list(batches))
+        tails, followers = shard.drop_null(), defaultdict(list)
+        for *prefix, last in shard["items"].filter(shard["count"].is_null()).to_pylist():
+            followers[tuple(prefix)].append(last)
+        names, all_codes = np.unique(tails["items"].flatten(), return_inverse=True)
+        weights = tails["count"].to_numpy()
+
+        def grow(prefix: tuple, codes: np.ndarray, owners: np.ndarray) -> Iterator[tuple]:
+            present, codes_here = np.unique(codes, return_inverse=True)
+            counts = np.bincount(codes_here, weights[owners]).astype(np.int64)
+            if min_count is None:
+                is_kept = np.isin(names[present], followers.get(prefix, ()))
+            else:
+                is_kept = counts * shards >= min_count
+            yield prefix, names[present[is_kept]], counts[is_kept]
+            if len(prefix) + 1 < max_size and is_kept.sum() > 1:
+                codes, owners = codes[is_kept[codes_here]], owners[is_kept[codes_here]]
+                ends = np.searchsorted(owners, owners, "right")
+                order = np.argsort(codes, kind="stable")
+                for places in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)[:-1]:
+                    # The positions from just after each occurrence to the end of its tail.
+                    lengths = ends[places] - places - 1
+                    onward = np.repeat(ends[places] - lengths.cumsum(), lengths)
+                    onward += np.arange(len(onward))
+                    longer = (*prefix, names[codes[places[0]]].item())
+                    yield from grow(longer, codes[onward], owners[onward])
+
+        grown = grow((first,), all_codes, tails["items"].value_parent_indices().to_numpy())
+        for part in batched(grown if max_size > 1 else (), _PREFIXES_PER_BATCH):
+            sets = [(*prefix, last) for prefix, lasts, _ in part for last in lasts.tolist()]
+            counts = np.concatenate([counts for *_, counts in part])
+            columns = [pa.array(sets, pa.list_(pa.int64())), counts, np.full(len(sets), shards)]
+            yield pa.record_batch(columns, ["items", "count", "shards"])
+
+    key = ["first", "shards", "shard"]
+    # A few large baskets are few bytes but much work, so they must not be merged into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = rows.select(*key, "items", "count").repartition(tasks, *key).groupBy(key)
+    return shards.applyInArrow(grow_shard, "items array<bigint>, count bigint, shards bigint")

@@ -100,8 +100,6 @@ def frequent_product_sets(
         .agg(F.sort_array(F.collect_set("product_id")).alias("items"))
         .groupBy("items")
         .count()
-        # A few large baskets are few bytes but much work, so they must not be merged into one task.
-        .repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), "items")
     )
     total = baskets.agg(F.sum("count")).collect()[0][0] or 0
     min_count = max(min_baskets, -(-total // one_in))

@@ -97,17 +97,28 @@ def test_name_clusters_equal_a_comparison_of_all_pairs(spark, data_dir):
 
 
 @pytest.mark.parametrize("large", [[], [(list(range(40)), 3)]], ids=["small", "with_a_large_one"])
-@pytest.mark.parametrize("per_shard", [4, 1000])
+@pytest.mark.parametrize("per_shard", [10, 10_000])
 def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, large, per_shard):
-    monkeypatch.setattr(itemsets, "BASKETS_PER_SHARD", per_shard)
+    monkeypatch.setattr(itemsets, "ITEMS_PER_SHARD", per_shard)
     pick = random.Random(5)
     baskets = [(sorted(pick.sample(range(-3, 12), pick.randint(1, 6))), 1) for _ in range(80)]
+    assert_equal_to_counting_every_subset(spark, baskets + large, min_count=3, max_size=3)
+
+
+def test_sets_of_four_in_wide_baskets_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "ITEMS_PER_SHARD", 150)
+    pick = random.Random(6)
+    baskets = [(sorted(pick.sample(range(40), 22)), pick.randint(1, 3)) for _ in range(60)]
+    assert_equal_to_counting_every_subset(spark, baskets, min_count=20, max_size=4)
+
+
+def assert_equal_to_counting_every_subset(spark, baskets, min_count, max_size):
     counts = Counter()
-    for items, weight in baskets + large:
-        for size in (1, 2, 3):
+    for items, weight in baskets:
+        for size in range(1, max_size + 1):
             counts.update(dict.fromkeys(combinations(items, size), weight))
-    found = frequent_sets(frame(spark, BASKETS, baskets + large), min_count=3, max_size=3)
+    found = frequent_sets(frame(spark, BASKETS, baskets), min_count, max_size)
     assert_same_rows(
         [(tuple(items), count) for items, count in found.collect()],
-        [entry for entry in counts.items() if entry[1] >= 3],
+        [entry for entry in counts.items() if entry[1] >= min_count],
     )
