@@ -21,6 +21,7 @@ _TIE_BREAK = "_tie_break"
 _CARRIED = "_carried"
 
 MIN_ROWS_PER_RANGE = 5_000
+MAX_ROWS_PER_RANGE = 5_000_000
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 200
 _MAX_SAMPLES = 1_000_000
@@ -45,11 +46,15 @@ class Ordered:
     _result: DataFrame
 
     @classmethod
-    def by(cls, rows: DataFrame, *keys: str) -> "Ordered":
-        """Choose the ranges. The key columns are read several times: checkpoint costly input."""
-        total = rows.count()
+    def by(cls, rows: DataFrame, *keys: str, total: int | None = None) -> "Ordered":
+        """Choose the ranges for ``total`` rows, which are counted unless the caller knows.
+
+        The key columns are read several times: checkpoint costly input.
+        """
+        total = rows.count() if total is None else total
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = max(2, min(math.ceil(total / MIN_ROWS_PER_RANGE), partitions, _MAX_RANGES))
+        wanted = max(partitions, math.ceil(total / MAX_ROWS_PER_RANGE))
+        ranges = max(2, min(math.ceil(total / MIN_ROWS_PER_RANGE), wanted, _MAX_RANGES))
         cuts = _cut_points(rows, keys, total, ranges)
         if len(set(cuts)) < len(cuts):
             # Copies of one key fill more than a range. Stamp the rows so that a cut can part them.
@@ -127,9 +132,15 @@ class Ordered:
         return join_null_safe(rows, crossing, [_RANGE, *within], "left")
 
 
-def number_in_any_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows from ``after + 1`` without gaps, and without a shuffle or a sort."""
-    placed = checkpointed(rows.withColumn(name, F.monotonically_increasing_id()))
+def number_in_any_order(
+    rows: DataFrame, name: str, after: int = 0, is_checkpointed: bool = False
+) -> DataFrame:
+    """Number the rows from ``after + 1`` without gaps, and without a shuffle or a sort.
+
+    Rows that are read from a checkpoint always come in the same order, and need no second copy.
+    """
+    placed = rows.withColumn(name, F.monotonically_increasing_id())
+    placed = placed if is_checkpointed else checkpointed(placed)
     partition = F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
     place = F.col(name).bitwiseAND(2**_ROW_NUMBER_BITS - 1)
     offsets = _offsets(placed.groupBy(partition).count())
