@@ -1,8 +1,8 @@
 """Binary codes by iterative quantisation, cut into the keys of multi-index Hamming tables.
 
 See Gong and Lazebnik, "Iterative Quantization" (2011), and Norouzi, Punjani and Fleet, "Fast Search
-in Hamming Space with Multi-Index Hashing" (2012). A rotation yields one bit per principal component;
-longer codes come from several rotations, each learned from another random start.
+in Hamming Space with Multi-Index Hashing" (2012). A rotation yields one bit per principal
+component; longer codes come from several rotations, each learned from another random start.
 """
 
 import math

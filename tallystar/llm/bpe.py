@@ -60,7 +60,7 @@ class Tokenizer:
         return pa.ListArray.from_arrays(ids.offsets.take(first_matches), ids.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The bytes of each list of ids. An id that is null or not in the vocabulary is an error."""
+        """The bytes of each list of ids. An id that is null or has no token is an error."""
         ids = id_lists.flatten()
         data = self._concatenated(ids)
         ends = offsets_of(self._merges.lengths[ids.to_numpy()])

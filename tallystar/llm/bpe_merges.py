@@ -21,7 +21,7 @@ _FIRST_REACH = 3
 
 
 class Merges:
-    """The merges of a ranked vocabulary: of all neighbours, those of the lowest rank merge first."""
+    """The merges of a ranked vocabulary: the neighbours of the lowest rank merge first."""
 
     def __init__(self, ranks: Mapping[bytes, int], leaf_bytes: int):
         self.none = max(ranks.values()) + 1
@@ -110,7 +110,8 @@ class Merges:
         queue: list[tuple[int, int, int]] = []
 
         def offer(start: int, end: int) -> None:
-            if start >= 0 and end <= size and (rank := self._ranks.get(text[start:end])) is not None:
+            rank = self._ranks.get(text[start:end]) if start >= 0 and end <= size else None
+            if rank is not None:
                 heapq.heappush(queue, (rank, start, end))
 
         for start in range(size - 1):

@@ -37,13 +37,13 @@ UNTRAINED = TreeCrf(
 
 
 def sample_pages(pages: DataFrame, max_pages: int = 400, max_page_bytes: int = 2**18) -> DataFrame:
-    """A sample to train on: at most ``max_pages`` rows with at most ``max_page_bytes`` of ``html``."""
+    """A sample to train on: at most ``max_pages``, none with over ``max_page_bytes``."""
     sample = bounded_sample(pages, max_pages, "page_id")
     return stored(sample.where(F.octet_length("html") <= max_page_bytes))
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """For lack of labels made by hand: the ``html`` and ``main_text`` of pages that mark an article."""
+    """Labels at no cost: the ``html`` and ``main_text`` of the pages that mark their article."""
     marked = per_text(lambda html: "\n".join(Outline(dom.parse(html)).marked_text()), "string")
     texts = pages.select(F.col("html").alias("text"))
     labelled = texts.select(F.col("text").alias("html"), marked.alias("main_text"))
@@ -84,7 +84,9 @@ def fit(labelled: DataFrame, start: TreeCrf = UNTRAINED) -> TreeCrf:
     return start.fitted(Forest(np.arange(len(nodes)) - steps_up, depths, roles, features), states)
 
 
-def extract(pages: DataFrame, model: TreeCrf, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
+def extract(
+    pages: DataFrame, model: TreeCrf, keep: Sequence[str] = ("page_id", "url")
+) -> DataFrame:
     """The ``keep`` columns and the ``text`` of each ``html``: its content blocks, one to a line."""
 
     def extract_batches(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Links that connect what these connect, with at most one for each id: to its group's lowest."""
+    """Links that connect what these connect, one from each id to the lowest of its group."""
     ids, nodes = np.unique(np.append(left, right), return_inverse=True)
     lowest = ids[lowest_linked(len(ids), *np.split(nodes, 2))]
     return pa.record_batch({"high": ids[ids != lowest], "low": lowest[ids != lowest]})

@@ -1,10 +1,10 @@
 """How likely a document is, summed over all the ways to cut it into subword pieces.
 
 The model draws pieces of an existing vocabulary independently, until it draws the end. No piece
-crosses a word, so a document's lattice is that of its words in a row, and the forward recursion runs
-once for each distinct word of a batch (see :mod:`tallystar.llm.lattice`). The vocabulary is never
-changed; its scores can be adapted to a corpus. A smoothed word-frequency model serves as a base to
-compare with.
+crosses a word, so a document's lattice is that of its words in a row, and the forward recursion
+runs once for each distinct word of a batch (see :mod:`tallystar.llm.lattice`). The vocabulary is
+never changed; its scores can be adapted to a corpus. A smoothed word-frequency model serves as a
+base to compare with.
 
 Words end at ASCII white space, and A-Z count as a-z. A null or empty text is the end alone. Every
 row counts and is scored for itself, whether or not its id is null or repeated. With no training
@@ -53,7 +53,7 @@ class Vocabulary:
         scores = np.array(model.get_score(ids), np.float64)
         if (scores == np.round(scores)).all():
             scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
-        pieces = (piece.encode().replace("▁".encode(), WORD_START) for piece in model.id_to_piece(ids))
+        pieces = (p.replace("▁", WORD_START.decode()).encode() for p in model.id_to_piece(ids))
         known = {bytes([byte]): scores.min() for byte in range(256)} | dict(zip(pieces, scores))
         scores = np.array(list(known.values()))
         scores += math.log1p(-end_chance) - np.logaddexp.reduce(scores)
@@ -85,7 +85,8 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, adaptations: int = 2) -> Langua
     documents = docs.count()
     for _ in range(adaptations):
         vocabulary = _adapted(vocabulary, words, documents)
-    return LanguageModel(vocabulary, words, documents, total + documents, distinct + bool(documents))
+    tokens, distinct_tokens = total + documents, distinct + bool(documents)
+    return LanguageModel(vocabulary, words, documents, tokens, distinct_tokens)
 
 
 def score(docs: DataFrame, model: LanguageModel, common_words: int = 2**18) -> DataFrame:
@@ -166,7 +167,8 @@ def _score_but_for_rare_counts(
             likelihoods = common_likelihoods[entries]
             likelihoods[entries < 0] = _likelihoods(distinct.filter(entries < 0), trie, scores)
             is_rare, sizes = (entries < 0)[places], np.diff(offsets)
-            rows, rare_offsets = np.repeat(np.arange(len(batch)), sizes), offsets_of(is_rare)[offsets]
+            rows = np.repeat(np.arange(len(batch)), sizes)
+            rare_offsets = offsets_of(is_rare)[offsets]
             likelihood = np.bincount(rows, likelihoods[places], len(batch)) + end_score
             yield pa.record_batch(
                 {

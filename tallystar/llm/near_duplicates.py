@@ -50,7 +50,7 @@ class Likeness:
 
 
 def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept``."""
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``."""
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     sketches = stored(_sketch(texts, likeness))
     can_link = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
@@ -106,7 +106,9 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _circles(sketches: DataFrame) -> DataFrame:
     """Each document with the ``leader`` of every bucket that it shares with another."""
     entries = sketches.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    ends = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    )
     shared = stored(ends.where(F.col("leader") < F.col("last")).drop("last"))
     return entries.join(broadcast_if_small(shared), "bucket").drop("bucket").distinct()
 

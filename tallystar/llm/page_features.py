@@ -71,7 +71,7 @@ class Outline:
         ]
 
     def _free_wrappers(self) -> None:
-        """What holds the title and most of the text is no furniture, nor is an article's heading."""
+        """What holds the title and most text is no furniture, nor is an article's heading."""
         roles, running = self.roles, self._chars[0] - self._links[0]
         for number, node in enumerate(self.nodes):
             if roles[number] == FURNITURE and self._titles[number]:
@@ -122,7 +122,8 @@ class Outline:
             if in_furniture[number] or number == article:
                 zone = _ZONE + (_IN_FURNITURE if in_furniture[number] else _IN_ARTICLE)
             link_class = links and bisect(_LINK_SHARES, links / chars)
-            if (self.roles[number] >= BOX or node.tag in _LIST_TAGS) and node.tag not in ("td", "th"):
+            is_group = self.roles[number] >= BOX or node.tag in _LIST_TAGS
+            if is_group and node.tag not in ("td", "th"):
                 group_links = _GROUP_LINKS + link_class
             in_core = _CORE + 1 if number == core else in_core
             length = _LENGTH + bisect(_LENGTHS, chars)
@@ -142,7 +143,7 @@ def _role(node: Node, read_names: bool) -> int:
         names = {name.lower() for name in _NAME.findall(_DESCRIPTION.sub("", named))}
     if node.tag in HEADINGS:
         names = set()
-    if node.tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or (attributes and is_hidden(attributes)):
+    if node.tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or is_hidden(attributes):
         return FURNITURE
     if node.tag in ("article", "main") or attributes.get("role") in ("article", "main"):
         return ARTICLE

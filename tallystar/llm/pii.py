@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates, with Spark's own functions alone.
 
 E-mail and IP addresses, phone, card, account and social security numbers, keys and people's names
-are found (:mod:`tallystar.llm.pii_patterns`) and get keyed stand-ins of the same kind, format, script
-and gender (:mod:`tallystar.llm.surrogates`).
+are found (:mod:`tallystar.llm.pii_patterns`) and get keyed stand-ins of the same kind, format,
+script and gender (:mod:`tallystar.llm.surrogates`).
 
 An entity has one surrogate in the whole corpus, however it is spelled, and no two entities share
 one. Nor is a surrogate an entity of the corpus, except that known given names trade places among
@@ -26,7 +26,8 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     """The rows with all their columns, and with surrogates in ``text``.
 
     Whoever has ``key`` can test guesses at the originals, so keep it, and the plans and logs that
-    show it, secret. ``count_as`` names a column to add, or replace, with the number of replacements.
+    show it, secret. ``count_as`` names a column to add, or replace, with the number of
+    replacements.
 
     A text without personal data, and a null or empty one, stays as it is. Every row is treated for
     itself, whether or not its ``doc_id`` is null or repeated.
@@ -41,7 +42,7 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     edit = F.col(name := unused_name(docs, "edit"))
     edited = docs.join(edits.select(F.struct("*").alias(name)), _place() == edit["place"], "left")
     between = F.split("text", pii_patterns.mention_pattern(edit["names"]))
-    parts = F.zip_with(between, edit["replacements"], lambda plain, new: F.concat_ws("", plain, new))
+    parts = F.zip_with(between, edit["replacements"], lambda old, new: F.concat_ws("", old, new))
     columns = {"text": F.when(edit.isNull(), F.col("text")).otherwise(F.array_join(parts, ""))}
     if count_as:
         columns[count_as] = F.zeroifnull(F.array_size(edit["replacements"])).cast("bigint")
@@ -51,8 +52,9 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to a stored table of distinct ``kind`` and ``entity``.
 
-    A draw is refused if it is an entity or someone's surrogate, or if a lower entity draws the same.
-    Those refused draw again, in time with a looser format. If even that leaves no room, this raises.
+    A draw is refused if it is an entity or someone's surrogate, or if a lower entity draws the
+    same. Those refused draw again, in time with a looser format. If even that leaves no room, this
+    raises.
     """
     kind, entity = map(F.col, _ENTITY)
     is_given_name = kind == pii_patterns.GIVEN_NAME
@@ -82,7 +84,7 @@ def _keyed_hash(key: str, *parts: Column) -> Column:
 
 
 def _place() -> Column:
-    """What finds a row again. The id spreads copies of a text, and the text tells equal ids apart."""
+    """Finds a row again: the id spreads copies of a text, and the text tells equal ids apart."""
     return F.concat_ws(" ", "doc_id", F.xxhash64("text"))
 
 

@@ -26,7 +26,7 @@ GIVEN_NAMES = {
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address in English, German, French and Spanish.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
+_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
@@ -58,12 +58,13 @@ _WORD_START, _WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _NO_PLAIN_WORD = r"(?![\p{L}]{0,15}+[.,]?+\s)"
 _NUMBERS = "|".join(FORMS[kind] for kind in (IPV4, CARD, SSN, PHONE))
 _IDENTIFIER = (
-    rf"{_NO_PLAIN_WORD}(?:{FORMS[EMAIL]}|(?=[\d+(])(?:{_NUMBERS})|{FORMS[IBAN]}|{FORMS[IPV6]}|{_KEY})"
+    rf"{_NO_PLAIN_WORD}(?:{FORMS[EMAIL]}|(?=[\d+(])(?:{_NUMBERS})"
+    rf"|{FORMS[IBAN]}|{FORMS[IPV6]}|{_KEY})"
 )
 _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_WORD_START}"
-    rf"(?:(?:{'|'.join(_TITLES)})\.? |(?=(?:{FORMS[GIVEN_NAME]}) ))"
-    rf"(?:(?:{'|'.join(_TITLES)})\.? ){{0,3}}"
+    rf"(?:(?:{_TITLES})\.? |(?=(?:{FORMS[GIVEN_NAME]}) ))"
+    rf"(?:(?:{_TITLES})\.? ){{0,3}}"
     rf"((?:(?:{FORMS[GIVEN_NAME]}) ){{0,3}}(?:\p{{Lu}}\. )?{_SURNAME}){_WORD_END}"
 )
 
@@ -76,7 +77,7 @@ def names_in(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """Matches every identifier, and the words of :func:`names_in` wherever the text repeats them."""
+    """Matches every identifier, and the words of :func:`names_in` wherever they stand."""
     others = F.when(names == "", "").otherwise(F.concat(F.lit("|"), names))
     return F.concat(F.lit(f"{_WORD_START}(?:{_IDENTIFIER}"), others, F.lit(f"){_WORD_END}"))
 

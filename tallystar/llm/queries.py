@@ -51,10 +51,13 @@ def fit_lexicon(docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
     return toxicity.fit(docs, labels.where(~_is_held_out(3)))
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """The ``k`` largest inner products of each vector whose id is divisible by ``every``."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % every == 0), k)
+    asked = embeddings.where(F.col("vec_id") % every == 0)
+    return PermutationIndex.build(embeddings).search(asked, k)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

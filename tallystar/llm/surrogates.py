@@ -4,6 +4,9 @@ An entity is a mention without the accidents of its spelling: an address in lowe
 without its punctuation. The surrogate is drawn for the entity and then dressed like each mention.
 """
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +39,10 @@ _KEPT_START = {
     kinds.SECRET: rf"\A(?:{kinds.KEY_PREFIX})",
     kinds.SURNAME: r"\A(?:o['’]|mc(?=..))",
 }
-_KEPT_END = {kinds.EMAIL: r"\.[^.]+\z", kinds.SURNAME: rf"(?<=\p{{L}}{{3}})(?:{_GENDERED_ENDING})\z"}
+_KEPT_END = {
+    kinds.EMAIL: r"\.[^.]+\z",
+    kinds.SURNAME: rf"(?<=\p{{L}}{{3}})(?:{_GENDERED_ENDING})\z",
+}
 _PUNCTUATED = (kinds.PHONE, kinds.CARD, kinds.SSN, kinds.IBAN)
 _PUNCTUATION = " .-()"
 
@@ -46,8 +52,8 @@ ATTEMPTS_PER_FORMAT = 4
 
 def entity_of(kind: Column, mention: Column) -> Column:
     """What is the same in all mentions of one entity."""
-    bare = F.when(kind.isin(*_PUNCTUATED), F.translate(mention, _PUNCTUATION, "")).otherwise(mention)
-    return F.when(kind == kinds.SECRET, mention).otherwise(F.lower(bare))
+    bare = F.when(kind.isin(*_PUNCTUATED), F.translate(mention, _PUNCTUATION, ""))
+    return F.when(kind == kinds.SECRET, mention).otherwise(F.lower(bare.otherwise(mention)))
 
 
 def draw(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
@@ -71,10 +77,12 @@ def draw(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
 def other_given_name(entity: Column, key: Column) -> Column:
     """The next name of the same script and gender, in an order that the key decides."""
 
+    def keyed(name: Column) -> Column:
+        return F.struct(F.sha2(F.concat(key, name), 256), name.alias("name"))
+
     def next_among(names: list[str]) -> Column:
         names = F.split(F.lit(" ".join(names).lower()), " ")
-        keyed = F.transform(names, lambda name: F.struct(F.sha2(F.concat(key, name), 256), name.alias("name")))
-        ring = F.sort_array(keyed)["name"]
+        ring = F.sort_array(F.transform(names, keyed))["name"]
         following = F.get(ring, (F.array_position(ring, entity) % F.size(names)).cast("int"))
         return F.when(F.array_contains(names, entity), following)
 
@@ -99,7 +107,7 @@ def dressed_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     )
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
@@ -109,7 +117,7 @@ def _match_by_kind(patterns: dict[str, str], kind: Column, entity: Column) -> Co
     return F.coalesce(*matches, F.lit(""))
 
 
-def _map_characters(text: Column, change) -> Column:
+def _map_characters(text: Column, change: Callable[..., Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
 
@@ -152,12 +160,13 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(at % 2 == 0, doubled).otherwise(digit).cast("int")
 
     body = F.left(number, F.length(number) - 1)
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), worth), F.lit(0), lambda a, b: a + b)
+    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), worth), F.lit(0), add)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _with_iban_check(iban: Column) -> Column:
     country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
     digits = _map_characters(F.concat(account, country, F.lit("00")), lambda c: F.conv(c, 36, 10))
-    rest = F.aggregate(F.split(digits, ""), F.lit(0), lambda r, digit: (r * 10 + digit.cast("int")) % 97)
+    digits = F.split(digits, "").cast("array<int>")
+    rest = F.aggregate(digits, F.lit(0), lambda so_far, digit: (so_far * 10 + digit) % 97)
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)

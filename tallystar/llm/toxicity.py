@@ -119,9 +119,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
     distinct_words = F.array_distinct(F.split(F.trim(per_text(Folding(), "string")), " "))
-    uses = examples.select(
-        F.explode(distinct_words).alias("word"), toxic.cast("int"), (~toxic).cast("int").alias("clean")
-    )
+    classes = toxic.cast("int"), (~toxic).cast("int").alias("clean")
+    uses = examples.select(F.explode(distinct_words).alias("word"), *classes)
     words = stored(uses.where(word != "").groupBy("word").agg(*totals))
     all_toxic, all_clean = words.agg(*totals).collect()[0]
     if not (all_toxic and all_clean):
@@ -141,7 +140,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
 
 
 def _weighed(start: Lexicon, examples: pa.Table) -> Lexicon:
-    """Logistic regression by accelerated descent, with weights of 0 or more, pulled to ``start``."""
+    """Logistic regression by accelerated descent: weights of 0 or more, pulled to ``start``."""
     toxic, found = examples["toxic"].to_numpy(), examples["found"].combine_chunks()
     terms, strengths = (field.to_numpy() for field in found.flatten().flatten())
     # The bias is one more term, which every example has.

@@ -43,7 +43,8 @@ class TreeCrf:
         Each weight has its own stride, which grows while its gradient keeps its sign (Rprop).
         """
         one_hot = np.eye(2)[states]
-        joint = one_hot[forest.parents, :, None] * one_hot[:, None] * (forest.depths > 0)[:, None, None]
+        joint = one_hot[forest.parents, :, None] * one_hot[:, None]
+        joint[forest.depths == 0] = 0
         observed, trees = self._counts(forest, one_hot, joint), np.count_nonzero(forest.depths == 0)
         model, start = self, np.append(self.node_weights, self.edge_weights)
         weights, strides, headings = start, np.full(len(start), 0.1), np.zeros(len(start))

@@ -45,5 +45,6 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch):
 
 
 def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
-    samples = [tables.bounded_sample(spark.range(0, 5000, 1, n), 50, "id").collect() for n in (1, 7)]
+    layouts = (spark.range(0, 5000, numPartitions=tasks) for tasks in (1, 7))
+    samples = [tables.bounded_sample(rows, 50, "id").collect() for rows in layouts]
     assert samples[0] == samples[1] and len(samples[0]) == 50

@@ -42,7 +42,7 @@ def test_links_are_counted_once_across_tables_blocks_and_copies(spark):
     random = np.random.default_rng(3)
     lone = unit_rows(random.normal(size=(400, 32)))
     crowd = turned(np.tile(lone[0], (120, 1)), 0.996, random)
-    chain = [np.cos(step / 5) * np.eye(32)[0] + np.sin(step / 5) * np.eye(32)[1] for step in range(12)]
+    chain = [[np.cos(step / 5), np.sin(step / 5), *[0] * 30] for step in range(12)]
     vectors = random.permutation(np.vstack([lone, crowd, chain, 7 * lone[:5], *[crowd[0]] * 40]))
     found = find_groups(embeddings(spark, enumerate(vectors)), block_rows=32)
     assert_same_rows(found, by_brute_force(vectors))

@@ -21,16 +21,18 @@ STORY = f"<h1>Title</h1>{BODY}"
 MAIN_TEXT = f"Title\n{FIRST}\nNext\none\ntwo\nSee this: {SECOND}"
 LINKS = "<ul>" + "<li><a href='/'>A section</a></li>" * 6 + "</ul>"
 COMMENTS = f"<article class=c><div class=content><p>{prose(4, 90)}</p></div></article>" * 30
+SOUP = "< > </ = ' <p> </p> <li> <div> </div> <h1> <nav> <svg> <!-- & x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article>"
     f"<aside><p>{ASIDE}</aside><section id=comments>{COMMENTS}</section></main><footer>{ASIDE}",
-    "furniture within": f"<article><header><h1>Title</h1></header><div class='ad-slot'>{ASIDE}</div>"
-    f"{BODY}<form><label>Mail</label><p>{ASIDE}</form><div>{LINKS}</div><p hidden>x</p></article>",
+    "furniture within": f"<article><header><h1>Title</h1></header>{BODY}"
+    f"<div class='ad-slot'>{ASIDE}</div>"
+    f"<form><label>Mail</label><p>{ASIDE}</form><div>{LINKS}</div><p hidden>x</p></article>",
     "named": f"<div class=cookieNotice>{ASIDE}</div><div class='page has-sidebar'><div id=menu>"
     f"{LINKS}</div><div class=post><h1>Title</h1><div class=post-body>{BODY}</div></div>"
     f"<div class=sidebar><p>{ASIDE}</div><div class=comment-list>{COMMENTS}</div></div>",
-    "nameless": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><p>All rights reserved.</div>",
+    "nameless": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><p>Rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table>",
     "all in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><div>{ASIDE}</div></form>",
     "teasers": f"<article>{STORY}</article><div>" + f"<article><p>{ASIDE}</article>" * 2,
@@ -50,7 +52,8 @@ def pages(spark, rows):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<P title='a>b'> one\n <b>tw</B>o&nbsp;&amp;lt; &#233;<p>3 < 4", ["one two &lt; é", "3 < 4"]),
+        ("<P title='a>b'> one\n <b>tw</B>o&nbsp;&amp;lt; &#233;", ["one two &lt; é"]),
+        ("<p>1<p>3 < 4", ["1", "3 < 4"]),
         ("<script>x='</p>'</script><!-- <p>no --><style>p{}</style><title>t</title>a", ["a"]),
         ("<div>a<p>b</p>c<br>d<br> <br>e</div></div></p>f", ["a", "b", "c d", "e", "f"]),
         ("<p>a <button>go</button>b", ["go", "a b"]),
@@ -63,7 +66,7 @@ def test_blocks_of_text(markup, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ = ' <p> </p> <li> <div> </div> <h1> <nav> <svg> <!-- & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_can_be_read(parts):
     assert len(main_texts(["".join(parts), ""], UNTRAINED)) == 2
 

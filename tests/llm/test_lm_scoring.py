@@ -29,7 +29,8 @@ def segmentations(text, numbers):
         yield []
     for size in range(1, len(text) + 1):
         if text[:size] in numbers:
-            yield from ([numbers[text[:size]], *rest] for rest in segmentations(text[size:], numbers))
+            for rest in segmentations(text[size:], numbers):
+                yield [numbers[text[:size]], *rest]
 
 
 def base_model(training_texts):

@@ -73,7 +73,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 def test_the_query_spends_the_whole_corpus_by_weight(spark, sample_dir):
     rows = queries.source_mix(spark, sample_dir).collect()
-    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in read_table(sample_dir, "documents")}
+    docs = read_table(sample_dir, "documents")
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
     assert {row.doc_id: row.size for row in rows} == sizes
     targets = targets_after_checking(rows)
     weights = {source: place % 3 + 1 for place, source in enumerate(sorted(targets))}

@@ -72,4 +72,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in read_table(sample_dir, "documents")]
-    assert_same_rows(queries.near_duplicate_documents(spark, sample_dir), by_brute_force(rows, 3, 85))
+    found = queries.near_duplicate_documents(spark, sample_dir)
+    assert_same_rows(found, by_brute_force(rows, 3, 85))

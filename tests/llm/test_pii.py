@@ -7,13 +7,16 @@ import pytest
 
 from tallystar.llm import pii, pii_patterns, queries
 from tests.llm.support import documents, prose
-from tests.support import plan_of, read_table
+from tests.support import assert_same_rows, plan_of, read_table
 
 KEY = "a key for tests"
 
 # A text with personal data, and the form that it must have afterwards.
 CASES = {
-    "email": ("to Ada.Byron7@mail.example.org.", r"to [AEIOU][a-z]{2}\.[A-Z][a-z]{4}\d@\w{4}\.\w{7}\.org\."),
+    "email": (
+        "to Ada.Byron7@mail.example.org.",
+        r"to [AEIOU][a-z]{2}\.[A-Z][a-z]{4}\d@\w{4}\.\w{7}\.org\.",
+    ),
     "same email": ("ADA.BYRON7@MAIL.EXAMPLE.ORG!!", r"[A-Z.]+\d@[A-Z.]+\.ORG!!"),
     "cyrillic email": ("почта@пример.рф", r"[а-я]{5}@[а-я]{6}\.рф"),
     "phone": ("+1 (202) 555-0143", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
@@ -27,7 +30,10 @@ CASES = {
     "ipv6": ("2001:db8::8a2e:370", r"\w{4}:\w{3}::\w{4}:\w{3}"),
     "secret": ('TOKEN = "0123456789ABCDEF0123"', r'TOKEN = "[0-9A-F]{20}"'),
     "prefixed key": ("ghp_abcdEFGH1234abcdEFGH", r"ghp_[a-z]{4}[A-Z]{4}\d{4}[a-z]{4}[A-Z]{4}"),
-    "woman": ("Emma Quill met us. Ms. Quill, or Emma, left.", r"(\w+) (\w{5}) met us\. Ms\. \2, or \1, left\."),
+    "woman": (
+        "Emma Quill met us. Ms. Quill, or Emma, left.",
+        r"(\w+) (\w{5}) met us\. Ms\. \2, or \1, left\.",
+    ),
     "man": ("Dr. Peter Quill", r"Dr\. [A-Z]\w+ [A-Z][a-z]{4}"),
     "russian": ("Ольга Петрова", r"[А-Я][а-я]+ [А-Я][а-я]{3}ова"),
 }
@@ -110,7 +116,7 @@ def test_odd_rows_keep_their_columns_and_need_no_python(spark):
         for key, text in rows
     ]
     assert surrogate != "192.0.2.1"
-    assert sorted(((r.doc_id, r.text, r.found, r.edit) for r in found), key=str) == sorted(expected, key=str)
+    assert_same_rows([(row.doc_id, row.text, row.found, row.edit) for row in found], expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -118,8 +124,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_replaces_the_personal_data_and_nothing_else(spark, sample_dir):
-    private = re.compile(r"\w[\w.]*@[\w.]*\w|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}|\b(?:\d{16}|[\da-fA-F]{40})\b")
-    found = {row.doc_id: row for row in queries.pseudonymized_documents(spark, sample_dir).collect()}
+    private = re.compile(
+        r"\w[\w.]*@[\w.]*\w|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}|\b(?:\d{16}|[\da-fA-F]{40})\b"
+    )
+    rows = queries.pseudonymized_documents(spark, sample_dir).collect()
+    found = {row.doc_id: row for row in rows}
     for doc in read_table(sample_dir, "documents"):
         row, originals = found.pop(doc["doc_id"]), private.findall(doc["text"])
         assert row.n_replaced == len(originals)

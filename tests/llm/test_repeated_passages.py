@@ -30,7 +30,7 @@ def by_brute_force(rows, window):
 
 def cleaned(docs, **options):
     rows = remove_repeats(docs, **options).collect()
-    return [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    return [(key, size, tuple(map(tuple, spans)), bytes(kept)) for key, size, spans, kept in rows]
 
 
 def test_the_cover_has_every_difference():
@@ -42,12 +42,14 @@ def test_the_cover_has_every_difference():
 def test_the_buckets_make_up_the_suffix_array(parts):
     text = b"".join(parts)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), 16)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected
 
 
 def test_odd_rows_and_matches_right_at_the_length(spark):
     passage, long = prose(1, 60), prose(2, 40_000)
-    texts = [None, "", passage, f"<{passage[:99]}>", f"<{passage[50:150]}>", passage[:60], passage[60:]]
+    texts = [None, "", passage, f"<{passage[:99]}>", f"<{passage[50:150]}>"]
+    texts += [passage[:60], passage[60:]]
     texts += ["a" * 100, "a" * 101, "xyz" * 30_000, "é" * 49 + "ü" * 60, "é" * 49 + "ü" * 9 + "ö"]
     rows = [*enumerate([*texts, long, long[70_000:] + long[:150], *[passage] * 50], start=-5)]
     rows.append((None, passage + " and more"))
