@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``; all decode to their text."""
+    """Each row's ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``, checked by decoding."""
     encoded = bpe.encode(docs, queries.load_tokenizer(), keep=["doc_id", "source"], verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
