@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallystar.session import run_together
 from tallystar.sources.table import Table
 
+_DATA_FILES = "*.parquet"
+
 
 def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
@@ -18,7 +20,7 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
     """
     column = table.partition_by
     folders = {value: table.partition(value) for value in table.prepare().partitions()}
-    before = {value: len(folder.children()) for value, folder in folders.items()}
+    before = {value: folder.count_matching(_DATA_FILES) for value, folder in folders.items()}
     needed = {
         value: max(1, math.ceil(folder.size_bytes() / target_file_bytes))
         for value, folder in folders.items()
@@ -29,7 +31,7 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
         table.rewrite(
             _into_files(rows, column, fragmented), lambda copy: _check_same(rows, copy, column)
         )
-    after = [len(folder.children()) for folder in folders.values()]
+    after = [folder.count_matching(_DATA_FILES) for folder in folders.values()]
     report = {
         column: pa.array(folders, pa.int32()),
         "files_before": pa.array(before.values(), pa.int64()),

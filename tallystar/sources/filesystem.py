@@ -29,6 +29,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, with its scheme and host."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -36,6 +40,11 @@ class Location:
         """The size of this file, or of everything in this folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def count_matching(self, pattern: str) -> int:
+        """How many entries of this folder have a name that fits a glob pattern."""
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._system.listStatus(self._hadoop_path, fits))
+
     def children(self) -> list["Location"]:
         """The entries of this folder by name, without those that Spark treats as hidden."""
         if not self.exists():
@@ -51,6 +60,20 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def merge_into(self, target: "Location") -> None:
+        """Move all files beneath this folder to the same places beneath ``target``, in one call.
+
+        It is how Hadoop's output committer delivers a task's files. After a stop, calling it again
+        moves those that are left.
+        """
+        hadoop = self.spark._jvm.org.apache.hadoop
+        settings = hadoop.conf.Configuration(self.spark._jsc.hadoopConfiguration())
+        settings.setInt("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        jobs = hadoop.mapreduce
+        task = jobs.task.TaskAttemptContextImpl(settings, jobs.TaskAttemptID())
+        committer = jobs.lib.output.FileOutputCommitter(target._hadoop_path, task)
+        committer.commitTask(task, self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:
@@ -83,6 +106,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self.location._system.delete(self.location._hadoop_path, True)
+        self.location._system.cancelDeleteOnExit(self.location._hadoop_path)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -4,8 +4,9 @@ A table is an ordinary folder of Parquet files, partitioned Hive-style, that any
 It takes one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import join_null_safe
-from tallystar.schemas import Schema, conform, ddl
+from tallystar.schemas import Schema, conform, ddl, no_rows, without
 from tallystar.sources.filesystem import Location, OwnFolder
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_EMPTIED = "_EMPTIED"
+_EVERYTHING = "everything"
 
 
 class UnfinishedWrite(RuntimeError):
@@ -26,21 +29,31 @@ class UnfinishedWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a declared schema and at most one partition column, an integer."""
+    """A Parquet table with a declared schema and at most one partition column, an integer.
+
+    Within each file, rows are in the order of ``sort_by``, so that a filter on it skips pages.
+    """
 
     location: Location
     schema: Schema
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
 
     @property
     def spark(self) -> SparkSession:
         return self.location.spark
 
-    def read(self) -> DataFrame:
-        """All rows. A filter on the partition column skips whole folders."""
-        if self._unfinished_appends() or self._unfinished_rewrites():
+    def read(self, but_for: Collection[int] = ()) -> DataFrame:
+        """All rows, ``but_for`` some partitions. A filter on their column skips whole folders."""
+        damaged = self._being_replaced() - set(but_for)
+        if damaged or self._unfinished_appends() or self._unfinished_rewrites():
             raise UnfinishedWrite(f"a write to {self.location.path} stopped midway; run it again")
-        return self._scan(self.location)
+        rows = self._scan(self.location)
+        return rows.where(~F.col(self.partition_by).isin(*but_for)) if but_for else rows
+
+    def unfinished_partitions(self) -> list[int]:
+        """The partitions that :meth:`replace_partitions` began to replace, and must again."""
+        return sorted(self._being_replaced() - {_EVERYTHING})
 
     def partitions(self) -> list[int]:
         """The values of the partition column that have a folder."""
@@ -48,7 +61,7 @@ class Table:
 
     def partition(self, value: int) -> Location:
         """The folder of one partition."""
-        return self.location / f"{self.partition_by}={value}"
+        return self._folder(self.location, value)
 
     def partition_counts(self) -> dict[int, int]:
         """The number of rows in each partition."""
@@ -61,22 +74,36 @@ class Table:
             self._move_in(staged)
         for staged in self._unfinished_rewrites():
             self._write(self._scan(staged), self.location, "dynamic")
+            self._empty(json.loads((staged / _EMPTIED).read_text()))
             (staged / _APPLIED).write_text()
         return self
 
     def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table. No earlier row, partition or batch name survives."""
+        """Make ``rows`` the whole table. No earlier row, partition or batch name survives.
+
+        If this fails, the table refuses to be read until it has been replaced after all.
+        """
+        self._mark_as_being_replaced({_EVERYTHING})
         for staged in self._unfinished_rewrites():
             (staged / _APPLIED).write_text()
         self._write(rows, self.location, "static")
+        self._mark_as_being_replaced(set())
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
-        """Replace the partitions that ``rows`` fall in, and leave the others untouched.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> "Table":
+        """Make ``rows``, which lie in these partitions, all that those hold. Others stay untouched.
 
-        For rows that can be computed again from elsewhere; otherwise see :meth:`rewrite`.
+        For rows that can be computed again from elsewhere; otherwise see :meth:`rewrite`. If this
+        fails, these partitions refuse to be read until they have been replaced after all. ``rows``
+        is read twice.
         """
-        self.prepare()._write(rows, self.location, "dynamic")
+        damaged = self.prepare()._being_replaced() - set(partitions)
+        self._mark_as_being_replaced(damaged | set(partitions))
+        stored = set(self.partitions()) & set(partitions)
+        self._write(rows, self.location, "dynamic")
+        if stored:
+            self._empty(stored - set(self._partitions_of(rows)))
+        self._mark_as_being_replaced(damaged)
         return self
 
     def has_batch(self, batch: str) -> bool:
@@ -92,7 +119,7 @@ class Table:
         batch = uuid.uuid4().hex if batch is None else batch
         if not self.prepare().has_batch(batch):
             staged = self.location / "_appending" / _folder_name(batch)
-            self._write(rows, staged, "static")
+            self._write(rows, staged / "rows", "static")
             (staged / _READY).write_text()
             self._move_in(staged)
         return self
@@ -102,9 +129,12 @@ class Table:
         return self.append(rows.join(self.prepare().read(), list(key), "left_anti"))
 
     def rewrite(
-        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        partitions: Collection[int] = (),
     ) -> "Table":
-        """Like :meth:`replace_partitions`, for rows that are computed from this table itself.
+        """Replace ``partitions`` and any others that ``rows``, computed from this table, fall in.
 
         The rows are written aside and shown to ``verify``, which may raise, before the table is
         touched. The copy stays until the table has them all, so a stop at any point loses nothing.
@@ -118,6 +148,8 @@ class Table:
         except Exception:
             folder.remove()
             raise
+        emptied = [value for value in partitions if not self._folder(staged, value).exists()]
+        (staged / _EMPTIED).write_text(json.dumps(emptied))
         (staged / _READY).write_text()
         self.prepare()
         folder.remove()
@@ -132,11 +164,10 @@ class Table:
         self.prepare()
         changes = conform(changes, self.schema)
         if not self.location.children():
-            return self.replace_partitions(changes)
+            return self.append(changes)
         current = self.read()
         if self.partition_by:
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-            current = current.where(F.col(self.partition_by).isin(touched))
+            current = current.where(F.col(self.partition_by).isin(self._partitions_of(changes)))
         kept = join_null_safe(current, changes.select(*key), key, "left_anti")
         return self.rewrite(kept.unionByName(changes))
 
@@ -145,6 +176,21 @@ class Table:
         # Beside the table, because overwriting an unpartitioned table empties its whole folder.
         return self.location.with_suffix(".rewrites")
 
+    @property
+    def _replacing(self) -> Location:
+        parent, slash, name = self.location.path.rstrip("/").rpartition("/")
+        return Location(self.spark, f"{parent}{slash}_{name}.replacing")
+
+    def _mark_as_being_replaced(self, parts: set[int | str]) -> None:
+        self._replacing.write_text(json.dumps(list(parts)))
+
+    def _being_replaced(self) -> set[int | str]:
+        marker = self._replacing
+        try:
+            return set(json.loads(marker.read_text())) if marker.exists() else set()
+        except json.JSONDecodeError:
+            return {_EVERYTHING}
+
     def _unfinished_appends(self) -> list[Location]:
         batches = (self.location / "_appending").children()
         return [staged for staged in batches if (staged / _READY).exists()]
@@ -154,11 +200,7 @@ class Table:
         return [staged for staged in ready if not (staged / _APPLIED).exists()]
 
     def _move_in(self, staged: Location) -> None:
-        for source in staged.children() if self.partition_by else [staged]:
-            target = self.location / source.name if self.partition_by else self.location
-            target.make_folder()
-            for file in source.children():
-                file.move_to(target / file.name)
+        (staged / "rows").merge_into(self.location)
         appended = self.location / "_appended"
         appended.make_folder()
         staged.move_to(appended / staged.name)
@@ -167,8 +209,23 @@ class Table:
     def _scan(self, location: Location) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(location.path).select(*self.schema)
 
+    def _folder(self, location: Location, partition: int) -> Location:
+        return location / f"{self.partition_by}={partition}"
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
+    def _empty(self, partitions: Collection[int]) -> None:
+        """Spark's overwrite passes over partitions without rows, so each gets an empty file."""
+        for partition in partitions:
+            nothing = no_rows(self.spark, without(self.schema, self.partition_by))
+            nothing.write.parquet(self.partition(partition).path, mode="overwrite")
+
     def _write(self, rows: DataFrame, location: Location, overwrite: str) -> None:
-        writer = conform(rows, self.schema).write.option("partitionOverwriteMode", overwrite)
+        rows = conform(rows, self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by]), *self.sort_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(location.path, mode="overwrite", partitionBy=self.partition_by)
 
 

@@ -22,8 +22,10 @@ class TableSet:
         self.spark = location.spark
         self._state_file = location / "_STATE.json"
 
-    def table(self, name: str, schema: Schema, partition_by: str | None = None) -> Table:
-        return Table(self.location / name, schema, partition_by)
+    def table(
+        self, name: str, schema: Schema, partition_by: str | None = None, *sort_by: str
+    ) -> Table:
+        return Table(self.location / name, schema, partition_by, sort_by)
 
     def version(self) -> str:
         """A name for the present contents, which changes with every finished write."""
