@@ -17,6 +17,8 @@ from tallystar.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+BYTES_PER_BATCH = 32 * 2**30
+
 _ARRIVAL_ORDER = ("modified_at", "file_path")
 _CLAIMS = {"file_path": "string", "batch": "int"}
 _FINISHED_FILES = {"file_path": "string", "status": "string", "records_rejected": "bigint"}
@@ -58,16 +60,17 @@ class ResumableLoad:
         self._finished = Table(location / "finished_files", _FINISHED_FILES)
 
     def run(
-        self, files: DataFrame, files_per_batch: int = 10_000_000, max_batches: int | None = None
+        self, files: DataFrame, batch_bytes: int = BYTES_PER_BATCH, max_batches: int | None = None
     ) -> int:
         """Load the routed files that are not finished yet. Returns the number of batches run.
 
-        With ``max_batches`` the run stops early, and leaves the rest to the next one.
+        A batch, which is the most that a stop can cost, ends with the file that takes it to
+        ``batch_bytes``. With ``max_batches`` the run stops early, and leaves the rest to the next.
         """
         files = drop_folder.of_kind(files, drop_folder.TXNS)
         for table in (self._claims, self._finished, self.landing.sales, self.landing.rejects):
             table.prepare()
-        self._claim_new_files(files, files_per_batch)
+        self._claim_new_files(files, batch_bytes)
         batches = self._pending_batches()[:max_batches]
         for batch in batches:
             self._load_batch(files, batch)
@@ -94,14 +97,15 @@ class ResumableLoad:
     def _claimed(self, *batches: int) -> DataFrame:
         return self._claims.read().where(F.col("batch").isin(*batches)).select("file_path")
 
-    def _claim_new_files(self, files: DataFrame, files_per_batch: int) -> None:
+    def _claim_new_files(self, files: DataFrame, batch_bytes: int) -> None:
         taken = self._finished.read().select("file_path")
         taken = taken.unionByName(self._claimed(*self._pending_batches()))
-        new = checkpointed(files.select(*_ARRIVAL_ORDER).join(taken, "file_path", "left_anti"))
+        listed = files.select(*_ARRIVAL_ORDER, "size_bytes")
+        new = checkpointed(listed.join(taken, "file_path", "left_anti"))
         if not new.isEmpty():
             first = max(self._claims.partitions(), default=0) + 1
-            batch = F.floor((F.col("place") - 1) / files_per_batch) + first
-            queue = Ordered.by(new, *_ARRIVAL_ORDER).number("place").rows
+            batch = F.floor((F.col("so_far") - F.col("size_bytes")) / batch_bytes) + first
+            queue = Ordered.by(new, *_ARRIVAL_ORDER).running_sum("so_far", "size_bytes").rows
             self._claims.append(queue.withColumn("batch", batch))
 
     def _load_batch(self, files: DataFrame, batch: int) -> None:

@@ -54,8 +54,9 @@ def standing_answers(star: Star, ask: Questions) -> DataFrame:
 
 
 def _fingerprint(files: DataFrame) -> str:
-    """A digest of the delivery's file names and times, which needs none of their contents."""
+    """A digest of the names, sizes and contents of the files, which a file's time cannot fool."""
     loaded = drop_folder.of_kind(files, drop_folder.REPS, drop_folder.TXNS)
-    digest = F.bit_xor(F.xxhash64("file_path", "kind", "modified_at"))
+    contents = drop_folder.content_digest(files)
+    digest = F.bit_xor(F.xxhash64("file_path", "kind", "size_bytes", contents))
     count, combined = loaded.agg(F.count("*"), digest).collect()[0]
     return f"{count} files, digest {combined}"

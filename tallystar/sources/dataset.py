@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import schemas
-from tallystar.sources.drop_folder import HOWEVER_OLD, route
+from tallystar.sources.drop_folder import from_packed
 from tallystar.sources.filesystem import Location
 
 TABLES = {
@@ -19,7 +19,9 @@ TABLES = {
     "stored_reps": schemas.REPS,
 }
 
-_PACKED_BYTES_PER_CORE = 16 * 2**20
+# Without this option, a stream ignores a file dated over a week before the newest one.
+_HOWEVER_OLD = {"maxFileAge": "36500d"}
+_XML_BYTES_PER_PACKED_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Dataset:
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table as a stream that takes up new files as they arrive."""
         reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
-        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, **HOWEVER_OLD)
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, **_HOWEVER_OLD)
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.parquet(pattern)
@@ -47,12 +49,12 @@ class Dataset:
     @cached_property
     def xml_files(self) -> DataFrame:
         """The drop folder, packed into a table with one row per file, routed by name."""
-        return self._routed_and_spread(self.read("xml_files"))
+        return self._unpacked(self.read("xml_files"))
 
     @cached_property
     def arriving_xml_files(self) -> DataFrame:
         """:attr:`xml_files` as a stream."""
-        return self._routed_and_spread(self.stream("xml_files"))
+        return self._unpacked(self.stream("xml_files"))
 
     @cached_property
     def txn_records(self) -> DataFrame:
@@ -84,10 +86,6 @@ class Dataset:
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}.parquet")
 
-    def _routed_and_spread(self, files: DataFrame) -> DataFrame:
-        # XML packs so tightly that a table with too few splits to fill the cores can still be much
-        # work to parse. Only such a table is shuffled; a large one is parsed where it is read.
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._location("xml_files").size_bytes() < cores * _PACKED_BYTES_PER_CORE:
-            files = files.repartition(cores, "file_path")
-        return route(files)
+    def _unpacked(self, files: DataFrame) -> DataFrame:
+        packed_bytes = self._location("xml_files").size_bytes()
+        return from_packed(files, packed_bytes * _XML_BYTES_PER_PACKED_BYTE)

@@ -1,17 +1,28 @@
 """The folder in which senders drop their XML files, as a table with one row per file.
 
-The table has ``file_path`` (relative to the folder), ``modified_at``, ``xml_text`` and ``kind``.
-``xml_text`` is a string where files were packed into a table, and bytes where they are read from a
-real folder, so that each file's own declared encoding applies.
+The table has ``file_path`` (relative to the folder), ``modified_at``, ``size_bytes`` and ``kind``.
+Files that were packed into a table bring their ``xml_text``. Those of a real folder name that
+``folder`` instead, and are opened only by the task that needs them, as bytes, so that each file's
+own declared encoding applies.
 """
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallystar.sources import raw_files
 from tallystar.sources.filesystem import Location
 from tallystar.sources.scratch import materialized
 
+# Sent along with the tasks, so that executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(raw_files)
+
 REPS = "reps"
 TXNS = "txns"
 UNKNOWN = "unknown"
@@ -21,10 +32,8 @@ NOT_LISTED = "not_listed"
 REP_MARKER = "Reps"
 TXN_MARKER = "SalesTxn"
 
-# Without this option, a stream ignores a file dated over a week before the newest one.
-HOWEVER_OLD = {"maxFileAge": "36500d"}
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 128 * 2**20
+_COST_OF_OPENING = 64 * 2**10
 
 
 def route(
@@ -49,38 +58,66 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("kind").isin(*kinds))
 
 
-def read_folder(folder: Location) -> DataFrame:
-    """The files of a real folder, but for hidden ones, whose names begin with ``.`` or ``_``."""
-    spark = folder.spark
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    files = _as_files(found, folder)
-    # The scan passes over files of no bytes, but an empty delivery has to be reported. Only the
-    # listing of names, which Spark has made already, knows of them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    names = listed.select(_relative_path(F.col("uri"), folder).alias("file_path"))
-    empty = materialized(names.join(files, "file_path", "left_anti"))
-    empty = empty.withColumn("xml_text", F.lit(b""))
-    return route(files.unionByName(empty, allowMissingColumns=True))
-
-
-def watch_folder(folder: Location, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a real folder as a stream. Senders must move them in only when complete."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    arriving = reader.load(folder.path, maxFilesPerTrigger=max_files_per_batch, **HOWEVER_OLD)
-    return route(_as_files(arriving, folder))
-
-
-def _as_files(found: DataFrame, folder: Location) -> DataFrame:
-    # Taken from the metadata, so that a filter on name or time spares files from being opened.
-    modified = F.col("_metadata.file_modification_time")
-    return found.select(
-        _relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
-        F.col("content").alias("xml_text"),
-    )
+def why_not_loaded() -> Column:
+    """What is wrong with a routed file's name or place; null if a load reads it."""
+    kind = F.col("kind")
+    unlisted = F.when(F.col("file_path").contains("/"), "subfolder").otherwise("wrong_ending")
+    return F.when(kind == NOT_LISTED, unlisted).when(kind == UNKNOWN, "unknown_name")
+
+
+def misnamed(files: DataFrame) -> DataFrame:
+    """The path of each file that no load reads, and the ``reason``."""
+    return of_kind(files, UNKNOWN, NOT_LISTED).select("file_path", why_not_loaded().alias("reason"))
+
+
+def read_folder(folder: Location, subfolders: bool = False) -> DataFrame:
+    """All files at the top of a real folder, whatever their name or size, listed by a task.
+
+    With ``subfolders``, which no load reads, those are listed too, each level in parallel.
+    """
+    spark, uri = folder.spark, folder.uri()
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = raw_files.Folders()
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                yield from folders.entries(uri, path)
+
+    schema = from_arrow_schema(raw_files.ENTRIES, prefer_timestamp_ntz=True)
+    unlisted, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while not levels or (subfolders and not unlisted.isEmpty()):
+        levels.append(materialized(unlisted.mapInArrow(list_folders, schema)))
+        unlisted = _spread(levels[-1].where("is_folder"), 0)
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").dropna().drop("is_folder")
+    work = files.agg(F.sum(F.col("size_bytes") + _COST_OF_OPENING)).collect()[0][0] or 0
+    return route(_spread(files, work).withColumn("folder", F.lit(uri)))
+
+
+def from_packed(files: DataFrame, xml_bytes: int) -> DataFrame:
+    """The folder that a table or stream with about so many bytes of ``xml_text`` holds."""
+    size = F.octet_length("xml_text").cast("bigint")
+    return route(_spread(files.withColumn("size_bytes", size), xml_bytes))
+
+
+def is_packed(files: DataFrame) -> bool:
+    """Whether the files bring their text along."""
+    return "xml_text" in files.columns
+
+
+def content_digest(files: DataFrame) -> Column:
+    """The SHA-256 digest of each file's contents."""
+    if is_packed(files):
+        return F.sha2("xml_text", 256)
+
+    @F.arrow_udf("string")
+    def digests(uris: pa.Array, paths: pa.Array) -> pa.Array:
+        opened = map(raw_files.Folders().file, uris.to_pylist(), paths.to_pylist())
+        return pa.array([file.sha256() for file in opened], pa.string())
+
+    return digests("folder", "file_path")
 
 
-def _relative_path(uri: Column, folder: Location) -> Column:
-    encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
+def _spread(files: DataFrame, xml_bytes: int) -> DataFrame:
+    """Deal the files out evenly: parsing one costs far more than shuffling it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, math.ceil(xml_bytes / _BYTES_PER_TASK)), "file_path")

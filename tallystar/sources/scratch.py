@@ -5,17 +5,35 @@ Spark removes checkpoints if ``spark.cleaner.referenceTracking.cleanCheckpoints`
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.filesystem import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
+_MADE_IN_BLOCK: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
 
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder that every executor can reach."""
-    return _new_folder(Location(spark, _shared_root(spark)))
+    folder = _new_folder(Location(spark, _shared_root(spark)))
+    _MADE_IN_BLOCK.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def freed_afterwards() -> Iterator[None]:
+    """For applications that never end: remove the scratch folders that this thread makes here."""
+    token = _MADE_IN_BLOCK.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Location:
@@ -41,10 +59,10 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _new_folder(parent: Location) -> Location:
+def _new_folder(parent: Location) -> OwnFolder:
     folder = OwnFolder(parent, "tallystar")
     folder.remove_on_exit()
-    return folder.location
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -54,7 +72,7 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        root = _new_folder(Location(spark, f"file://{tempfile.gettempdir()}")).path
+        root = _new_folder(Location(spark, f"file://{tempfile.gettempdir()}")).location.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

@@ -5,38 +5,74 @@ returns the records that precede a fault, and does not tell a record's position.
 literally, without namespace processing, and external entities are never fetched.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import chain, islice
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-Document = str | bytes
+from tallystar.sources.raw_files import StoredFile
+
+Document = str | bytes | StoredFile
 
 # The most text that is held as a tree at any time.
 _CHUNK = 2**20
+_UNREADABLE = (expat.ExpatError, LookupError, ValueError)
 
 
 def records(document: Document, tag: str) -> Iterator[Element] | None:
     """The ``tag`` elements at any depth, in document order.
 
     None unless the whole text is exactly one well-formed document, in an encoding that can be read.
+    A document of several chunks is never held whole: a quick pass that builds nothing checks it.
     """
+    chunks = _chunks(document)
+    start = list(islice(chunks, 2))
     try:
-        if len(document) <= _CHUNK:
-            return _tree(document).iter(tag)
-        expat.ParserCreate().Parse(document, True)
-    except (expat.ExpatError, LookupError, ValueError):
+        if len(start) < 2:
+            return _tree(start).iter(tag)
+        _feed(expat.ParserCreate(), chain(start, chunks))
+    except _UNREADABLE:
         return None
     return _records_in_chunks(document, tag)
 
 
-def first_value(record: Element, steps: Sequence[str], attribute: str) -> str | None:
-    """The text, or else the ``attribute``, of the first element that ``steps`` lead to."""
-    element = _first_element(record, steps) if steps else record
-    if element is None:
+def tag_counts(document: Document) -> Counter[str] | None:
+    """How many elements have each tag; None if the document is not well-formed."""
+    parser, counts = expat.ParserCreate(), Counter()
+
+    def count(tag: str, _: dict[str, str]) -> None:
+        counts[tag] += 1
+
+    parser.StartElementHandler = count
+    try:
+        _feed(parser, _chunks(document))
+    except _UNREADABLE:
         return None
-    if attribute:
-        return element.get(attribute)
-    return "".join(element.itertext()) if len(element) else element.text or ""
+    return counts
+
+
+class Fields:
+    """Reads the first match of several paths, such as ``sale/unitcost/@currency``, in one walk.
+
+    A step like ``demo[1]`` leads only into the first element with that tag.
+    """
+
+    def __init__(self, paths: Iterable[str]):
+        self._record, self._count = _Step(), 0
+        for path in paths:
+            step, (elements, _, attribute) = self._record, path.partition("@")
+            for name in filter(None, elements.split("/")):
+                tag = name.removesuffix("[1]")
+                step = step.onward.setdefault(tag, _Step(only_first=tag != name))
+            step.columns.append((self._count, attribute))
+            self._count += 1
+
+    def of(self, record: Element) -> list[str | None]:
+        values = [None] * self._count
+        _fill([record], {record.tag: self._record}, values)
+        return values
 
 
 def paths(record: Element) -> Iterator[str]:
@@ -51,22 +87,46 @@ def paths(record: Element) -> Iterator[str]:
             pending.append((f"{prefix}{child.tag}/", child))
 
 
-def _first_element(parent: Element, steps: Sequence[str]) -> Element | None:
-    if len(steps) == 1:
-        return parent.find(steps[0])
-    for child in parent.findall(steps[0]):
-        found = _first_element(child, steps[1:])
-        if found is not None:
-            return found
-    return None
+@dataclass
+class _Step:
+    only_first: bool = False
+    columns: list[tuple[int, str]] = field(default_factory=list)
+    onward: dict[str, "_Step"] = field(default_factory=dict)
+
+
+def _fill(siblings: Sequence[Element], steps: dict[str, _Step], values: list) -> None:
+    # Backwards, so that the first match is the one that stays.
+    for element in siblings[::-1]:
+        step = steps.get(element.tag)
+        if step is None or (step.only_first and siblings.find(element.tag) is not element):
+            continue
+        for column, attribute in step.columns:
+            if attribute:
+                values[column] = element.get(attribute)
+            else:
+                values[column] = "".join(element.itertext()) if len(element) else element.text or ""
+        if step.onward:
+            _fill(element, step.onward, values)
+
+
+def _chunks(document: Document) -> Iterator[str | bytes]:
+    if isinstance(document, str | bytes):
+        return (document[start : start + _CHUNK] for start in range(0, len(document), _CHUNK))
+    return document.chunks(_CHUNK)
+
+
+def _feed(parser: "expat.XMLParserType", chunks: Iterable[str | bytes]) -> None:
+    for chunk in chunks:
+        parser.Parse(chunk)
+    parser.Parse(b"", True)
 
 
-def _tree(document: Document) -> Element:
+def _tree(chunks: Iterable[str | bytes]) -> Element:
     parser, builder = expat.ParserCreate(), TreeBuilder()
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(document, True)
+    _feed(parser, chunks)
     return builder.close()
 
 
@@ -96,7 +156,7 @@ def _records_in_chunks(document: Document, tag: str) -> Iterator[Element]:
                 finished.extend(element.iter(tag))
 
     parser.StartElementHandler, parser.EndElementHandler = start, end
-    for offset in range(0, len(document), _CHUNK):
-        parser.Parse(document[offset : offset + _CHUNK], offset + _CHUNK >= len(document))
+    for chunk in chain(_chunks(document), [b""]):
+        parser.Parse(chunk, not chunk)
         yield from finished
         finished.clear()

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallystar.schemas import POSITION, Schema, ddl
-from tallystar.sources import drop_folder, xml_document
+from tallystar.sources import drop_folder, raw_files, xml_document
 
 # Sent along with the tasks, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xml_document)
@@ -72,19 +71,19 @@ def scan_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
     A field is the decoded, untrimmed text of its path's first match: null if absent, '' if empty.
     An ill-formed file gives none of its records, but one row with :data:`ILL_FORMED_RECORD_NO`.
     """
-    lookups = [_split_path(path) for path in layout.fields.values()]
+    tag, fields = layout.tag, xml_document.Fields(layout.fields.values())
+    no_values = [None] * len(layout.fields)
 
-    def flatten(file_name: str, tag: str, document: xml_document.Document) -> Iterator[tuple]:
+    def flatten(document: xml_document.Document, file_name: str) -> Iterator[tuple]:
         records = xml_document.records(document, tag)
         if records is None:
-            yield file_name, ILL_FORMED_RECORD_NO, *[None] * len(lookups)
+            yield file_name, ILL_FORMED_RECORD_NO, *no_values
             return
         for record_no, record in enumerate(records, start=1):
-            values = [xml_document.first_value(record, steps, name) for steps, name in lookups]
-            yield file_name, record_no, *values
+            yield file_name, record_no, *fields.of(record)
 
     schema = {**POSITION, **dict.fromkeys(layout.fields, "string")}
-    return _flat_map_files(drop_folder.of_kind(files, layout.kind), flatten, schema)
+    return _flat_map_files(drop_folder.of_kind(files, layout.kind), ["file_path"], flatten, schema)
 
 
 def readable_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -93,24 +92,26 @@ def readable_records(files: DataFrame, layout: RecordLayout) -> DataFrame:
     return records.withColumnRenamed("file_name", "file_path")
 
 
-def with_record_count(files: DataFrame) -> DataFrame:
-    """Add each file's ``record_count``; null if it is ill-formed or of a kind without records."""
+def count_records(files: DataFrame) -> DataFrame:
+    """Each file's path, kind and size, whether it is ``well_formed``, and its records of each kind.
 
-    def count(tag: str | None, document: xml_document.Document) -> int | None:
-        records = xml_document.records(document, tag) if tag else None
-        return None if records is None else sum(1 for _ in records)
+    The counts are in columns that are named after the kinds, and are 0 for an ill-formed file.
+    """
 
-    @F.pandas_udf("bigint")
-    def count_records(kinds: pd.Series, documents: pd.Series) -> pd.Series:
-        return pd.Series(map(count, map(_TAG_OF_KIND.get, kinds), documents), dtype="Int64")
+    def count(document: xml_document.Document, *listing) -> Iterator[tuple]:
+        counts = xml_document.tag_counts(document) or Counter()
+        yield *listing, bool(counts), *(counts[tag] for tag in _TAG_OF_KIND.values())
 
-    return files.withColumn("record_count", count_records("kind", "xml_text"))
+    listing = {"file_path": "string", "kind": "string", "size_bytes": "bigint"}
+    schema = {**listing, "well_formed": "boolean", **dict.fromkeys(_TAG_OF_KIND, "bigint")}
+    return _flat_map_files(files, list(listing), count, schema)
 
 
 def scan_paths(files: DataFrame) -> DataFrame:
     """For each well-formed file and each path within its records, how often the path occurs."""
 
-    def count_paths(_: str, tag: str, document: xml_document.Document) -> Iterator[tuple]:
+    def count_paths(document: xml_document.Document, kind: str) -> Iterator[tuple]:
+        tag = _TAG_OF_KIND[kind]
         records = xml_document.records(document, tag) or ()
         shapes = Counter(tuple(xml_document.paths(record)) for record in records)
         occurrences, having, repeating = Counter(), Counter(), Counter()
@@ -124,31 +125,27 @@ def scan_paths(files: DataFrame) -> DataFrame:
 
     counts = dict.fromkeys(["occurrences", "records_with", "records_repeating"], "bigint")
     schema = {"record_tag": "string", "path": "string", **counts}
-    return _flat_map_files(drop_folder.of_kind(files, *_TAG_OF_KIND), count_paths, schema)
-
-
-def _split_path(path: str) -> tuple[list[str], str]:
-    elements, _, attribute = path.partition("@")
-    return [step for step in elements.split("/") if step], attribute
+    return _flat_map_files(drop_folder.of_kind(files, *_TAG_OF_KIND), ["kind"], count_paths, schema)
 
 
 def _flat_map_files(
-    files: DataFrame,
-    read: Callable[[str, str, xml_document.Document], Iterator[tuple]],
-    schema: Schema,
+    files: DataFrame, columns: list[str], read: Callable[..., Iterator[tuple]], schema: Schema
 ) -> DataFrame:
-    """The rows that ``read(file_path, record_tag, document)`` yields for each file."""
+    """The rows that ``read(document, *columns)`` yields for each file."""
     spark_schema = StructType.fromDDL(ddl(schema))
     arrow_schema = to_arrow_schema(spark_schema)
+    is_packed = drop_folder.is_packed(files)
+
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        folders = raw_files.Folders()
+        for batch in batches:
+            for file in zip(*batch.columns):
+                source, *values = (value.as_py() for value in file)
+                yield from read(source if is_packed else folders.file(*source), *values)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for path, kind, document in zip(*batch.columns)
-            for row in read(path.as_py(), _TAG_OF_KIND[kind.as_py()], document.as_py())
-        )
-        for chunk in batched(rows, _ROWS_PER_BATCH):
+        for chunk in batched(each_row(batches), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return files.select("file_path", "kind", "xml_text").mapInArrow(read_batches, spark_schema)
+    source = F.col("xml_text") if is_packed else F.array("folder", "file_path")
+    return files.select(source.alias("source"), *columns).mapInArrow(read_batches, spark_schema)

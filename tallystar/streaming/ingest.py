@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallystar import schemas
 from tallystar.operators.picks import first_per_key
 from tallystar.plans import records
-from tallystar.plans.resumable_load import Landing
+from tallystar.plans.resumable_load import Landing, ResumableLoad
 from tallystar.sources import drop_folder
 from tallystar.sources.filesystem import Location
-from tallystar.sources.scratch import checkpointed
+from tallystar.sources.scratch import checkpointed, freed_afterwards, scratch_folder
 from tallystar.sources.table import Table
 from tallystar.streaming.running import appending, each_batch, run_streams, upserting
 
@@ -37,6 +37,25 @@ def ingest_files(files: DataFrame, out: Location, every: str | None = None) -> L
     return landing
 
 
+def watch_folder(
+    folder: Location, out: Location, every: str | None = None, **markers: str
+) -> Landing:
+    """Like :func:`ingest_files`, for a real folder. Senders must move files in only when complete.
+
+    Spark's file stream would never see an empty file, or one whose name begins with ``.`` or ``_``.
+    So each trigger lists the folder itself, and a resumable load takes the files that are new.
+    """
+    spark, load = out.spark, ResumableLoad(out)
+
+    def load_new_files(*_) -> None:
+        with freed_afterwards():
+            load.run(drop_folder.route(drop_folder.read_folder(folder), **markers))
+
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run_streams(spark, [each_batch(triggers, scratch_folder(spark), load_new_files)], every)
+    return load.landing
+
+
 def deduplicate_txns(raw_txns: DataFrame, out: Location, every: str | None = None) -> Table:
     """Append each distinct valid transaction once, however much later a copy of it comes.
 

@@ -1,28 +1,45 @@
 """Reading a real folder of files."""
 
 import os
+import tracemalloc
 
 from tallystar.plans import records
+from tallystar.plans.full_load import load_folder
+from tallystar.plans.store import Store
 from tallystar.quality import files
 from tallystar.sources import drop_folder, xml_document
 from tallystar.sources.filesystem import Location
+from tallystar.sources.raw_files import Folders
 from tests import by_hand
 from tests.support import assert_same_rows
 from tests.xml_samples import ODD_FOLDER, txn, txns, write_folder
 
 
-def read(spark, path, contents):
-    return drop_folder.read_folder(Location(spark, write_folder(path, contents)))
+def read(spark, path, contents, **options):
+    return drop_folder.read_folder(Location(spark, write_folder(path, contents)), **options)
 
 
-def test_every_file_is_listed_also_empty_and_nested_ones(spark, tmp_path):
+def test_every_file_is_listed_also_empty_hidden_and_nested_ones(spark, tmp_path):
     expected = by_hand.Folder({"file_path": p, "xml_text": t} for p, t in ODD_FOLDER.items())
-    found = read(spark, tmp_path / "drop 100% +", ODD_FOLDER)
+    found = read(spark, tmp_path / "drop 100% + é", ODD_FOLDER, subfolders=True)
+    assert_same_rows(files.skipped_files(found), expected.skipped)
     assert_same_rows(files.manifest(found), expected.manifest)
     rejects = files.rejects(found).select("file_name", "record_no", "reason")
     assert_same_rows(rejects, expected.rejects)
 
 
+def test_a_load_takes_hidden_names_and_names_the_files_that_match_no_pattern(
+    spark, tmp_path, folder, caplog
+):
+    names = ["_SalesTxn-1.xml", ".SalesTxn.xml", "Stock.xml", "SalesTxn.XML", "old/SalesTxn.xml"]
+    drop = write_folder(tmp_path / "drop", dict.fromkeys(names, txns(txn())))
+    load_folder(spark, drop, (folder / "store").path)
+    store = Store(folder / "store")
+    assert_same_rows(store.sales.read().select("file_name"), zip(names[:2]))
+    assert_same_rows(store.skipped_files.read(), zip(names[2:], ["unknown_name", "wrong_ending"]))
+    assert "Stock.xml was not loaded" in caplog.text
+
+
 def test_each_file_is_read_in_its_declared_encoding(spark, tmp_path):
     text = txns(txn(customer="Santé"))
     contents = {
@@ -50,7 +67,7 @@ def test_files_that_a_filter_rules_out_are_never_opened(spark, tmp_path):
     (tmp_path / "SalesTxn-old.xml").unlink()
     (tmp_path / "Stock.xml").unlink()
     recent = found.where("modified_at > TIMESTAMP_NTZ '2000-01-01'")
-    assert_same_rows(recent.select("file_path", "xml_text"), [("SalesTxn.xml", b"<a/>")])
+    assert_same_rows(files.manifest(recent), [("SalesTxn.xml", "txns", 4, True, 0)])
 
 
 def test_a_large_file_is_read_in_order_or_not_at_all(spark, tmp_path):
@@ -62,12 +79,21 @@ def test_a_large_file_is_read_in_order_or_not_at_all(spark, tmp_path):
     assert_same_rows(typed.select("record_no", "txn_id", "customer_name"), expected)
 
 
+def test_a_stored_file_is_never_held_whole(tmp_path):
+    write_folder(tmp_path, {"large.xml": txns(*[txn() + " " * 2**20] * 64)})
+    tracemalloc.start()
+    found = xml_document.records(Folders().file(tmp_path.as_uri(), "large.xml"), "txn")
+    count, (_, peak) = sum(1 for _ in found), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 64 and peak < 16 * 2**20
+
+
 def test_entities_neither_read_files_nor_exhaust_memory(tmp_path):
     # Both attacks are made up for the test.
     (tmp_path / "private").write_text("not for senders")
     external = f'<!DOCTYPE txn [<!ENTITY x SYSTEM "{tmp_path}/private">]><txn><a>&x;</a></txn>'
     (record,) = xml_document.records(external, "txn")
-    assert xml_document.first_value(record, ["a"], "") == ""
+    assert xml_document.Fields(["a"]).of(record) == [""]
 
     levels = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(10))
     expanding = f'<!DOCTYPE a [<!ENTITY e0 "ha">{levels}]><a>&e10;</a>'

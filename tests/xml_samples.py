@@ -62,6 +62,8 @@ ODD_FOLDER = {
     "SalesTxn-copy 1 (50%+).xml": _TWO,
     "SalesTxn-Copy.xml": _TWO,
     "SalesTxn-é.xml": _TWO,
+    "_SalesTxn-1.xml": txns(txn(40)),
+    ".SalesTxn-2.xml": txns(txn(41)),
     "SalesTxn-empty.xml": "",
     "SalesTxn-empty-too.xml": "",
     "SalesTxn-blank.xml": " \n",
