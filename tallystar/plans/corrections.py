@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import schemas
+from tallystar.operators.joins import join_summary
 from tallystar.operators.picks import last_per_key
 from tallystar.plans import records
 from tallystar.sources.filesystem import Location
 from tallystar.sources.scratch import checkpointed
 from tallystar.sources.table import Table
+from tallystar.sources.versioned_table import VersionedTable
 
 # Neighbouring ids share a bucket, so a batch of recent transactions touches few of them.
 _IDS_PER_RUN = 2**20
@@ -21,31 +23,40 @@ _CURRENT = {**schemas.TXN, "deliveries": "bigint", "bucket": "int"}
 class CurrentTxns:
     """The latest version of each transaction, beside a log of all distinct versions.
 
-    The log is the record; the current rows are worked out from it again for the buckets that a
-    batch touches. The result is therefore the same however the records are cut into batches, in
-    whatever order those come, and however often one is applied.
+    The log is the record; the current rows are worked out from it again, for a batch's own ids
+    only, and are appended as newer versions. The result is therefore the same however the records
+    are cut into batches, in whatever order those come, and however often one is applied.
     """
 
     def __init__(self, location: Location):
-        self._versions = Table(location / "versions", _VERSIONS, "bucket")
-        self._current = Table(location / "current", _CURRENT, "bucket")
+        self._versions = Table(location / "versions", _VERSIONS, "bucket", ["txn_id"])
+        current = Table(location / "current", _CURRENT, "bucket", ["txn_id"])
+        # An id's number of deliveries grows with every change, and so orders its versions.
+        self._current = VersionedTable(current, ["txn_id"], version="deliveries")
 
     def read(self) -> DataFrame:
         """Each id's latest valid record, and in ``deliveries`` how many it has had."""
         return self._current.read().drop("bucket")
 
     def merge(self, raw_txns: DataFrame) -> None:
-        """Take in a batch of raw records. Invalid ones replace nothing."""
+        """Take in a batch of raw records. Invalid ones replace nothing; no file is rewritten."""
         bucket = F.pmod(F.expr(f"txn_id div {_IDS_PER_RUN}"), F.lit(_BUCKETS)).cast("int")
         batch = checkpointed(records.valid_txns(raw_txns.distinct()).withColumn("bucket", bucket))
-        buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]
-        touched = F.col("bucket").isin(buckets)
+        span = batch.agg(F.collect_set("bucket"), F.min("txn_id"), F.max("txn_id"))
+        buckets, *ends = span.collect()[0]
+        nearby = F.col("bucket").isin(buckets) & F.col("txn_id").between(*map(F.lit, ends))
 
-        logged = self._versions.prepare().read().where(touched)
-        unseen = batch.join(logged, list(records.SOURCE_ORDER), "left_anti")
-        self._versions.append(unseen)
+        logged = self._versions.prepare().read().where(nearby)
+        self._versions.append(batch.join(logged, list(records.SOURCE_ORDER), "left_anti"))
 
-        versions = self._versions.read().where(touched)
+        ids = batch.select("txn_id").distinct()
+        versions = join_summary(self._versions.read().where(nearby), ids, ["txn_id"], "left_semi")
         deliveries = F.count("*").alias("deliveries")
         latest = last_per_key(versions, "txn_id", records.ARRIVAL_ORDER, deliveries)
-        self._current.replace_partitions(latest.hint("rebalance", "bucket"))
+        known = self._current.log.prepare().read().where(nearby)
+        changed = latest.join(known, ["txn_id", "deliveries"], "left_anti")
+        self._current.upsert(changed.hint("rebalance", "bucket"))
+
+    def compact(self) -> None:
+        """Free the space of current rows that have been replaced, where they have become many."""
+        self._current.compact()

@@ -27,7 +27,7 @@ def stream_sales_facts(spark: SparkSession, data_dir: str, out: str | None = Non
     """Keep the daily sales facts current; late records update earlier days."""
     data, root = Dataset(spark, data_dir), output_folder(spark, out)
     table = aggregates.maintain_sales_facts(data.stream("txn_records"), data.products, root)
-    return table.read().drop("year")
+    return table.read().drop("year", *aggregates.BOOKKEEPING)
 
 
 FEED_SALES_FACTS_SQL = f"""

@@ -1,18 +1,34 @@
 """Streams that keep totals current.
 
-They set no watermark: a sale may be delivered years late and must still reach its own day. Each job
-keeps its tables and its progress under ``out``, goes on from there when it is run again, and
-returns once it has caught up, unless it is given an interval in ``every``.
+No record is too late: a sale may be delivered years late and must still reach its own day. So the
+totals live in their tables rather than in a state store that could never drop any, and a
+micro-batch reads and writes only the days that it touches.
+
+Each job keeps its tables and its progress under ``out``, goes on from there when it is run again,
+and returns once it has caught up, unless it is given an interval in ``every``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import schemas
+from tallystar.functions.dates import date_key
+from tallystar.functions.money import mean_in_cents, to_cents
 from tallystar.plans import facts, records
+from tallystar.plans.store import dated
+from tallystar.session import run_together
 from tallystar.sources.filesystem import Location
+from tallystar.sources.scratch import checkpointed
 from tallystar.sources.table import Table
-from tallystar.streaming.running import appending, run_streams, upserting
+from tallystar.sources.versioned_table import VersionedTable
+from tallystar.streaming.running import appending, each_batch, run_streams
+
+BATCHES_PER_COMPACTION = 100
+
+# What a fact needs in order to be added to later: its unrounded amount, and its micro-batch.
+BOOKKEEPING = {"amount": schemas.EXACT_AMOUNT, "batch": "bigint"}
 
 _FEED_COUNTS = ["record_count", "invalid_count", "unknown_rep_count"]
 _FEED_FILES = {
@@ -25,16 +41,26 @@ _FEED_FILES = {
 
 def maintain_sales_facts(
     raw_txns: DataFrame, products: DataFrame, out: Location, every: str | None = None
-) -> Table:
+) -> VersionedTable:
     """Keep the daily sales facts of a feed at stored prices, and set invalid records aside."""
-    table = Table(out / "sales_facts", schemas.without(schemas.SALES_FACTS, "sale_fact_id"), "year")
+    table = _daily_totals(out / "sales_facts", schemas.SALES_FACTS, "product_id", "country")
+    rejects = Table(out / "rejects", schemas.REJECTS).prepare()
+
+    def finish(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("total_amount", to_cents(F.col("amount")))
+
+    def take(typed: DataFrame, batch: str) -> None:
+        typed = checkpointed(typed)
+        sales = facts.priced(records.accepted(typed), products)
+        sales = sales.withColumnRenamed("qty", "total_units")
+        run_together(
+            out.spark,
+            lambda: _add_to_totals(table, sales, ["amount", "total_units"], finish, batch),
+            lambda: rejects.append(records.rejected(typed), batch),
+        )
+
     typed = records.type_txns(raw_txns)
-    daily = facts.sales_facts(records.accepted(typed), products)
-    writers = [
-        upserting(daily, table, ["date_id", "product_id", "country"]),
-        appending(records.rejected(typed), Table(out / "rejects", schemas.REJECTS)),
-    ]
-    run_streams(out.spark, writers, every)
+    run_streams(out.spark, [each_batch(typed, out / "sales_facts.progress", take)], every)
     return table
 
 
@@ -44,11 +70,22 @@ def maintain_reps_facts(
     reps: DataFrame,
     out: Location,
     every: str | None = None,
-) -> Table:
+) -> VersionedTable:
     """Keep each rep's daily total and mean sale of a feed, at stored prices."""
-    table = Table(out / "reps_facts", schemas.without(schemas.REPS_FACTS, "fact_id"), "year")
-    daily = facts.reps_facts(records.valid_txns(raw_txns), products, reps)
-    run_streams(out.spark, [upserting(daily, table, ["rep_id", "date_id"])], every)
+    table = _daily_totals(out / "reps_facts", schemas.REPS_FACTS, "rep_id")
+    amount = F.col("amount")
+
+    def finish(totals: DataFrame) -> DataFrame:
+        mean = mean_in_cents(amount, F.col("txn_count"))
+        rounded = {"total_sales_amount": to_cents(amount), "average_sales_amount": mean}
+        return facts.with_rep_name(totals.withColumns(rounded), reps)
+
+    def take(txns: DataFrame, batch: str) -> None:
+        sales = facts.priced(txns, products).withColumn("txn_count", amount.isNotNull().cast("int"))
+        _add_to_totals(table, sales, ["amount", "txn_count"], finish, batch)
+
+    valid = records.valid_txns(raw_txns)
+    run_streams(out.spark, [each_batch(valid, out / "reps_facts.progress", take)], every)
     return table
 
 
@@ -90,3 +127,31 @@ def daily_feed_health(feed_counts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in _FEED_COUNTS)
     files = F.count_distinct("file_name").alias("file_count")
     return feed_counts.groupBy("received_date").agg(*totals, files)
+
+
+def _daily_totals(location: Location, fact_schema: schemas.Schema, *key: str) -> VersionedTable:
+    schema = {**schemas.without(fact_schema, next(iter(fact_schema))), **BOOKKEEPING}
+    log = Table(location, schema, "year", sort_by=["date_id"]).prepare()
+    return VersionedTable(log, ["date_id", *key], version="batch")
+
+
+def _add_to_totals(
+    table: VersionedTable,
+    sales: DataFrame,
+    measures: list[str],
+    finish: Callable[[DataFrame], DataFrame],
+    batch: str,
+) -> None:
+    """Upsert the facts that a micro-batch changes; one that is replayed has been added already."""
+    if table.log.prepare().has_batch(batch):
+        return
+    group, sums = ["year", *table.key], [F.sum(name).alias(name) for name in measures]
+    added = dated(sales).withColumn("date_id", date_key("sale_date")).groupBy(group).agg(*sums)
+    added = checkpointed(added.withColumn("batch", F.lit(int(batch))))
+    years, days = added.agg(F.collect_set("year"), F.collect_set("date_id")).collect()[0]
+    stored = table.read(F.col("year").isin(years) & F.col("date_id").isin(days))
+    totals = added.union(stored.select(added.columns)).groupBy(group)
+    changed = totals.agg(*sums, F.max("batch").alias("batch")).where(F.col("batch") == int(batch))
+    table.upsert(finish(changed), batch)
+    if (int(batch) + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,7 @@ _ARROW_TYPES = {
     "decimal(38,6)": pa.decimal128(38, 6),
     "array<bigint>": pa.list_(pa.int64()),
 }
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Stopped(Exception):
@@ -41,6 +43,18 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def raw_txn(record_no, day=1, **fields):
+    usual = {
+        **dict.fromkeys(["txn_id", "rep_id", "qty", "unitcost"], "1"),
+        "customer_name": "Acme",
+        "product_name": "Quorvexanil",
+        "country": "Brazil",
+        "sale_date": "1/1/2024",
+    }
+    position = {"file_name": "f", "record_no": record_no, "received_at": datetime(2024, 1, day)}
+    return {**position, **usual, **fields}
+
+
 def write_dataset(folder, **tables):
     """Write all input tables into a folder; those that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
@@ -53,11 +67,15 @@ def read_table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir, sql):
+def sql_relation(data_dir, sql):
     connection = duckdb.connect()
     for name in TABLES:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    result = connection.sql(sql)
+    return connection.sql(sql)
+
+
+def run_sql(data_dir, sql):
+    result = sql_relation(data_dir, sql)
     return list(result.columns), result.fetchall()
 
 
@@ -78,9 +96,10 @@ def assert_same_rows(found, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+    expected = sql_relation(data_dir, sql)
+    kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert result.dtypes == list(zip(expected.columns, kinds))
+    assert_same_rows(result, expected.fetchall())
 
 
 def data_files(location):
@@ -88,6 +107,14 @@ def data_files(location):
     return {path: path.stat().st_mtime_ns for path in Path(location.path).rglob("*.parquet")}
 
 
+def rows_added(before, location):
+    """The rows of the files that are new since ``before``, none of which may have been touched."""
+    after = data_files(location)
+    assert before.items() <= after.items()
+    added = (pq.ParquetFile(path).read() for path in after.keys() - before)
+    return [row for table in added for row in table.to_pylist()]
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

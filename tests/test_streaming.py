@@ -10,13 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystar.plans import records
+from tallystar.plans.resumable_load import Landing
 from tallystar.queries import streams
 from tallystar.sources.dataset import TABLES, Dataset
-from tallystar.sources.drop_folder import watch_folder
 from tallystar.sources.table import Table
-from tallystar.streaming.ingest import ingest_files
+from tallystar.streaming import aggregates
+from tallystar.streaming.ingest import watch_folder
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows, read_table, stopping
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    raw_txn,
+    read_table,
+    rows_added,
+    stopping,
+)
 from tests.xml_samples import txn, txns, write_folder
 
 
@@ -45,7 +55,7 @@ def run_in_three_parts(spark, query, source_dir, feed, write, work):
 @pytest.mark.parametrize(
     ("query", "write", "sql"),
     [
-        (streams.stream_reps_facts, "upsert", streams.FEED_REPS_FACTS_SQL),
+        (streams.stream_reps_facts, "append", streams.FEED_REPS_FACTS_SQL),
         (streams.stream_new_products, "upsert", streams.NEW_PRODUCTS_SQL),
         (streams.stream_feed_health, "append", streams.FEED_HEALTH_SQL),
         (streams.stream_dedup_txns, "append", streams.DISTINCT_TXNS_SQL),
@@ -57,14 +67,33 @@ def test_a_stream_of_records_resumes(spark, odd_dir, tmp_path, query, write, sql
     assert_matches_sql(result, odd_dir, sql)
 
 
-def test_the_sales_facts_and_their_rejects_resume(spark, odd_dir, tmp_path):
+def test_the_sales_facts_and_their_rejects_resume(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "BATCHES_PER_COMPACTION", 1)
     query = streams.stream_sales_facts
-    result = run_in_three_parts(spark, query, odd_dir, "txn_records", "upsert", tmp_path)
+    result = run_in_three_parts(spark, query, odd_dir, "txn_records", "append", tmp_path)
     assert_matches_sql(result, odd_dir, streams.FEED_SALES_FACTS_SQL)
     invalid = records.rejected(records.type_txns(Dataset(spark, odd_dir).txn_records))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/rejects"), invalid)
 
 
+def test_a_late_record_writes_only_its_own_facts(spark, odd_dir, tmp_path, folder):
+    data, feed = Dataset(spark, odd_dir), tmp_path / "txn_records.parquet"
+    feed.mkdir()
+
+    def deliver(name, days):
+        sent = [raw_txn(number, sale_date=day) for number, day in enumerate(days)]
+        pq.write_table(arrow_table(TABLES["txn_records"], sent), feed / name)
+        arriving = Dataset(spark, str(tmp_path)).stream("txn_records")
+        aggregates.maintain_reps_facts(arriving, data.products, data.reps, folder / "out")
+        return aggregates.maintain_sales_facts(arriving, data.products, folder / "out").read()
+
+    deliver("first.parquet", ["1/1/2022", "1/2/2022", "1/1/2023"])
+    before = data_files(folder / "out")
+    units = deliver("late.parquet", ["1/2/2022"]).select("date_id", "total_units")
+    assert [row["date_id"] for row in rows_added(before, folder / "out")] == [20220102] * 2
+    assert_same_rows(units, [(20220101, 1), (20220102, 2), (20230101, 1)])
+
+
 def test_a_stream_of_files_resumes(spark, odd_dir, tmp_path):
     query = streams.stream_xml_ingest
     result = run_in_three_parts(spark, query, odd_dir, "xml_files", "append", tmp_path)
@@ -76,31 +105,38 @@ def test_a_stream_of_files_resumes(spark, odd_dir, tmp_path):
     )
 
 
-def test_a_watched_folder_loads_each_file_once_however_old(tmp_path, folder):
-    write_folder(tmp_path / "drop", {"SalesTxn 1.xml": txns(txn(1))})
-    ingest_files(watch_folder(folder / "drop"), folder / "out")
+def test_a_watched_folder_takes_each_file_once_however_old_hidden_or_empty(tmp_path, folder):
+    write_folder(tmp_path / "drop", {"_SalesTxn 1.xml": txns(txn(1))})
+    watch_folder(folder / "drop", folder / "out")
     later = {"SalesTxn 2.xml": txns(txn(2)), "archive/SalesTxn 3.xml": txns(txn(3))}
-    write_folder(tmp_path / "drop", later)
+    write_folder(tmp_path / "drop", {**later, "SalesTxn 4.xml": ""})
     os.utime(tmp_path / "drop" / "SalesTxn 2.xml", (1e9, 1e9))
-    sales = ingest_files(watch_folder(folder / "drop"), folder / "out").sales.read()
-    expected = [("SalesTxn 1.xml", 1), ("SalesTxn 2.xml", 2)]
-    assert_same_rows(sales.select("file_path", "txn_id"), expected)
+    landing = watch_folder(folder / "drop", folder / "out")
+    expected = [("_SalesTxn 1.xml", 1), ("SalesTxn 2.xml", 2)]
+    assert_same_rows(landing.sales.read().select("file_path", "txn_id"), expected)
+    rejects = landing.rejects.read().select("file_name", "reason")
+    assert_same_rows(rejects, [("SalesTxn 4.xml", "ill_formed")])
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, folder):
     write_folder(tmp_path, {"drop/SalesTxn-1.xml": txns(txn(1)), "SalesTxn-2.xml": txns(txn(2))})
-    with ThreadPoolExecutor() as pool:
-        job = pool.submit(ingest_files, watch_folder(folder / "drop"), folder / "out", "1 second")
-        while not spark.streams.active and not job.done():
+
+    def wait_for_batch(number):
+        finished, deadline = Table(folder / "out" / "finished_files", {}), time.monotonic() + 120
+        while not (finished.has_batch(str(number)) or job.done() or time.monotonic() > deadline):
             time.sleep(0.1)
-        (stream,) = spark.streams.active
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(watch_folder, folder / "drop", folder / "out", "1 second")
         try:
-            stream.processAllAvailable()
+            wait_for_batch(1)
             (tmp_path / "SalesTxn-2.xml").rename(tmp_path / "drop" / "SalesTxn-2.xml")
-            stream.processAllAvailable()
+            wait_for_batch(2)
+            assert not job.done()
         finally:
-            stream.stop()
-    assert_same_rows(job.result().sales.read().select("txn_id"), [(1,), (2,)])
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_same_rows(Landing(folder / "out").sales.read().select("txn_id"), [(1,), (2,)])
 
 
 def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
