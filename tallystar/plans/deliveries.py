@@ -7,8 +7,10 @@ from tallystar import schemas
 from tallystar.operators.picks import last_per_key
 from tallystar.plans import records
 from tallystar.plans import store as normalized
+from tallystar.plans.full_load import warn_of_skipped
 from tallystar.plans.store import Store
 from tallystar.session import run_together
+from tallystar.sources.drop_folder import misnamed
 from tallystar.sources.scratch import checkpointed
 from tallystar.sources.table import Table
 
@@ -34,6 +36,8 @@ def apply_delivery(files: DataFrame, store: Store, delivery: str) -> list[int]:
             lambda: insert_new_members(txns, store.products),
             lambda: insert_new_members(txns, store.customers),
             add_rejects_then_reps,
+            lambda: store.skipped_files.append(misnamed(files), delivery),
+            lambda: warn_of_skipped(misnamed(files)),
         )
     return normalized.years_of(txns)
 

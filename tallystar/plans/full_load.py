@@ -12,7 +12,7 @@ from tallystar.plans import store as normalized
 from tallystar.plans.resumable_load import Landing
 from tallystar.plans.store import Store
 from tallystar.session import run_together
-from tallystar.sources.drop_folder import read_folder
+from tallystar.sources.drop_folder import misnamed, read_folder
 from tallystar.sources.filesystem import Location
 from tallystar.sources.scratch import checkpointed, materialized
 from tallystar.sources.table import Table
@@ -38,9 +38,10 @@ def load_folder(spark: SparkSession, folder: str, store_path: str) -> dict[int,
 def load_files(files: DataFrame, store: Store, source: str | None = None) -> dict[int, int]:
     """Replace the store with the contents of routed XML files. Returns the sales per year.
 
-    Ill-formed files and invalid records go to the store's ``rejects`` and stop nothing.
+    Ill-formed files and invalid records go to the store's ``rejects``, and the names of the files
+    that match no pattern to its ``skipped_files``. Neither stops anything.
     """
-    return _replace_store(*records.parse_files(files), store, source)
+    return _replace_store(*records.parse_files(files), misnamed(files), store, source)
 
 
 def load_landed(landing: Landing, files: DataFrame, store: Store) -> dict[int, int]:
@@ -48,7 +49,24 @@ def load_landed(landing: Landing, files: DataFrame, store: Store) -> dict[int, i
 
     Only the rep files are parsed, so a folder too large to read in one go is never read twice.
     """
-    return _replace_store(landing.read(), checkpointed(records.reps_in_files(files)), store)
+    typed_reps = checkpointed(records.reps_in_files(files))
+    return _replace_store(landing.read(), typed_reps, misnamed(files), store)
+
+
+def load_feed(
+    raw_txns: DataFrame, store: Store, raw_reps: DataFrame | None = None
+) -> dict[int, int]:
+    """Like :func:`load_files`, from feeds of untyped records."""
+    spark = store.spark
+    raw_reps = schemas.no_rows(spark, schemas.REP_RECORDS) if raw_reps is None else raw_reps
+    typed = materialized(records.type_txns(raw_txns)), checkpointed(records.type_reps(raw_reps))
+    return _replace_store(*typed, schemas.no_rows(spark, schemas.SKIPPED_FILES), store)
+
+
+def warn_of_skipped(skipped_files: DataFrame, named: int = 20) -> None:
+    """Log the first few files that match no pattern; the store's table has them all."""
+    for path, reason in skipped_files.orderBy("file_path").head(named):
+        logger.warning("%s was not loaded: %s", path, reason)
 
 
 def write_typed(raw_txns: DataFrame, out: Location) -> Table:
@@ -60,13 +78,11 @@ def write_typed(raw_txns: DataFrame, out: Location) -> Table:
 
 def split_by_year(staged_sales: DataFrame, sales: Table) -> YearSplit:
     """Replace ``sales`` with the dated staged sales, renumbered within each year in load order."""
-    sales.replace(normalized.build_sales(staged_sales, order_by=["sale_id"]))
-    written, expected = run_together(
-        sales.spark,
-        sales.partition_counts,
-        lambda: dict(staged_sales.groupBy(F.year("sale_date")).count().collect()),
-    )
-    split = YearSplit(written, undated_rows=expected.pop(None, 0))
+    expected = dict(staged_sales.groupBy(F.year("sale_date")).count().collect())
+    undated = expected.pop(None, 0)
+    numbered = normalized.build_sales(staged_sales, ["sale_id"], total=sum(expected.values()))
+    written = sales.replace(numbered).partition_counts()
+    split = YearSplit(written, undated)
     if written != expected:
         raise RuntimeError(f"wrote {written} sales per year, but {expected} were staged")
     logger.info("split into %s: %s", sales.location.path, split)
@@ -128,7 +144,11 @@ def load_until_first_error(raw_txns: DataFrame, sales: Table) -> DataFrame:
 
 
 def _replace_store(
-    typed_txns: DataFrame, typed_reps: DataFrame, store: Store, source: str | None = None
+    typed_txns: DataFrame,
+    typed_reps: DataFrame,
+    skipped_files: DataFrame,
+    store: Store,
+    source: str | None = None,
 ) -> dict[int, int]:
     txns = records.accepted(typed_txns)
     with store.rebuilding(source):
@@ -139,6 +159,7 @@ def _replace_store(
             lambda: store.customers.replace(normalized.build_customers(txns)),
             lambda: store.reps.replace(normalized.build_reps(typed_reps)),
             lambda: store.rejects.replace(normalized.all_rejects(typed_txns, typed_reps)),
+            lambda: warn_of_skipped(store.skipped_files.replace(skipped_files).read()),
         )
     rows_per_year = store.sales.partition_counts()
     logger.info("sales per year in %s: %s", store.location.path, rows_per_year)

@@ -28,8 +28,9 @@ class Store(TableSet):
         self.reps = self.table("reps", schemas.REPS)
         self.products = self.table("products", schemas.PRODUCTS)
         self.customers = self.table("customers", schemas.CUSTOMERS)
-        self.sales = self.table("sales", schemas.SALES, "year")
+        self.sales = self.table("sales", schemas.SOURCED_SALES, "year")
         self.rejects = self.table("rejects", schemas.REJECTS)
+        self.skipped_files = self.table("skipped_files", schemas.SKIPPED_FILES)
 
 
 def dated(sales: DataFrame) -> DataFrame:
@@ -38,6 +39,12 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales if "year" in sales.columns else sales.withColumn("year", F.year("sale_date"))
 
 
+def sourced(sales: DataFrame) -> DataFrame:
+    """The :func:`dated` sales with the ``file_name`` they came from, null where it is not known."""
+    unknown = {} if "file_name" in sales.columns else {"file_name": F.lit(None).cast("string")}
+    return dated(sales).withColumns(unknown)
+
+
 def sold_in(sales: DataFrame, year: int) -> DataFrame:
     """The sales of one year: a partition if they are split by year, else a range of dates."""
     if "year" in sales.columns:
@@ -88,10 +95,10 @@ def build_reps(typed_reps: DataFrame) -> DataFrame:
 
 def rejected_reps(typed_reps: DataFrame, stored_reps: DataFrame | None = None) -> DataFrame:
     """The rep records that are invalid, or whose id an earlier record or a stored rep has."""
-    firsts = _first_rep_records(typed_reps.select("rep_id", "reason", *SOURCE_ORDER))
+    firsts, columns = _first_rep_records(typed_reps), [*SOURCE_ORDER, *schemas.REPS]
     if stored_reps is not None:
-        firsts = firsts.join(stored_reps, "rep_id", "left_anti")
-    later = records.accepted(typed_reps).join(firsts, list(SOURCE_ORDER), "left_anti")
+        firsts = firsts.join(stored_reps.select("rep_id"), "rep_id", "left_anti")
+    later = records.accepted(typed_reps).select(columns).exceptAll(firsts.select(columns))
     duplicates = later.select(
         *SOURCE_ORDER,
         F.lit(records.DUPLICATE_ID).alias("reason"),
@@ -108,10 +115,16 @@ def all_rejects(
     return records.rejected(typed_txns).unionByName(rejected_reps(typed_reps, stored_reps))
 
 
-def build_sales(txns: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """Every dated row as a sale, with a ``sale_id`` that counts from 1 within its year."""
-    numbered = Ordered.by(dated(txns), "year", *order_by).number("_number", within=["year"]).rows
-    return numbered.withColumn("sale_id", F.col("_number")).select(*schemas.SALES)
+def build_sales(
+    txns: DataFrame, order_by: Sequence[str] = SOURCE_ORDER, total: int | None = None
+) -> DataFrame:
+    """Every dated row as a sale, with a ``sale_id`` that counts from 1 within its year.
+
+    Their ``total``, if it is known, saves a pass.
+    """
+    ordered = Ordered.by(sourced(txns), "year", *order_by, total=total)
+    numbered = ordered.number("_number", within=["year"]).rows
+    return numbered.withColumn("sale_id", F.col("_number")).select(*schemas.SOURCED_SALES)
 
 
 def build_load_ordered_sales(txns: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def split_sales_by_year(spark: SparkSession, data_dir: str, out: str | None = No
     """Write the dated stored sales by year, renumbered within each, and verify the counts."""
     sales = Store(output_folder(spark, out)).sales
     full_load.split_by_year(Dataset(spark, data_dir).sales, sales)
-    return sales.read()
+    return sales.read().select(*schemas.SALES)
 
 
 SALES_BY_YEAR_SQL = f"""

@@ -44,6 +44,7 @@ RAW_REP = {
 TXN_RECORDS = {**ARRIVAL, **RAW_TXN}
 REP_RECORDS = {**ARRIVAL, **RAW_REP}
 REJECTS = {**POSITION, "reason": "string", "bad_field": "string", "record": "string"}
+SKIPPED_FILES = {"file_path": "string", "reason": "string"}
 
 # The normalized store.
 
@@ -75,6 +76,7 @@ STAGED_SALES = {
     "qty": "int",
 }
 SALES = {"year": "int", **STAGED_SALES}
+SOURCED_SALES = {**SALES, "file_name": "string"}
 LOAD_ORDERED_SALES = {"year": "int", "sale_id": "bigint", "load_no": "bigint", **STAGED_SALES}
 TRACED_SALES = {"file_path": "string", "record_no": "int", "year": "int", **TXN}
 REP_HISTORY = {
