@@ -1,8 +1,8 @@
 """The written star schema: building it whole or year by year, and checking its totals."""
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,9 @@ from tallystar.sources.table_set import TableSet
 
 logger = logging.getLogger(__name__)
 
+# By the name of each rule, the condition under which a fact breaks it.
+Rules = Mapping[str, Column]
+
 
 class Star(TableSet):
     """The dimensions and facts under one folder. Facts are partitioned by year."""
@@ -31,17 +34,25 @@ class Star(TableSet):
         self.product_dim = self.table("product_dim", schemas.PRODUCT_DIM)
         self.time_dim = self.table("time_dim", schemas.TIME_DIM)
         self.country_dim = self.table("country_dim", schemas.COUNTRY_DIM)
-        self.sales_facts = self.table("sales_facts", schemas.SALES_FACTS, "year")
+        self.sales_facts = self.table("sales_facts", schemas.SALES_FACTS, "year", "product_id")
         self.reps_facts = self.table("reps_facts", schemas.REPS_FACTS, "year")
         self.dimensions = (self.product_dim, self.time_dim, self.country_dim)
         self.facts = (self.sales_facts, self.reps_facts)
 
 
-def build_star(spark: SparkSession, store_path: str, star_path: str) -> Star:
-    """Replace the star at ``star_path`` with one built from the store at ``store_path``."""
+def build_star(
+    spark: SparkSession, store_path: str, star_path: str, rules: Mapping[str, Rules] | None = None
+) -> Star:
+    """Replace the star at ``star_path`` with one built from the store at ``store_path``.
+
+    With ``rules``, by the name of a fact table, it is built as by :func:`write_valid_years`.
+    """
     store, star = Store(Location(spark, store_path)), Star(Location(spark, star_path))
-    with star.rebuilding(store.version()), store.reading():
-        _write_tables(store.sales.read(), store.products.read(), store.reps.read(), star)
+    version = store.version()
+    # A star that may lack years must not pass for being in step with its store.
+    with star.rebuilding(None if rules else version), store.reading():
+        write = partial(_write_valid_years, rules=rules) if rules else _write_tables
+        write(store.sales.read(), store.products.read(), store.reps.read(), star)
     return star
 
 
@@ -52,21 +63,42 @@ def write_star(sales: DataFrame, products: DataFrame, reps: DataFrame, star: Sta
     return star
 
 
+def write_valid_years(
+    sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star, rules: Mapping[str, Rules]
+) -> DataFrame:
+    """Like :func:`write_star`, holding back each year of a fact table that breaks its ``rules``.
+
+    The dimensions, the other years and the other fact table are written in full. Returns the
+    verdicts of :func:`load_valid_years` by ``table_name``.
+    """
+    with star.rebuilding():
+        return _write_valid_years(sales, products, reps, star, rules)
+
+
 def write_sales_facts_and_dimensions(sales: DataFrame, products: DataFrame, star: Star) -> None:
     """Replace these four tables with one scan of the sales: dates and countries come from facts."""
     daily = with_fact_ids(facts.sales_facts(sales, products), star.sales_facts)
     run_together(
         star.spark,
         lambda: star.sales_facts.replace(daily),
-        lambda: star.time_dim.replace(dimensions.time_dim(daily)),
-        lambda: star.country_dim.replace(dimensions.country_dim(daily)),
+        lambda: replace_dimensions(daily, products, star),
+    )
+
+
+def replace_dimensions(daily: DataFrame, products: DataFrame, star: Star) -> None:
+    """Replace all three, with one pass over facts that have a ``sale_date`` and a ``country``."""
+    markets = checkpointed(daily.select("sale_date", "country").distinct())
+    run_together(
+        star.spark,
+        lambda: star.time_dim.replace(dimensions.time_dim(markets)),
+        lambda: star.country_dim.replace(dimensions.country_dim(markets)),
         lambda: star.product_dim.replace(dimensions.product_dim(products)),
     )
 
 
-def with_fact_ids(rows: DataFrame, table: Table, after: int = 0) -> DataFrame:
-    """Fill in the id, the table's first column, counting on from ``after``."""
-    return number_in_any_order(rows, next(iter(table.schema)), after)
+def with_fact_ids(rows: DataFrame, table: Table) -> DataFrame:
+    """Fill in the id, the table's first column, counting from 1."""
+    return number_in_any_order(rows, next(iter(table.schema)))
 
 
 def replace_facts(rows: DataFrame, table: Table) -> Table:
@@ -76,33 +108,28 @@ def replace_facts(rows: DataFrame, table: Table) -> Table:
 
 def replace_fact_years(rows: DataFrame, table: Table, years: Sequence[int]) -> DataFrame:
     """Replace these years of a fact table, with ids that no other year uses. Returns the rows."""
-    chosen = F.col("year").isin(list(years))
-    after = highest_id(table.prepare().read().where(~chosen), next(iter(table.schema)))
-    numbered = with_fact_ids(rows.where(chosen), table, after)
-    table.replace_partitions(numbered)
-    return numbered
+    return _replace_years(checkpointed(rows.where(F.col("year").isin(list(years)))), table, years)
 
 
-def load_valid_years(rows: DataFrame, table: Table, not_null: Sequence[str]) -> DataFrame:
-    """Load the years of facts in which no ``not_null`` column is null, and hold back the others.
+def load_valid_years(rows: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    """Load the years in which no fact breaks a rule, and hold back the others.
 
-    Returns, per year, its ``status``, ``fact_rows`` and ``bad_rows``.
+    Returns, per year, its ``status``, ``fact_rows``, ``bad_rows`` and ``broken_rules``.
     """
-    rows = checkpointed(rows)
-    bad_rows = F.count_if(reduce(or_, map(F.isnull, not_null)))
-    verdicts = checkpointed(
-        rows.groupBy("year").agg(
-            F.when(bad_rows == 0, "loaded").otherwise("rolled_back").alias("status"),
-            F.count("*").alias("fact_rows"),
-            bad_rows.alias("bad_rows"),
-        )
+    return _load_valid_years(checkpointed(rows), table, rules)
+
+
+def all_facts(star: Star) -> DataFrame:
+    """Both written fact tables as one, by ``table_name`` and with the names of the products."""
+    names = star.product_dim.read().select("product_id", "product_name")
+    amounts = {"total_sales_amount": "total_amount", "average_sales_amount": "average_amount"}
+    return stack_labelled(
+        "table_name",
+        {
+            "sales_facts": star.sales_facts.read().join(names, "product_id", "left"),
+            "reps_facts": star.reps_facts.read().withColumnsRenamed(amounts),
+        },
     )
-    bad_per_year = dict(verdicts.select("year", "bad_rows").collect())
-    for year, bad in sorted(bad_per_year.items()):
-        if bad:
-            logger.warning("%d held back from %s: %d bad facts", year, table.location.name, bad)
-    replace_fact_years(rows, table, [year for year, bad in bad_per_year.items() if not bad])
-    return verdicts
 
 
 def control_totals(star: Star) -> DataFrame:
@@ -131,3 +158,52 @@ def _write_tables(sales: DataFrame, products: DataFrame, reps: DataFrame, star:
         lambda: write_sales_facts_and_dimensions(sales, products, star),
         lambda: replace_facts(facts.reps_facts(sales, products, reps), star.reps_facts),
     )
+
+
+def _write_valid_years(
+    sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star, rules: Mapping[str, Rules]
+) -> DataFrame:
+    def load_afresh(rows: DataFrame, table: Table) -> tuple[str, DataFrame]:
+        name = table.location.name
+        emptied = table.replace(schemas.no_rows(star.spark, table.schema))
+        return name, _load_valid_years(rows, emptied, rules.get(name, {}))
+
+    by_product, by_rep = run_together(
+        star.spark,
+        lambda: checkpointed(facts.sales_facts(sales, products)),
+        lambda: checkpointed(facts.reps_facts(sales, products, reps)),
+    )
+    *verdicts, _ = run_together(
+        star.spark,
+        lambda: load_afresh(by_product, star.sales_facts),
+        lambda: load_afresh(by_rep, star.reps_facts),
+        lambda: replace_dimensions(by_product, products, star),
+    )
+    return stack_labelled("table_name", dict(verdicts))
+
+
+def _load_valid_years(checkpoint: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    bad_rows = F.count_if(reduce(or_, rules.values(), F.lit(False)))
+    broken = F.array(*(F.when(F.bool_or(condition), name) for name, condition in rules.items()))
+    verdicts = checkpointed(
+        checkpoint.groupBy("year").agg(
+            F.when(bad_rows == 0, "loaded").otherwise("rolled_back").alias("status"),
+            F.count("*").alias("fact_rows"),
+            bad_rows.alias("bad_rows"),
+            F.array_join(broken, ", ").alias("broken_rules"),
+        )
+    )
+    years = sorted(verdicts.collect())
+    for year, _, _, bad, names in years:
+        if bad:
+            logger.warning("%s of %d held back: %d break %s", table.location.name, year, bad, names)
+    _replace_years(checkpoint, table, [row.year for row in years if not row.bad_rows])
+    return verdicts
+
+
+def _replace_years(checkpoint: DataFrame, table: Table, years: Sequence[int]) -> DataFrame:
+    id_column, rows = next(iter(table.schema)), checkpoint.where(F.col("year").isin(list(years)))
+    after = highest_id(table.prepare().read(but_for=years), id_column)
+    numbered = number_in_any_order(rows, id_column, after, is_checkpointed=True)
+    table.replace_partitions(numbered, years)
+    return numbered

@@ -19,14 +19,29 @@ logger = logging.getLogger(__name__)
 
 def refresh_star(store: Store, star: Star, delivery_years: Sequence[int]) -> list[int]:
     """Refresh every table after sales were added to these years. Returns the years rebuilt."""
-    sales, products = store.sales.read(), store.products.read()
+    sales, products, reps = store.sales.read(), store.products.read(), store.reps.read()
     years = changed_years(sales, products, star, delivery_years)
-    changed_sales = sales.where(F.col("year").isin(years))
-    reps_facts = facts.reps_facts(changed_sales, products, store.reps.read())
-    replace_fact_years(reps_facts, star.reps_facts, years)
+    rep_years = _with_years_of_new_reps(years, reps, star)
+    rebuild_reps_facts(sales, products, reps, star, rep_years)
     refresh_sales_facts_and_dimensions(sales, products, star, years)
-    logger.info("rebuilt years %s of %s", years, star.location.path)
-    return years
+    logger.info("rebuilt years %s of %s", rep_years, star.location.path)
+    return rep_years
+
+
+def rebuild_reps_facts(
+    sales: DataFrame, products: DataFrame, reps: DataFrame, star: Star, years: Sequence[int]
+) -> None:
+    """Replace these years of the rep facts."""
+    daily = facts.reps_facts(sales.where(F.col("year").isin(list(years))), products, reps)
+    replace_fact_years(daily, star.reps_facts, years)
+
+
+def rebuild_sales_facts(
+    sales: DataFrame, products: DataFrame, star: Star, years: Sequence[int]
+) -> DataFrame:
+    """Replace these years of the sales facts. Returns their rows."""
+    daily = facts.sales_facts(sales.where(F.col("year").isin(list(years))), products)
+    return replace_fact_years(daily, star.sales_facts, years)
 
 
 def changed_years(
@@ -44,8 +59,7 @@ def refresh_sales_facts_and_dimensions(
     sales: DataFrame, products: DataFrame, star: Star, years: Sequence[int]
 ) -> None:
     """Replace these years of the sales facts, and add their new members to the dimensions."""
-    daily = facts.sales_facts(sales.where(F.col("year").isin(list(years))), products)
-    daily = replace_fact_years(daily, star.sales_facts, years)
+    daily = rebuild_sales_facts(sales, products, star, years)
     run_together(
         star.spark,
         lambda: star.time_dim.insert_missing(dimensions.time_dim(daily), ["date_id"]),
@@ -53,3 +67,11 @@ def refresh_sales_facts_and_dimensions(
     )
     # Last of all, so that after a stop ``changed_years`` still sees which products are new.
     star.product_dim.insert_missing(dimensions.product_dim(products), ["product_id"])
+
+
+def _with_years_of_new_reps(years: Sequence[int], reps: DataFrame, star: Star) -> list[int]:
+    """Add the years with nameless facts of reps who have a name now, and any left by a stop."""
+    known = {*years, *star.reps_facts.prepare().unfinished_partitions()}
+    nameless = star.reps_facts.read(but_for=known).where(F.isnull("rep_name"))
+    named = facts.with_rep_name(nameless.select("year", "rep_id").distinct(), reps).dropna()
+    return sorted(known.union(row.year for row in named.select("year").distinct().collect()))
