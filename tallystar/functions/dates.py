@@ -13,6 +13,12 @@ def date_key(date: Column | str) -> Column:
     return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
+def date_of_key(key: Column) -> Column:
+    """The date that has this key."""
+    year = F.floor(key / 10_000).cast("int")
+    return F.make_date(year, month_of_key(key), F.pmod(key, F.lit(100)))
+
+
 def month_of_key(key: Column | str) -> Column:
     """The month of a date key, 1 to 12."""
     return (F.pmod(key, F.lit(10_000)) / 100).cast("int")

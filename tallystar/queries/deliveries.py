@@ -1,11 +1,13 @@
 """Queries that apply the feeds to the stored tables, working on a copy of them under ``out``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.plans import deliveries, dimensions, full_load, records, star_refresh, store
-from tallystar.plans.star import Star, write_sales_facts_and_dimensions
+from tallystar.plans.star import Star, all_facts, build_star, write_sales_facts_and_dimensions
 from tallystar.plans.store import Store
+from tallystar.plans.withdrawal import withdraw_files
 from tallystar.queries.shared_sql import REP_COLUMNS, REP_FEED, SALE_COLUMNS, TXNS, cents, date_id
 from tallystar.session import run_together
 from tallystar.sources.dataset import Dataset
@@ -17,7 +19,7 @@ _DELIVERY = "txn_records"
 def full_refresh_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the stored sales with the feed's, and report what became of each year."""
     data = Dataset(spark, data_dir)
-    sales = Store(output_folder(spark, out)).sales.replace(store.dated(data.sales))
+    sales = Store(output_folder(spark, out)).sales.replace(store.sourced(data.sales))
     return full_load.refresh_sales(records.valid_txns(data.txn_records), sales)
 
 
@@ -81,7 +83,7 @@ def append_sales_batch(spark: SparkSession, data_dir: str, out: str | None = Non
         lambda: materialized(records.valid_txns(data.txn_records)),
         lambda: sales.replace(store.build_sales(data.sales, order_by=["sale_id"])),
     )
-    return deliveries.append_sales(txns, sales, _DELIVERY)
+    return deliveries.append_sales(txns, sales, _DELIVERY).select(*schemas.SALES)
 
 
 APPENDED_SALES_SQL = f"""
@@ -176,3 +178,34 @@ SELECT {date_id("sale_date")} AS date_id, p.product_name, country,
     CAST(sum(qty) AS BIGINT) AS total_units
 FROM sales s LEFT JOIN products p ON p.product_name = s.product_name GROUP BY ALL
 """
+
+
+def withdraw_loaded_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, containing: str = "-Harbor-"
+) -> DataFrame:
+    """Load the feed, take back the files whose names have some text, and return all facts left."""
+    root = output_folder(spark, out)
+    loaded = Store(root / "store")
+    full_load.load_feed(Dataset(spark, data_dir).txn_records, loaded)
+    star = build_star(spark, loaded.location.path, (root / "star").path)
+    withdraw_files(loaded, star, F.col("file_name").contains(containing))
+    key = ["table_name", "date_id", "product_name", "country", "rep_id"]
+    return all_facts(star).select(*key, "total_amount", "total_units", "txn_count")
+
+
+FACTS_AFTER_WITHDRAWAL_SQL = f"""
+WITH {TXNS},
+sales AS (
+    SELECT {date_id("t.sale_date")} AS date_id, product_name, t.country, t.rep_id, t.qty,
+        CAST(p.unitcost AS DECIMAL(38,6)) * t.qty AS amount
+    FROM txns t JOIN first_of_product p USING (product_name)
+    WHERE NOT contains(t.file_name, '-Harbor-')
+)
+SELECT 'sales_facts' AS table_name, date_id, product_name, country, NULL::BIGINT AS rep_id,
+    {cents("sum(amount)")} AS total_amount, CAST(sum(qty) AS BIGINT) AS total_units,
+    NULL::BIGINT AS txn_count
+FROM sales GROUP BY date_id, product_name, country
+UNION ALL
+SELECT 'reps_facts', date_id, NULL, NULL, rep_id, {cents("sum(amount)")}, NULL, count(*)
+FROM sales GROUP BY date_id, rep_id
+"""

@@ -1,8 +1,9 @@
 """Incremental loads give what a full load would, however they are stopped and retried."""
 
-from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.plans import deliveries, dimensions, facts
@@ -11,7 +12,9 @@ from tallystar.plans.full_load import split_by_year
 from tallystar.plans.resumable_load import ResumableLoad
 from tallystar.plans.star import build_star
 from tallystar.plans.store import Store
-from tallystar.plans.warehouse import deliver
+from tallystar.plans.warehouse import deliver, run_warehouse
+from tallystar.plans.withdrawal import withdraw_files
+from tallystar.reports.standing import top_rep_of_year
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.drop_folder import read_folder
 from tallystar.sources.filesystem import Location
@@ -22,25 +25,15 @@ from tests.support import (
     bag,
     data_files,
     frame,
+    raw_txn,
     read_table,
+    rows_added,
     stopping,
     table_named,
 )
 from tests.xml_samples import rep, reps, txn, txns, write_folder
 
 
-def raw_txn(record_no, day=1, **fields):
-    usual = {
-        **dict.fromkeys(["txn_id", "rep_id", "qty", "unitcost"], "1"),
-        "customer_name": "Acme",
-        "product_name": "Quorvexanil",
-        "country": "Brazil",
-        "sale_date": "1/1/2024",
-    }
-    position = {"file_name": "f", "record_no": record_no, "received_at": datetime(2024, 1, day)}
-    return {**position, **usual, **fields}
-
-
 def test_a_delivery_survives_stops_and_equals_a_rebuild(spark, odd_dir, folder, tmp_path):
     data, store = Dataset(spark, odd_dir), Store(folder / "store")
     with store.rebuilding():
@@ -79,12 +72,61 @@ def test_a_delivery_survives_stops_and_equals_a_rebuild(spark, odd_dir, folder,
     assert_same_rows(store.reps.read().exceptAll(data.reps).select("rep_id"), [(8,)])
     assert_same_rows(store.rejects.read().select("bad_field"), [("qty",), ("rep_code",)])
     assert [data_files(table.partition(2018)) for table in star.facts] == untouched
+    assert_equals_a_rebuild(star, store)
+
+
+def test_a_new_rep_gets_their_name_in_the_years_before_they_were_known(folder, tmp_path):
+    sales = txns(txn(1, 1, date="1/1/2021"), txn(2, 9, qty=1000), txn(3, 8, date="1/1/2020"))
+    store, star = warehouse_of(folder, {"Reps.xml": reps(rep("r1")), "SalesTxn.xml": sales})
+    late = {"Reps.xml": reps(rep("r9", "New", "Rep")), "SalesTxn.xml": txns(txn(date="1/1/2024"))}
+    write_folder(tmp_path / "late", late)
+    before, files = data_files(star.location), read_folder(folder / "late")
+
+    with stopping(Table, "_write", table_named("reps_facts"), after=True):
+        deliver(files, store, star, "late")
+    assert deliver(files, store, star, "late") == [2022, 2024]
+    assert_equals_a_rebuild(star, store)
+    assert_same_rows(top_rep_of_year(star.reps_facts.read(), 2022), [("New Rep", 2500)])
+    rewritten = {path.parent for path, _ in before.items() - data_files(star.location).items()}
+    assert rewritten == {Path(star.reps_facts.partition(2022).path)}
+
+
+def test_a_withdrawal_survives_stops_and_may_empty_a_year(folder):
+    mistake = txns(txn(price="9"), txn(country="Peru", date="1/1/2023", product="Nut"))
+    proper = txns(txn(), txn(date="1/1/2021"))
+    store, star = warehouse_of(folder, {"SalesTxn-a.xml": mistake, "SalesTxn-b.xml": proper})
+    products, mistaken = store.products.read().collect(), F.col("file_name") == "SalesTxn-a.xml"
+    untouched = [data_files(table.partition(2021)) for table in (store.sales, *star.facts)]
+
+    with stopping(Table, "_write", table_named("time_dim"), after=True):
+        withdraw_files(store, star, mistaken)
+    with stopping(Table, "_write", lambda _, __, to, ___: to == store.sales.location, after=True):
+        withdraw_files(store, star, mistaken)
+    withdraw_files(store, star, mistaken)
+
+    assert_same_rows(store.sales.read().select("year", "sale_id"), [(2021, 1), (2022, 2)])
+    assert_same_rows(store.products.read(), products)
+    assert [data_files(t.partition(2021)) for t in (store.sales, *star.facts)] == untouched
+    assert_equals_a_rebuild(star, store)
+    written = data_files(folder)
+    assert withdraw_files(store, star, mistaken) == [] and data_files(folder) == written
+    assert star.is_built_from(store.version())
+
+
+def warehouse_of(folder, files):
+    write_folder(Path(folder.path, "drop"), files)
+    store, star = folder / "store", folder / "star"
+    return Store(store), run_warehouse(read_folder(folder / "drop"), store.path, star.path)
+
+
+def assert_equals_a_rebuild(star, store):
+    sales, products, all_reps = store.sales.read(), store.products.read(), store.reps.read()
     for table, rebuilt in [
         (star.product_dim, dimensions.product_dim(products)),
         (star.time_dim, dimensions.time_dim(sales)),
         (star.country_dim, dimensions.country_dim(sales)),
         (star.sales_facts, facts.sales_facts(sales, products).drop("sale_date")),
-        (star.reps_facts, facts.reps_facts(sales, products, data.reps).drop("sale_date")),
+        (star.reps_facts, facts.reps_facts(sales, products, all_reps).drop("sale_date")),
     ]:
         written = table.read()
         assert_same_rows(written.select(*rebuilt.columns), rebuilt)
@@ -107,7 +149,7 @@ def test_corrections_do_not_depend_on_how_batches_come(spark, folder, order):
         "c": [raw_txn(3, day=3, txn_id="7", qty="invalid")],
     }
     current = CurrentTxns(folder)
-    with stopping(Table, "replace_partitions"):
+    with stopping(Table, "append", table_named("current")):
         current.merge(frame(spark, schemas.TXN_RECORDS, batches["a"]))
     for name in order:
         current.merge(frame(spark, schemas.TXN_RECORDS, batches[name]))
@@ -115,16 +157,30 @@ def test_corrections_do_not_depend_on_how_batches_come(spark, folder, order):
     assert_same_rows(found, [(7, 6, 2), (-(2**63), 1, 1)])
 
 
+def test_a_correction_writes_only_its_own_rows(spark, folder):
+    current = CurrentTxns(folder)
+    many = [raw_txn(number, txn_id=str(number)) for number in range(100)]
+    current.merge(frame(spark, schemas.TXN_RECORDS, many))
+    before = data_files(folder)
+    for _ in range(2):
+        current.merge(frame(spark, schemas.TXN_RECORDS, [raw_txn(100, txn_id="7", qty="6")]))
+    assert [row["txn_id"] for row in rows_added(before, folder)] == [7, 7]
+    current.compact()
+    found = current.read().select("txn_id", "qty")
+    assert_same_rows(found, [(number, 6 if number == 7 else 1) for number in range(100)])
+
+
 @pytest.mark.parametrize("table", ["sales", "rejects", "finished_files"])
 def test_a_resumed_load_neither_loses_nor_doubles(spark, odd_dir, folder, table):
     files = Dataset(spark, odd_dir).xml_files
     expected = by_hand.Folder(read_table(odd_dir, "xml_files"))
+    size = sum(size for _, kind, size, *_ in expected.manifest if kind == "txns")
 
     def in_the_second_batch(target, _, batch=None):
         return target.location.name == table and batch == "2"
 
     with stopping(Table, "append", in_the_second_batch):
-        ResumableLoad(folder).run(files, files_per_batch=12)
+        ResumableLoad(folder).run(files, batch_bytes=size // 2 + 1)
     load = ResumableLoad(folder)
     assert load.run(files) == 1
     assert_same_rows(load.landing.sales.read(), expected.sales)
