@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.names import normalized_name
 from tallystar.functions.parsing import parse_us_date
 from tallystar.operators.medians import exact_median
+from tallystar.operators.ordered import Ordered
 from tallystar.operators.picks import first_per_key
 from tallystar.plans.records import SOURCE_ORDER
 from tallystar.schemas import EXACT_AMOUNT
@@ -73,6 +74,31 @@ def reject_summary(typed_records: DataFrame) -> DataFrame:
     return shares.where(F.col("reason").isNotNull())
 
 
+def missing_id_ranges(typed_txns: DataFrame) -> DataFrame:
+    """Each run of transaction numbers that yields no sale, between two that do.
+
+    ``rejected_ids`` of its numbers came in invalid records, and ``unseen_ids`` never came at all.
+    Only neighbours in the sort order are compared, so a run costs the same however long it is.
+    """
+    is_rejected = F.min(F.isnotnull("reason").cast("bigint")).alias("is_rejected")
+    ids = checkpointed(typed_txns.where(F.isnotnull("txn_id")).groupBy("txn_id").agg(is_rejected))
+    sold = (
+        Ordered.by(ids, "txn_id")
+        .running_sum("rejected", "is_rejected")
+        .where(F.col("is_rejected") == 0)
+        .previous("previous_id", "txn_id", within=[])
+        .previous("previously_rejected", "rejected", within=[])
+    )
+    length = F.col("txn_id").cast("decimal(20,0)") - F.col("previous_id") - 1
+    rejected = F.col("rejected") - F.col("previously_rejected")
+    return sold.rows.where(length > 0).select(
+        (F.col("previous_id") + 1).alias("first_missing"),
+        (F.col("txn_id") - 1).alias("last_missing"),
+        rejected.alias("rejected_ids"),
+        (length - rejected).cast("decimal(20,0)").alias("unseen_ids"),
+    )
+
+
 def lookalike_products(txns: DataFrame, products: DataFrame) -> DataFrame:
     """Delivered product names that differ from a stored one only in case, spaces or Unicode form.
 

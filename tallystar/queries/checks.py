@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.plans import facts, records
-from tallystar.quality import customers, feeds, rules, sales
+from tallystar.quality import customers, feeds, profile, rules, sales
 from tallystar.queries.shared_sql import FACTS, REP_FEED, SALE_COLUMNS, TXNS, cents
-from tallystar.sources.dataset import Dataset
+from tallystar.sources.dataset import TABLES, Dataset
+
+_STORED_TABLES = [name for name in TABLES if name.startswith("stored_")]
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +194,54 @@ WHERE reject_reason IS NOT NULL GROUP BY ALL
 """
 
 
+def missing_txn_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of transaction numbers without a sale, with how many were rejected or never seen."""
+    return feeds.missing_id_ranges(records.type_txns(Dataset(spark, data_dir).txn_records))
+
+
+MISSING_ID_RANGES_SQL = f"""
+WITH {TXNS},
+neighbours AS (
+    SELECT CAST(txn_id AS HUGEINT) AS high, lag(txn_id) OVER (ORDER BY txn_id) AS low
+    FROM (SELECT DISTINCT txn_id FROM txns)
+)
+SELECT low + 1 AS first_missing, CAST(high - 1 AS BIGINT) AS last_missing,
+    count(DISTINCT txn_id) AS rejected_ids,
+    CAST(high - low - 1 - count(DISTINCT txn_id) AS DECIMAL(20,0)) AS unseen_ids
+FROM neighbours LEFT JOIN typed_txns ON txn_id > low AND txn_id < high
+WHERE high - low > 1 GROUP BY low, high
+"""
+
+
+def profile_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, distinct values, skew and range of every column of the four stored tables."""
+    data = Dataset(spark, data_dir)
+    return profile.profile_columns({name: data.read(name) for name in _STORED_TABLES})
+
+
+def _column_profile_sql(table: str, column: str, kind: str) -> str:
+    number = "NULL" if kind in ("string", "date", "boolean") else column
+    finite = f"CASE WHEN isfinite(CAST({number} AS DOUBLE)) THEN CAST({number} AS DOUBLE) END"
+    date = f"CAST({column if kind == 'date' else 'NULL'} AS DATE)"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+    count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+    (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column}))
+        AS top_count,
+    min({finite}) AS min_number, max({finite}) AS max_number,
+    min({date}) AS min_date, max({date}) AS max_date,
+    CAST(max({f"length({column})" if kind == "string" else "NULL"}) AS INTEGER) AS max_length
+FROM {table}
+"""
+
+
+COLUMN_PROFILES_SQL = "UNION ALL".join(
+    _column_profile_sql(table, *column)
+    for table in _STORED_TABLES
+    for column in TABLES[table].items()
+)
+
+
 def lookalike_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's unseen product names that are only another spelling of a stored product."""
     data = Dataset(spark, data_dir)
