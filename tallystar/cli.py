@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar import queries
 from tallystar.plans.compaction import compact
@@ -18,18 +19,21 @@ from tallystar.plans.corrections import CurrentTxns
 from tallystar.plans.export import export_report
 from tallystar.plans.full_load import load_files, load_landed
 from tallystar.plans.relational import product_totals_per_year_table, publish_star
-from tallystar.plans.resumable_load import Landing, ResumableLoad
+from tallystar.plans.reporting import REPORTS, run_reports
+from tallystar.plans.resumable_load import BYTES_PER_BATCH, Landing, ResumableLoad
 from tallystar.plans.star import Star, build_star, control_totals
 from tallystar.plans.store import Store
 from tallystar.plans.warehouse import deliver, run_warehouse, standing_answers
-from tallystar.quality import rules, sales
+from tallystar.plans.withdrawal import withdraw_files
+from tallystar.quality import rules
+from tallystar.quality.files import manifest, skipped_files
 from tallystar.reports.standing import Questions
 from tallystar.session import start_session
 from tallystar.sources import drop_folder
 from tallystar.sources.database import Database
 from tallystar.sources.dataset import Dataset
 from tallystar.sources.filesystem import Location
-from tallystar.streaming.ingest import ingest_files
+from tallystar.streaming.ingest import watch_folder
 
 Arguments = argparse.Namespace
 
@@ -82,7 +86,21 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _star(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the star from the store, and print its control totals."""
-    _show(control_totals(build_star(spark, args.store, args.star)))
+    limits = rules.fact_rules() if args.hold_back else None
+    _show(control_totals(build_star(spark, args.store, args.star, limits)))
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Run ready-made reports on the store and the star as they are written."""
+    reports = run_reports(spark, args.store, args.star, args.names, _questions(args))
+    for name, rows in reports.items():
+        _save_or_show(rows, args.save and f"{args.save}/{name}")
+
+
+def _list_files(spark: SparkSession, args: Arguments) -> None:
+    """List the folder and its subfolders, and say what a load would make of each file."""
+    files = _files(spark, args, subfolders=True)
+    _save_or_show(skipped_files(files) if args.skipped else manifest(files), args.save)
 
 
 def _answer(spark: SparkSession, args: Arguments) -> None:
@@ -96,16 +114,22 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
     deliver(_files(spark, args), store, star, args.name)
 
 
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take the sales of files that were loaded by mistake back out of the store and the star."""
+    store, star = Store(Location(spark, args.store)), Star(Location(spark, args.star))
+    name = F.col("file_name")
+    withdraw_files(store, star, name.isin(args.files) if args.files else name.like(args.like))
+
+
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Append the transaction files that have not been loaded yet to a table of traced sales."""
-    ResumableLoad(Location(spark, args.out)).run(_files(spark, args))
+    ResumableLoad(Location(spark, args.out)).run(_files(spark, args), args.batch_bytes)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Append each arriving transaction file to a table of traced sales, as a stream."""
-    arriving = drop_folder.watch_folder(Location(spark, args.folder))
-    routed = drop_folder.route(arriving, args.rep_marker, args.txn_marker)
-    ingest_files(routed, Location(spark, args.out), args.every)
+    markers = {"rep_marker": args.rep_marker, "txn_marker": args.txn_marker}
+    watch_folder(Location(spark, args.folder), Location(spark, args.out), args.every, **markers)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -115,14 +139,9 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Reconcile the star with the store, and print what a relational target would refuse."""
-    store, star = Store(Location(spark, args.store)), Star(Location(spark, args.star))
-    with store.reading(), star.reading():
-        stored, products = store.sales.read(), store.products.read()
-        reps, customers = store.reps.read(), store.customers.read()
-        facts = [table.read() for table in star.facts]
-        _show(sales.reconcile(stored, products, *facts).orderBy("year"))
-        _show(rules.foreign_key_violations(stored, reps, customers, products))
-        _show(rules.column_violations(star.product_dim.read(), *facts))
+    checks = ["reconcile_facts", "check_foreign_keys", "check_star_columns"]
+    for rows in run_reports(spark, args.store, args.star, checks).values():
+        _show(rows.orderBy(rows.columns[0]))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -142,7 +161,10 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _correct(spark: SparkSession, args: Arguments) -> None:
     """Merge a transaction feed into a table with the latest version of each transaction id."""
-    CurrentTxns(Location(spark, args.out)).merge(Dataset(spark, args.data_dir).txn_records)
+    current = CurrentTxns(Location(spark, args.out))
+    current.merge(Dataset(spark, args.data_dir).txn_records)
+    if args.compact:
+        current.compact()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -151,8 +173,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _save_or_show(args.query(spark, args.data_dir, **options), args.save)
 
 
-def _files(spark: SparkSession, args: Arguments) -> DataFrame:
-    files = drop_folder.read_folder(Location(spark, args.folder))
+def _files(spark: SparkSession, args: Arguments, subfolders: bool = False) -> DataFrame:
+    files = drop_folder.read_folder(Location(spark, args.folder), subfolders)
     return drop_folder.route(files, args.rep_marker, args.txn_marker)
 
 
@@ -200,11 +222,25 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "folder", "store").add_argument(
         "--landed", help="take the transactions from the output of 'land' or 'watch'"
     )
-    command("star", _star, "store", "star")
+    command("star", _star, "store", "star").add_argument(
+        "--hold-back", action="store_true", help="leave out the years that a database would refuse"
+    )
+    report = command("report", _report, "store", "star")
+    report.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
+    report.add_argument("--save", help=_SAVE_HELP)
+    with_questions(report)
+    listing = command("files", _list_files, "folder")
+    listing.add_argument("--skipped", action="store_true", help="only those that lose records")
+    listing.add_argument("--save", help=_SAVE_HELP)
+    chosen = command("withdraw", _withdraw, "store", "star").add_mutually_exclusive_group(
+        required=True
+    )
+    chosen.add_argument("--files", nargs="+", help="the names of the files")
+    chosen.add_argument("--like", help="an SQL pattern that their names match")
     command("deliver", _deliver, "folder", "store", "star").add_argument(
         "--name", required=True, help="names the delivery; it is added once however often it is run"
     )
-    command("land", _land, "folder", "out")
+    _add_option(command("land", _land, "folder", "out"), "batch_bytes", BYTES_PER_BATCH)
     command("watch", _watch, "folder", "out").add_argument(
         "--every", help="keep running at an interval such as '1 minute'; else stop once caught up"
     )
@@ -213,7 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "star", "out")
     command("publish", _publish, "star", "connection")
     command("extract", _extract, "connection").add_argument("--save", help=_SAVE_HELP)
-    command("correct", _correct, "data_dir", "out")
+    command("correct", _correct, "data_dir", "out").add_argument(
+        "--compact", action="store_true", help="afterwards, drop the rows that have been replaced"
+    )
 
     by_name = command("query", _query).add_subparsers(metavar="NAME", required=True)
     for name, query in sorted(ready_made_queries().items()):

@@ -73,12 +73,25 @@ def within_one_edit(a, b):
 class Folder:
     """A drop folder loaded one file and one record at a time, through a DOM."""
 
-    def __init__(self, files):
+    def __init__(self, *deliveries):
         self.manifest, self.raw_txns, self.raw_reps, self.sales, self.rejects = [], [], [], [], []
         self.reps, self.products, self.customers = {}, {}, {}
-        self._paths = defaultdict(list)
-        for file in sorted(files, key=lambda file: file["file_path"].encode()):
-            self._load_file(file["file_path"], file["xml_text"])
+        self.skipped, self._paths = [], defaultdict(list)
+        for files in deliveries:
+            for file in sorted(files, key=lambda file: file["file_path"].encode()):
+                self._load_file(file["file_path"], file["xml_text"])
+                self._note_what_is_skipped(file["file_path"], file["xml_text"])
+
+    def facts(self):
+        """By (day, product, country) the amount and units, and by (day, rep) the total and mean."""
+        by_product, by_rep = defaultdict(list), defaultdict(list)
+        for *_, rep_id, _, product, country, day, qty, _, _ in self.sales:
+            by_product[day, product, country].append(qty)
+            by_rep[day, rep_id].append(qty * self.products[product][1])
+        return (
+            {k: (cents(sum(q) * self.products[k[1]][1]), sum(q)) for k, q in by_product.items()},
+            {k: (cents(sum(sold)), cents(sum(sold) / len(sold))) for k, sold in by_rep.items()},
+        )
 
     def stored_sales(self):
         numbers = Counter()
@@ -120,6 +133,25 @@ class Folder:
         yield from (("top_rep", *name, None) for name in best)
         yield "country_units", ask.country, None, sum(units) if units else None
 
+    def _note_what_is_skipped(self, path, text):
+        kind = self.manifest[-1][1]
+        try:
+            document = expatbuilder.parseString(text, namespaces=False)
+        except ExpatError:
+            document = None
+        lost = [
+            len(document.getElementsByTagName(tag)) if document and kind != f"{tag}s" else 0
+            for tag in ("txn", "rep")
+        ]
+        faults = {
+            "subfolder": "/" in path,
+            "wrong_ending": not path.endswith(".xml"),
+            "unknown_name": kind == "unknown",
+            "other_kind": any(lost),
+        }
+        if reason := next(filter(faults.get, faults), None):
+            self.skipped.append((path, reason, document is not None, *lost))
+
     def _load_file(self, path, text):
         kind = "reps" if "Reps" in path else "txns" if "SalesTxn" in path else "unknown"
         kind = "not_listed" if "/" in path or not path.endswith(".xml") else kind

@@ -25,6 +25,11 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, folder, capsy
     checks = run("check", store, star)
     assert "|2022|9|0|1128|362.650000|362.65|362.65|" in checks
     assert "|rep_id|77|1|9|" in checks
+    reports = run("report", store, star, "country_revenue_by_quarter", "rep_sales_trend")
+    assert "|Chile|2022|1|292.55|118|" in reports and "|77|2022-01-01|2.50|2.50|2.50|" in reports
+    run("withdraw", store, star, "--files", "SalesTxn.xml")
+    assert "|top_rep|AnaOkoro|60.15|" in run("answer", star)
+    assert "|SalesTxn.xml|txns|" in run("files", late)
 
     run("export", star, tmp_path / "report")
     assert spark.read.parquet(f"{tmp_path}/report/top_products").count() == 2
@@ -35,6 +40,7 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, folder, capsy
 
     run("load", late, store)
     assert "|sales_facts|2022|1|252.50|101|" in run("star", store, star)
+    assert "|reps_facts|" not in run("star", store, star, "--hold-back")
     for command in ("land", "watch"):
         run(command, drop, tmp_path / command)
         assert spark.read.parquet(f"{tmp_path}/{command}/sales").count() == 8

@@ -1,22 +1,35 @@
 """The warehouse from a small folder to its answers, with figures worked out by hand."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.plans import facts
 from tallystar.plans.export import export_report
 from tallystar.plans.full_load import YearSplit, load_folder, split_by_year
+from tallystar.plans.reporting import REPORTS, run_reports
 from tallystar.plans.star import Star, build_star, control_totals, load_valid_years
 from tallystar.plans.store import Store
 from tallystar.plans.warehouse import run_warehouse, standing_answers
+from tallystar.quality import rules
+from tallystar.queries.store import build_reps
 from tallystar.reports.standing import Questions
 from tallystar.sources.drop_folder import read_folder
 from tallystar.sources.filesystem import Location
 from tallystar.sources.table import Table, UnfinishedWrite
-from tests.support import assert_same_rows, data_files, frame, plan_of, stopping, table_named
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    frame,
+    plan_of,
+    read_table,
+    stopping,
+    table_named,
+)
 from tests.xml_samples import SMALL_FOLDER, txn, txns, write_folder
 
 ASK = Questions("Bolt", revenue_year=2022, top_rep_year=2022, country="Peru", units_year=2022)
@@ -97,10 +110,11 @@ def test_a_bad_year_is_held_back_and_loads_once_it_is_mended(store, folder):
 
     def load(known_reps):
         daily = facts.reps_facts(store.sales.read(), store.products.read(), known_reps)
-        return load_valid_years(daily, table, not_null=["rep_name"])
+        return load_valid_years(daily, table, rules.not_null("rep_name"))
 
     verdicts = load(reps.where("rep_id != 3"))
-    assert_same_rows(verdicts, [(2022, "rolled_back", 5, 1), (2023, "loaded", 1, 0)])
+    expected = [(2022, "rolled_back", 5, 1, "rep_name_null"), (2023, "loaded", 1, 0, "")]
+    assert_same_rows(verdicts, expected)
     assert table.partition_counts() == {2023: 1}
     load(reps)
     load(reps.where("rep_id != 3"))
@@ -108,6 +122,56 @@ def test_a_bad_year_is_held_back_and_loads_once_it_is_mended(store, folder):
     assert table.read().select("fact_id").distinct().count() == 6
 
 
+def test_a_star_can_hold_back_another_year_of_each_fact_table(spark, store, folder, caplog):
+    limits = {
+        "sales_facts": {"too_many": F.col("total_units") > 999},
+        "reps_facts": {"new_years_eve": F.col("date_id") == 20231231},
+    }
+    build_star(spark, store.location.path, folder.path)
+    star = build_star(spark, store.location.path, folder.path, limits)
+    assert [table.partition_counts() for table in star.facts] == [{2023: 1}, {2022: 5}]
+    assert [table.read().count() for table in star.dimensions] == [2, 5, 2]
+    assert "sales_facts of 2022 held back: 1 break too_many" in caplog.text
+    assert not star.is_built_from(store.version())
+
+
+def test_reports_come_from_the_written_tables_and_change_none(spark, store, star):
+    before = data_files(store.location), data_files(star.location)
+    reports = run_reports(spark, store.location.path, star.location.path, REPORTS, ASK)
+    assert "/store/" not in "".join(reports["rep_sales_trend"].inputFiles())
+    rows = {name: report.collect() for name, report in reports.items()}
+    quarters = [("Chile", 2022, 1, Decimal("40.05"), 17), ("Peru", 2022, 2, 20, 8)]
+    quarters += [("Peru", 2022, 1, Decimal("50.10"), 1002), ("Peru", 2023, 4, 5, 2)]
+    assert_same_rows(rows["country_revenue_by_quarter"], quarters)
+    trend = {(row[0], f"{row[1]:%Y-%m}"): row[2:] for row in rows["rep_sales_trend"]}
+    assert len(trend) == 3 + 22 + 1
+    assert trend[1, "2022-03"] == (5, Decimal("40.15"), Decimal("40.15"))
+    assert [trend[2, month] for month in ("2022-05", "2022-06", "2023-01", "2023-12")] == [
+        (0, 50, 50),
+        (0, 50, 0),
+        (0, 0, 0),
+        (5, 5, 5),
+    ]
+    cube = {row[:4]: row[4:] for row in rows["sales_cube"]}
+    assert cube[7, None, None, None] == (Decimal("115.15"), 1029)
+    assert (cube[4, None, "Bolt", "Peru"], cube[3, 2023, None, None]) == ((25, 10), (5, 2))
+    assert (2022, 4, 1, 2, 55) in rows["rep_activity_by_weekday"]
+    assert (data_files(store.location), data_files(star.location)) == before
+
+
+def test_every_rep_record_becomes_a_rep_or_a_reject(spark, data_dir, folder):
+    kept, rejects = build_reps(spark, data_dir, folder.path), Store(folder).rejects.read()
+    assert kept.count() + rejects.count() == len(read_table(data_dir, "rep_records"))
+
+
+def test_a_file_that_changes_but_keeps_its_time_and_size_is_loaded_again(tmp_path, folder):
+    for qty in (5, 7):
+        write_folder(tmp_path / "drop", {"SalesTxn.xml": txns(txn(qty=qty))})
+        os.utime(tmp_path / "drop" / "SalesTxn.xml", (1e9, 1e9))
+        star = run_warehouse(read_folder(folder / "drop"), f"{tmp_path}/store", f"{tmp_path}/star")
+        assert_same_rows(star.sales_facts.read().select("total_units"), [(qty,)])
+
+
 def test_a_split_by_year_reports_the_undated_sales(spark, folder):
     days = [date(2021, 1, 1), None, date(2022, 1, 1), date(2021, 12, 31)]
     staged = [{"sale_id": number, "sale_date": day} for number, day in enumerate(days)]

@@ -1,5 +1,7 @@
 """The queries over XML files against a loader that works one record at a time."""
 
+from collections import Counter, defaultdict
+from datetime import date
 from functools import cache
 
 from tallystar.queries import streams, xml_folder
@@ -44,6 +46,44 @@ def test_answers(spark, data_dir):
     assert_same_rows(answers, expected(data_dir).answers(Questions()))
 
 
+def test_skipped_files(spark, data_dir):
+    assert_same_rows(xml_folder.skipped_file_report(spark, data_dir), expected(data_dir).skipped)
+
+
+def test_a_second_delivery(spark, data_dir):
+    files = read_table(data_dir, "xml_files")
+    folder = by_hand.Folder(
+        *([f for f in files if (f["modified_at"].year < 2023) == early] for early in (True, False))
+    )
+    by_product, by_rep = folder.facts()
+    names = {key: f"{rep[2]} {rep[1]}" for key, rep in folder.reps.items()}
+    rows = [
+        ("sales_facts", day, folder.products[name][0], name, country, None, None, total, None, qty)
+        for (day, name, country), (total, qty) in by_product.items()
+    ] + [
+        ("reps_facts", day, None, None, None, rep, names.get(rep), *amounts, None)
+        for (day, rep), amounts in by_rep.items()
+    ]
+    keyed = [(table, int(f"{day:%Y%m%d}"), *others) for table, day, *others in rows]
+    assert_same_rows(xml_folder.deliver_xml_folder(spark, data_dir), keyed)
+
+
+def test_reports_on_the_loaded_warehouse(spark, data_dir):
+    by_product, by_rep = expected(data_dir).facts()
+    quarters, months = defaultdict(list), defaultdict(Counter)
+    for (day, _, country), fact in by_product.items():
+        quarters[country, None, date(day.year, (day.month - 1) // 3 * 3 + 1, 1)].append(fact)
+    for (day, rep), (total, _) in by_rep.items():
+        months[rep][day.year * 12 + day.month - 1] += total
+    rows = [("country_quarter", *k, *map(sum, zip(*f)), None, None) for k, f in quarters.items()]
+    for rep, revenue in months.items():
+        for month in range(min(revenue), max(revenue) + 1):
+            sums = [sum(revenue[month - back] for back in range(n + 1)) for n in (month % 12, 2)]
+            start = date(month // 12, month % 12 + 1, 1)
+            rows.append(("rep_trend", None, rep, start, revenue[month], None, *sums))
+    assert_same_rows(xml_folder.report_loaded_warehouse(spark, data_dir), rows)
+
+
 def test_streamed_load(spark, data_dir):
     assert_same_rows(streams.stream_xml_ingest(spark, data_dir), expected(data_dir).sales)
 
