@@ -44,7 +44,7 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *keys), 11) / 2.0**53
     # Thinned first, so that the task that picks the lowest draws gets few rows from the others.
     thinned = rows.where(draw * rows.count() < 2 * size + 100)
-    return thinned.orderBy(draw, *rows.columns).limit(size)
+    return thinned.orderBy(draw, *keys).limit(size)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
