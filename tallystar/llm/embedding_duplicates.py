@@ -13,7 +13,6 @@ no links and are kept; with a null id the component is null. Rows that repeat an
 Other columns play no part.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
