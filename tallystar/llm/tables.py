@@ -19,8 +19,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and let Spark free the shuffles behind them.
 
-    A job of many steps then needs the disk of its largest step, and a lost executor costs no more
-    than the step under way.
+    A job of many steps then needs the shuffle space of its largest step, and a lost executor costs
+    no more than the step under way.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
