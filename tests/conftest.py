@@ -12,9 +12,13 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler would pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+    }
+    session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
