@@ -37,15 +37,16 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     replacements = broadcast_if_small(_replacements(mentions.select("mention").distinct(), key))
     in_order = F.sort_array(F.collect_set(F.struct("at", "replacement")))["replacement"]
     edits = mentions.join(replacements, "mention").groupBy("place", "names")
-    edits = stored(edits.agg(in_order.alias("replacements")))
+    edits = broadcast_if_small(stored(edits.agg(F.array_join(in_order, "\n").alias("lines"))))
 
     edit = F.col(name := unused_name(docs, "edit"))
     edited = docs.join(edits.select(F.struct("*").alias(name)), _place() == edit["place"], "left")
     between = F.split("text", pii_patterns.mention_pattern(edit["names"]))
-    parts = F.zip_with(between, edit["replacements"], lambda old, new: F.concat_ws("", old, new))
+    inserted = F.split(edit["lines"], "\n")
+    parts = F.zip_with(between, inserted, lambda old, new: F.concat_ws("", old, new))
     columns = {"text": F.when(edit.isNull(), F.col("text")).otherwise(F.array_join(parts, ""))}
     if count_as:
-        columns[count_as] = F.zeroifnull(F.array_size(edit["replacements"])).cast("bigint")
+        columns[count_as] = F.zeroifnull(F.array_size(inserted)).cast("bigint")
     return edited.withColumns(columns).drop(name)
 
 
