@@ -3,14 +3,15 @@
 A vector is described by its nearest pivots in order, and is posted with that position in each of
 their inverted files. A query reads the files of its own nearest pivots, which gives the Spearman
 footrule distance to every vector; the vectors are then reranked exactly in that order. See Amato,
-Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity search" (2014).
+Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity search"
+(2014).
 
 The index is cut into shards of bounded size by a hash of the id, so copies and dense regions spread
 evenly. Permutations only see directions, so a shard holds vectors of about one length. Every block
 of queries visits every shard.
 
-Only :func:`~tallystar.llm.vectors.usable_vectors` take part, as queries or as neighbours. Ties go to
-the lower id, an empty table gives no rows, and other columns are ignored.
+Only :func:`~tallystar.llm.vectors.usable_vectors` take part, as queries or as neighbours. Ties go
+to the lower id, an empty table gives no rows, and other columns are ignored.
 """
 
 import math
@@ -23,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Batches, in_rows_of, offsets_of, pack_rows, unpack_rows
+from tallystar.llm.arrays import Batches, in_rows_of, pack_rows, unpack_rows
 from tallystar.llm.tables import stored
 from tallystar.llm.vectors import as_matrix, sample_directions, unit_rows, usable_vectors
 
 _BANDS_PER_OCTAVE = 4
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 512
+_MAX_TASKS = 50_000
 _FIRST_SHORTLIST_PER_NEIGHBOUR = 8
 
 _Nearest = tuple[np.ndarray, np.ndarray]
@@ -45,7 +47,7 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, pivots: int = 2048, depth: int = 128, shard_rows: int = 8192
+        cls, embeddings: DataFrame, pivots: int = 4096, depth: int = 128, shard_rows: int = 16_384
     ) -> "PermutationIndex":
         """Index every ``embedding`` by its ``depth`` nearest among a sample of ``pivots`` rows."""
         vectors = usable_vectors(embeddings)
@@ -75,8 +77,8 @@ class PermutationIndex:
         """The share of the true ``k`` nearest, found by brute force, that :meth:`search` finds."""
         true = self._best_of_all_shards(queries, k, block_rows, _compare_with_all)
         found = self.search(queries, k, block_rows).withColumn("is_found", F.lit(1))
-        share = true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("is_found")))
-        return share.fillna(1.0).collect()[0][0]
+        compared = true.join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.avg(F.zeroifnull("is_found"))).fillna(1.0).collect()[0][0]
 
     def _best_of_all_shards(
         self, queries: DataFrame, k: int, block_rows: int, search: Callable[..., Iterator[_Nearest]]
@@ -95,16 +97,19 @@ class PermutationIndex:
             F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"),
             F.explode(F.sequence(F.lit(0), F.lit(max(self.shards - 1, 0)))).alias("shard"),
         )
-        entries = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        entries = self.entries.withColumn("block", every_block)
         # A tile is much work for few bytes, so it gets a task whatever adaptive execution would do.
+        tasks = min(blocks * self.shards + 1, _MAX_TASKS)
         asked, entries = (
-            side.repartition(blocks * self.shards + 1, "block", "shard").groupBy("block", "shard")
+            side.repartition(tasks, "block", "shard").groupBy("block", "shard")
             for side in (asked, entries)
         )
         found = asked.cogroup(entries).applyInArrow(
             search_shard, "query_id bigint, vec_id bigint, score double"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -115,9 +120,10 @@ class InvertedFiles:
     def __init__(self, permutations: np.ndarray, pivots: int):
         self._size, self._depth = permutations.shape
         rows, positions = np.divmod(np.argsort(permutations, axis=None, kind="stable"), self._depth)
-        ends = offsets_of(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
-        self._rows = np.split(rows, ends)
-        self._heights = np.split((self._depth - positions).astype(np.float64), ends)
+        self._lengths = np.bincount(permutations.ravel(), minlength=pivots)
+        self._height_at = np.arange(self._depth, 0, -1, dtype=np.int32)
+        postings = np.column_stack([rows.astype(np.int32), self._height_at[positions]])
+        self._files = np.split(postings, np.cumsum(self._lengths)[:-1])
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's summed differences in position; a missing pivot stands just after the last.
@@ -125,10 +131,10 @@ class InvertedFiles:
         That is the distance of two permutations without a common pivot, less twice the lower height
         of each pivot that they share. Only the files of the query's own pivots are read.
         """
-        files = permutation.tolist()
-        rows = np.concatenate([self._rows[pivot] for pivot in files])
-        lower = [np.minimum(self._heights[pivot], self._depth - at) for at, pivot in enumerate(files)]
-        shared = np.bincount(rows, np.concatenate(lower), self._size)
+        rows, heights = np.concatenate([self._files[pivot] for pivot in permutation.tolist()]).T
+        lower = np.minimum(heights, np.repeat(self._height_at, self._lengths[permutation]))
+        shared = np.zeros(self._size, np.int32)
+        np.add.at(shared, rows, lower)
         return self._depth * (self._depth + 1) - 2 * shared
 
 
@@ -150,17 +156,20 @@ def _with_permutation(vectors: DataFrame, pivots: np.ndarray, depth: int) -> Dat
     return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, permutation binary, band int")
 
 
-def _rerank_by_footrule(block: pa.Table, shard: pa.Table, k: int, pivots: int) -> Iterator[_Nearest]:
+def _rerank_by_footrule(
+    block: pa.Table, shard: pa.Table, k: int, pivots: int
+) -> Iterator[_Nearest]:
+    shard, rows = shard.sort_by("vec_id"), np.arange(len(shard))
     ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
     files = InvertedFiles(unpack_rows(shard["permutation"], np.min_scalar_type(pivots)), pivots)
     permutations = unpack_rows(block["permutation"], np.min_scalar_type(pivots))
     for (query_id, query), permutation in zip(_each_vector(block), permutations):
-        # The id settles equal distances, so that the order of a shuffle cannot change the result.
-        order = np.argsort(files.footrule(permutation) + ids % 2**30 / 2**30)
-        order = order[ids[order] != query_id]
+        ranking = files.footrule(permutation).astype(np.int64) << 32 | rows
+        order = np.sort(ranking[ids != query_id]) & 0xFFFFFFFF
         scores, size = np.empty(0), _FIRST_SHORTLIST_PER_NEIGHBOUR * k
         while True:
-            scores = np.append(scores, _inner_products(vectors[order[len(scores) : size]], query))
+            added = vectors.take(order[len(scores) : size], axis=0)
+            scores = np.append(scores, _inner_products(added, query))
             best = _best(ids[order[:size]], scores, k)
             if size >= len(order) or 2 * best.max() < size:
                 break
@@ -182,7 +191,7 @@ def _each_vector(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     # Unlike a matrix product, this rounds equal rows equally wherever they stand.
-    return (vectors * query).sum(axis=1)
+    return np.einsum("ij,j->i", vectors, query)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
