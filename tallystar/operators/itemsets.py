@@ -103,13 +103,14 @@ def _grow_in_shards(rows: DataFrame, min_count: int | None, max_size: int) -> Da
 
         grown = grow((first,), all_codes, tails["items"].value_parent_indices().to_numpy())
         for part in batched(grown if max_size > 1 else (), _PREFIXES_PER_BATCH):
-            sets = [(*prefix, last) for prefix, lasts, _ in part for last in lasts.tolist()]
-            counts = np.concatenate([counts for *_, counts in part])
-            columns = [pa.array(sets, pa.list_(pa.int64())), counts, np.full(len(sets), shards)]
-            yield pa.record_batch(columns, ["items", "count", "shards"])
+            prefixes, lasts, counts = (pa.array(c, pa.list_(pa.int64())) for c in zip(*part))
+            prefixes = prefixes.take(lasts.value_parent_indices())
+            columns = [prefixes, lasts.values, counts.values, np.full(len(prefixes), shards)]
+            yield pa.record_batch(columns, ["prefix", "last", "count", "shards"])
 
     key = ["first", "shards", "shard"]
     # A few large baskets are few bytes but much work, so they must not be merged into one task.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = rows.select(*key, "items", "count").repartition(tasks, *key).groupBy(key)
-    return shards.applyInArrow(grow_shard, "items array<bigint>, count bigint, shards bigint")
+    sets = shards.applyInArrow(grow_shard, "prefix array<long>, last long, count long, shards long")
+    return sets.select(F.array_append("prefix", F.col("last")).alias("items"), "count", "shards")
