@@ -8,18 +8,18 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallystar.llm.arrays import changes
 
-WINDOWS_AT_ONCE = 2**16
+WINDOWS_AT_ONCE = 120_000
 
-_BYTE_HASHES = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_PLACE = np.uint64(2**24 - 1)
+_BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
+_BASE = 0x9E3779B1
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive windows that share one occurrence of their anchor."""
+    """Runs of consecutive windows that share one occurrence of their anchor, and its hash."""
 
     texts: np.ndarray
     starts: np.ndarray
@@ -29,24 +29,35 @@ class Runs(NamedTuple):
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, width: int) -> Iterator[Runs]:
     """Runs that hold every window of these texts once, with anchors of ``width`` bytes."""
+    factors = np.cumprod(np.full(width, 0x9E3779B97F4A7C15, np.uint64))
     for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
-        hashes = _BYTE_HASHES.take(data[first : first + WINDOWS_AT_ONCE + window - 1])
-        for step in _doublings(width):
-            shifted = hashes[:-step] * np.uint64(pow(_BASE, step, 2**64))
-            hashes = np.add(shifted, hashes[step:], out=shifted)
-        lowest = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doublings(window - width + 1):
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-        starts = np.flatnonzero(changes(lowest))
-        places = (lowest[starts] & _PLACE).view(np.int64)
+        part = data[first : first + WINDOWS_AT_ONCE + window - 1]
+        chosen = _anchor_places(part, window, width)
+        starts = np.flatnonzero(changes(chosen))
+        ends, places = np.append(starts[1:], len(chosen)), chosen[starts].astype(np.int64)
+        anchors = (sliding_window_view(part, width)[places] @ factors).view(np.int64)
 
+        # A window that reaches from one text into the next is none.
         texts = np.searchsorted(offsets, first + places, "right") - 1
-        ends = np.minimum(first + np.append(starts[1:], len(lowest)), offsets[texts + 1] - window + 1)
         starts = np.maximum(first + starts, offsets[texts])
-        found = texts, starts - offsets[texts], ends - starts, hashes[places].view(np.int64)
+        ends = np.minimum(first + ends, offsets[texts + 1] - window + 1)
+        found = texts, starts - offsets[texts], ends - starts, anchors
         yield Runs(*(values[starts < ends] for values in found))
 
 
+def _anchor_places(data: np.ndarray, window: int, width: int) -> np.ndarray:
+    """Where each window's anchor starts. Of substrings with equal hashes, the first is taken."""
+    hashes = _BYTE_HASHES.take(data)
+    for step in _doublings(width):
+        shifted = hashes[:-step] * np.uint32(pow(_BASE, step, 2**32))
+        hashes = np.add(shifted, hashes[step:], out=shifted)
+    place_bits = np.uint32(2 ** (WINDOWS_AT_ONCE + window).bit_length() - 1)
+    lowest = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint32)
+    for step in _doublings(window - width + 1):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    return lowest & place_bits
+
+
 def _doublings(width: int) -> Iterator[int]:
     """The shifts by which values for single places combine into values for ``width`` places."""
     covered = 1

@@ -5,8 +5,8 @@ window, so that equal windows meet in one block, and each block's suffix array s
 window occurs first. All other windows are repeats.
 
 1. An anchor that occurs once in the corpus proves its windows new, and their bytes need not travel.
-2. The other windows travel as pieces of text, one for each run that shares an anchor. Equal pieces
-   are reduced to the earliest before the shuffle, so copies cost little however many they are.
+2. The other windows travel as pieces of text, one for each run that shares an anchor. Of equal
+   stretches, and then of equal pieces, only the earliest goes on, so copies cost little.
 3. Where one anchor has too many different pieces, as a stock phrase has, they are cut again around
    longer anchors, at last the whole window. No block is therefore unbounded.
 4. Blocks are sorted one bucket at a time (see :mod:`tallystar.llm.suffix_sort`).
@@ -19,6 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +41,20 @@ from tallystar.llm.tables import broadcast_if_small, stored
 _PLACE = ["turn", "variant"]
 _LOW_HALF = 2**32 - 1
 _RUNS = "turn bigint, variant bigint, run bigint"
-_PIECES = "turn bigint, variant bigint, start bigint, bytes binary, anchor bigint"
+_STRETCHES = "turn bigint, variant bigint, start bigint, bytes binary"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+)
 _BLOCK_BYTES = 2**19
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_pieces: int = 4096) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts earlier.
 
-    Earlier means in a lower ``doc_id`` or further up the same text. Strings are judged on the input,
-    may overlap, and never cross documents. An anchor with over ``max_pieces`` pieces is split.
+    Earlier means in a lower ``doc_id`` or further up the same text. Strings are judged on the
+    input, may overlap, and never cross documents. An anchor with over ``max_pieces`` pieces is
+    split.
 
     Returns for each row its ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets,
     and the bytes ``kept``, which may end within a character. A null text is empty, and a null id
@@ -62,11 +66,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_pieces: int = 4096
     width, *longer = min_bytes * 3 // 10, min_bytes * 3 // 4, min_bytes
     texts = _in_corpus_order(docs)
     unique = stored(_per_document(_runs_with_unique_anchor(texts, min_bytes, width)))
-
-    def cut_others(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return _cut(_stretches_outside_runs(batches, min_bytes), min_bytes, width)
-
-    pieces = _earliest(texts.join(unique, _PLACE, "left").mapInArrow(cut_others, _PIECES))
+    find_others = partial(_stretches_outside_runs, window=min_bytes)
+    others = texts.join(unique, _PLACE, "left").mapInArrow(find_others, _STRETCHES)
+    others = _earliest(others.withColumn("anchor", F.xxhash64("bytes")))
+    pieces = _cut_into_pieces(others, min_bytes, width)
     pieces = _split_crowded(pieces, min_bytes, longer, max_pieces)
     blocks = pieces.repartition("anchor").sortWithinPartitions("anchor")
     firsts = blocks.mapInArrow(partial(_first_occurrences, window=min_bytes), _RUNS)
@@ -108,6 +111,11 @@ def _earliest(pieces: DataFrame) -> DataFrame:
     return stored(pieces.groupBy("anchor", "bytes").agg(first).select("first.*", "bytes", "anchor"))
 
 
+def _cut_into_pieces(stretches: DataFrame, window: int, width: int) -> DataFrame:
+    cut = partial(_cut, window=window, width=width)
+    return _earliest(stretches.mapInArrow(cut, f"{_STRETCHES}, anchor bigint"))
+
+
 def _split_crowded(pieces: DataFrame, window: int, widths: list[int], limit: int) -> DataFrame:
     settled = []
     for width in widths:
@@ -116,19 +124,23 @@ def _split_crowded(pieces: DataFrame, window: int, widths: list[int], limit: int
             break
         crowded = broadcast_if_small(crowded)
         settled.append(pieces.join(crowded, "anchor", "left_anti"))
-        cut_again = partial(_cut, window=window, width=width)
-        pieces = _earliest(pieces.join(crowded, "anchor", "left_semi").mapInArrow(cut_again, _PIECES))
+        pieces = _cut_into_pieces(pieces.join(crowded, "anchor", "left_semi"), window, width)
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
 def _spans_outside_runs(batch: pa.RecordBatch, window: int) -> Iterator[tuple[bytes, list]]:
     """Each text, and the bytes that each stretch of windows between its ``runs`` spans."""
-    for text, listed in zip(batch["bytes"].to_pylist(), batch["runs"]):
-        runs = np.sort(listed.values.to_numpy()) if listed.is_valid else np.empty(0, np.int64)
-        starts = np.concatenate([[0], (runs >> 32) + (runs & _LOW_HALF)])
-        ends = np.concatenate([runs >> 32, [len(text) - window + 1]])
-        is_gap = starts < ends
-        yield text, list(zip(starts[is_gap].tolist(), (ends[is_gap] + window - 1).tolist()))
+    rows = np.append(batch["runs"].value_parent_indices(), np.arange(len(batch)))
+    # Every text gets one more run, an empty one just after its last window.
+    counts = np.maximum(np.diff(raw_bytes(batch["bytes"])[1]) - window + 1, 0)
+    runs = np.append(batch["runs"].flatten(), counts << 32)
+    order = np.argsort(rows << 32 | runs >> 32)
+    rows, runs = rows[order], runs[order]
+    starts = np.where(changes(rows), 0, np.roll((runs >> 32) + (runs & _LOW_HALF), 1))
+    ends, spans = runs >> 32, [[] for _ in range(len(batch))]
+    for row, start, end in np.column_stack([rows, starts, ends])[starts < ends].tolist():
+        spans[row].append((start, end + window - 1))
+    return zip(batch["bytes"].to_pylist(), spans)
 
 
 def _stretches_outside_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
@@ -146,36 +158,50 @@ def _stretches_outside_runs(batches: Batches, window: int) -> Iterator[pa.Record
 
 def _cut(stretches: Batches, window: int, width: int) -> Iterator[pa.RecordBatch]:
     """One piece for each run of windows that share an anchor of ``width`` bytes."""
+    steps = np.arange(2 * window - width, dtype=np.min_scalar_type(2 * window))
     for batch in in_portions(stretches, "bytes", WINDOWS_AT_ONCE):
         data, offsets = raw_bytes(batch["bytes"])
+        onward = sliding_window_view(np.append(data, np.zeros(len(steps), np.uint8)), len(steps))
         for runs in anchored_runs(data, offsets, window, width):
             *places, start = batch.select([*_PLACE, "start"]).take(runs.texts).columns
-            sizes = runs.lengths + window - 1
-            pieces = binaries(data[ranges(offsets[runs.texts] + runs.starts, sizes)], offsets_of(sizes))
+            sizes = (runs.lengths + window - 1).astype(steps.dtype)
+            cut = onward[offsets[runs.texts] + runs.starts][steps < sizes[:, None]]
+            pieces = binaries(cut, offsets_of(sizes))
             columns = [*places, start.to_numpy() + runs.starts, pieces, runs.anchors]
             yield pa.record_batch(columns, [*_PLACE, "start", "bytes", "anchor"])
 
 
 def _first_occurrences(pieces: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that are the earliest among their equals in a block's suffix array."""
+    """The runs of windows that are the earliest of their kind, from pieces sorted by anchor."""
     for block in with_whole_groups(in_portions(pieces, "bytes", _BLOCK_BYTES), "anchor"):
-        block = block.sort_by([(name, "ascending") for name in _PLACE])
-        turns, variants, starts = (block[name].to_numpy() for name in (*_PLACE, "start"))
-        opens_document = changes(turns) | changes(variants)
-        data, offsets = raw_bytes(block["bytes"])
-        sizes = np.diff(offsets)
-        addresses = ranges((np.cumsum(opens_document) - 1) << 32 | starts, sizes)
-
-        sorter, firsts = SuffixSorter(data), []
-        for bucket in sorter.buckets(ranges(offsets[:-1], sizes - window + 1)):
-            equals = np.flatnonzero(sorter.begins_new_prefix(bucket, window))
-            firsts.append(np.minimum.reduceat(addresses[bucket], equals))
-
-        firsts = np.sort(np.concatenate(firsts))
-        heads = np.flatnonzero(changes(firsts - np.arange(len(firsts))))
-        rows = np.flatnonzero(opens_document)[firsts[heads] >> 32]
-        runs = (firsts[heads] & _LOW_HALF) << 32 | np.diff(heads, append=len(firsts))
-        yield pa.record_batch([turns[rows], variants[rows], runs], [*_PLACE, "run"])
+        # The windows of one piece all differ, as each has the anchor at another offset.
+        opens_anchor = changes(block["anchor"].to_numpy())
+        is_alone = opens_anchor & np.roll(opens_anchor, -1)
+        alone = block.filter(is_alone)
+        runs = alone["start"].to_numpy() << 32 | np.diff(raw_bytes(alone["bytes"])[1]) - window + 1
+        yield alone.select(_PLACE).append_column("run", pa.array(runs))
+        if not is_alone.all():
+            yield _firsts_in_suffix_array(block.filter(~is_alone), window)
+
+
+def _firsts_in_suffix_array(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    block = block.sort_by([(name, "ascending") for name in _PLACE])
+    turns, variants, starts = (block[name].to_numpy() for name in (*_PLACE, "start"))
+    opens_document = changes(turns) | changes(variants)
+    data, offsets = raw_bytes(block["bytes"])
+    sizes = np.diff(offsets)
+    addresses = ranges((np.cumsum(opens_document) - 1) << 32 | starts, sizes)
+
+    sorter, firsts = SuffixSorter(data), []
+    for bucket in sorter.buckets(ranges(offsets[:-1], sizes - window + 1)):
+        equals = np.flatnonzero(sorter.begins_new_prefix(bucket, window))
+        firsts.append(np.minimum.reduceat(addresses[bucket], equals))
+
+    firsts = np.sort(np.concatenate(firsts))
+    heads = np.flatnonzero(changes(firsts - np.arange(len(firsts))))
+    rows = np.flatnonzero(opens_document)[firsts[heads] >> 32]
+    runs = (firsts[heads] & _LOW_HALF) << 32 | np.diff(heads, append=len(firsts))
+    return block.select(_PLACE).take(rows).append_column("run", pa.array(runs))
 
 
 def _remove_outside_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ class SuffixSorter:
         self._words = np.ndarray(self._size + PERIOD, ">u8", padded, strides=1).astype(np.uint64)
         self._ranks = self._rank_sample()
 
-    def buckets(self, suffixes: np.ndarray, bucket_size: int = 2**16) -> Iterator[np.ndarray]:
+    def buckets(self, suffixes: np.ndarray, bucket_size: int = 2**15) -> Iterator[np.ndarray]:
         """The suffix array of these positions, in consecutive parts of about ``bucket_size``.
 
         Suffixes that agree in their first ``WORD_BYTES`` are in the same part.
@@ -58,7 +58,7 @@ class SuffixSorter:
         return is_new
 
     def _rank_sample(self) -> np.ndarray:
-        """Rank the cover's suffixes from 1, by doubling: a whole period on is in the cover again."""
+        """Rank the cover's suffixes from 1, by doubling: a period on is in the cover again."""
         sample = (np.arange(0, self._size, PERIOD)[:, None] + COVER).ravel()
         order = self._by_first_period(sample[sample < self._size])
         ranks, known = np.zeros(self._size + 1, np.int32), PERIOD
@@ -96,7 +96,7 @@ class _Order:
         return len(self._tied) > 0
 
     def split_ties(self, key: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
-        """Sort within ties by ``key``, which gets their positions and the number of each one's tie."""
+        """Sort within ties by ``key``, which gets their positions and the numbers of their ties."""
         tied = self._tied
         positions, is_first = self.positions[tied], self.is_first[tied]
         ties = np.cumsum(is_first) - 1
