@@ -79,6 +79,8 @@ def in_portions(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow's allocator would keep all it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def with_whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
