@@ -33,6 +33,15 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for ``settings``; jobs that run on this one are not affected."""
+    session = spark.newSession()
+    chosen = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**chosen, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that small ones use the cores that large ones leave.
 

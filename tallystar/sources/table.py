@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import join_null_safe
 from tallystar.schemas import Schema, conform, ddl, no_rows, without
+from tallystar.session import with_settings
 from tallystar.sources.filesystem import Location, OwnFolder
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _EMPTIED = "_EMPTIED"
 _EVERYTHING = "everything"
+# A file that costs a whole split to open shares its task with no other, and is not cut either.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+}
 
 
 class UnfinishedWrite(RuntimeError):
@@ -73,7 +79,7 @@ class Table:
         for staged in self._unfinished_appends():
             self._move_in(staged)
         for staged in self._unfinished_rewrites():
-            self._write(self._scan(staged), self.location, "dynamic")
+            self._write(self._scan_file_by_file(staged), self.location, "dynamic")
             self._empty(json.loads((staged / _EMPTIED).read_text()))
             (staged / _APPLIED).write_text()
         return self
@@ -207,7 +213,12 @@ class Table:
         self.spark.catalog.refreshByPath(self.location.path)
 
     def _scan(self, location: Location) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(location.path).select(*self.schema)
+        reader = location.spark.read.schema(ddl(self.schema))
+        return reader.parquet(location.path).select(*self.schema)
+
+    def _scan_file_by_file(self, location: Location) -> DataFrame:
+        """Rows that, written again, make as many files as they came from."""
+        return self._scan(Location(with_settings(self.spark, _ONE_TASK_PER_FILE), location.path))
 
     def _folder(self, location: Location, partition: int) -> Location:
         return location / f"{self.partition_by}={partition}"
