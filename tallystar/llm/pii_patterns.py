@@ -27,6 +27,10 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address in English, German, French and Spanish.
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra"
+# How people introduce themselves in those languages.
+_INTRODUCTIONS = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo"
+# The small words that may stand before a surname.
+_PARTICLES = "da|de|de la|del|della|di|du|van|van den|van der|von|von der"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
@@ -61,16 +65,22 @@ _IDENTIFIER = (
     rf"{_NO_PLAIN_WORD}(?:{FORMS[EMAIL]}|(?=[\d+(])(?:{_NUMBERS})"
     rf"|{FORMS[IBAN]}|{FORMS[IPV6]}|{_KEY})"
 )
+_TITLE, _PARTICLE = rf"(?:(?:{_TITLES})\.? )", rf"(?:(?:{_PARTICLES}) )"
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,3}}{_PARTICLE}?(?!{_TITLE}){_SURNAME}{_WORD_END}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_WORD_START}"
-    rf"(?:(?:{_TITLES})\.? |(?=(?:{FORMS[GIVEN_NAME]}) ))"
-    rf"(?:(?:{_TITLES})\.? ){{0,3}}"
-    rf"((?:(?:{FORMS[GIVEN_NAME]}) ){{0,3}}(?:\p{{Lu}}\. )?{_SURNAME}){_WORD_END}"
+    rf"(?={_NAME_WORD}\.? {_PARTICLE}?\p{{Lu}}){_WORD_START}"
+    rf"(?:{_TITLE}{{1,4}}|(?=(?:{FORMS[GIVEN_NAME]}) {_NAME_PART})|(?<=(?:{_INTRODUCTIONS}) ))"
+    rf"({_NAME_PART}(?: {_NAME_PART}){{0,4}})"
 )
 
 
 def names_in(text: Column) -> Column:
-    """The words of the names that a title or a known given name introduces, as alternatives."""
+    """The words of the names in a text, as alternatives.
+
+    A name follows a title, or has several words and starts with a known given name or follows a
+    phrase like "my name is". It runs on over up to five capitalised words, with their initials and
+    particles, which themselves stay.
+    """
     names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
     words = F.array_distinct(F.regexp_extract_all(names, F.lit(_SURNAME), 0))
     return F.array_join(F.sort_array(words, asc=False), "|")

@@ -76,6 +76,21 @@ def test_an_entity_has_one_surrogate_in_every_spelling_and_document(results):
     assert results["woman"].split()[1] == results["man"].split()[2] != "Quill"
 
 
+def test_no_word_of_a_name_is_left_behind(spark):
+    forms = {
+        "Mrs. Zelda Quill came. Then Quill left.": r"Mrs\. \w+ (\w+) came\. Then \1 left\.",
+        "Emma Zelda Quill": r"\w+ \w+ \w+",
+        "Dr. Zelda A. B. Quill": r"Dr\. \w+ A\. B\. \w+",
+        "Juan de la Quill y otros": r"\w+ de la \w+ y otros",
+        "Frau Zelda von Quill kam": r"Frau \w+ von \w+ kam",
+        "Herr von Quill kam": r"Herr von \w+ kam",
+        "My name is Zelda Quill.": r"My name is \w+ \w+\.",
+        "Mr Quill Mrs Zelda": r"Mr \w+ Mrs \w+",
+    }
+    for found, form in zip(replaced(spark, forms), forms.values()):
+        assert re.fullmatch(form, found) and not re.search("Zelda|Quill|Emma|Juan", found), found
+
+
 def test_given_names_keep_their_gender(results):
     names = pii_patterns.GIVEN_NAMES
     assert results["woman"].split()[0] in set(names["Latin", "female"]) - {"Emma"}
