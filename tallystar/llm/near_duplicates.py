@@ -5,8 +5,11 @@
    with the same leader are one circle, so that a text travels once for all of them.
 3. A circle is compared on full sets in blocks of bounded size, each with the leader in it. A block
    returns a spanning forest of its links, never the pairs.
-4. In a circle of several blocks, the texts outside its largest group so far are then compared with
-   every block. No link is lost, and a huge group of near copies is never compared with itself.
+4. In circles of several blocks, the shingles are counted. A text with too many that occur only in
+   its own group so far can have no further link, and leaves. So a crowd of texts that merely share
+   a notice or a template costs work in proportion to its size.
+5. Of the rest, the texts outside a circle's largest group are compared with every block. No link is
+   lost, and a huge group of near copies is never compared with itself.
 
 A text without words, or null, is linked with nothing. So is a row without an id, whose component is
 null and which is kept. Repeated rows get the same answer; an id with several texts may pass on the
@@ -31,6 +34,7 @@ from tallystar.llm.tables import broadcast_if_small, stored, text_or_empty, unus
 
 _BATCH_BYTES = 2 * 2**20
 _SKETCHES = "doc_id bigint, n_bytes int, n_shingles bigint, digest binary, buckets array<bigint>"
+_SHINGLES = "doc_id bigint, component_id bigint, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,11 @@ class Likeness:
     block_docs: int = 512
     block_bytes: int = 2 * 2**20
 
+    @property
+    def least(self) -> Fraction:
+        """The similarity as a fraction, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
 
 def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``."""
@@ -122,10 +131,35 @@ def _links(circles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     if not large.count():
         return links
     members = circles.join(broadcast_if_small(large), "leader", "left_semi")
-    tiles = _open_block_pairs(stored(with_component_id(members, "doc_id", links)))
+    members = stored(with_component_id(members, "doc_id", links))
+    crowd = broadcast_if_small(stored(members.select("doc_id", "component_id").distinct()))
+    undecided = stored(_may_link_outside_group(texts.join(crowd, "doc_id"), likeness))
+    tiles = _open_block_pairs(members.join(broadcast_if_small(undecided), "doc_id", "left_semi"))
     return links.union(stored(_confirm(tiles, texts, likeness)))
 
 
+def _may_link_outside_group(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids of those ``texts`` that have enough shingles in common with the other groups.
+
+    A text's Jaccard index with another is at most the share of its shingles that the other has.
+    """
+
+    def list_shingles(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "text", _BATCH_BYTES):
+            sets = shingle_sets(batch["text"], likeness.shingle_words)
+            lists = pa.array((shingles.view(np.int64) for shingles in sets), pa.list_(pa.int64()))
+            yield batch.select(["doc_id", "component_id"]).append_column("shingles", lists)
+
+    uses = texts.mapInArrow(list_shingles, _SHINGLES).withColumn("size", F.size("shingles"))
+    uses = uses.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    is_common = F.min("component_id") < F.max("component_id")
+    spread = uses.groupBy("shingle").agg(is_common.alias("is_common"))
+    common = broadcast_if_small(stored(spread.where("is_common").select("shingle")))
+    counts = uses.join(common, "shingle", "left_semi").groupBy("doc_id", "size").count()
+    numerator, denominator = likeness.least.as_integer_ratio()
+    return counts.where(denominator * F.col("count") >= numerator * F.col("size")).select("doc_id")
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
@@ -159,7 +193,6 @@ def _open_block_pairs(members: DataFrame) -> DataFrame:
 
 def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect the texts of each tile as their exact similarities do."""
-    least = Fraction(likeness.similarity).limit_denominator(10**6)
 
     def confirm(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in with_whole_groups(in_portions(batches, "text", _BATCH_BYTES), "tile"):
@@ -168,7 +201,7 @@ def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             linked = np.empty_like(ids)
             for tile in group_slices(batch["tile"].to_numpy()):
                 size = tile.stop - tile.start
-                pairs = similar_pairs(list(islice(sets, size)), least)
+                pairs = similar_pairs(list(islice(sets, size)), likeness.least)
                 linked[tile] = ids[tile][lowest_linked(size, *pairs)]
             yield as_stars(ids, linked)
 

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallystar.llm import queries, tables
+from tallystar.llm import near_duplicates, queries, tables
 from tallystar.llm.minhash import CirculantMinHash
 from tallystar.llm.near_duplicates import Likeness, find_groups, without_near_duplicates
 from tests.llm.support import documents, edited, lowest_reachable, prose, words_of
@@ -55,6 +55,25 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(spark, monkeypat
     assert_same_rows(found, by_brute_force(rows, 5, 80))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_block_against_block(spark, monkeypatch):
+    confirm, compared = near_duplicates._confirm, []
+
+    def noting_the_ids(tiles, *others):
+        compared.append({row.doc_id for row in tiles.collect()})
+        return confirm(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", noting_the_ids)
+    passage = prose(5, 200)
+    apart = [f"{passage} {prose(seed, 60)}" for seed in range(100, 220)]
+    close = [f"{passage} {prose(seed, 24)}" for seed in range(300, 306)]
+    # Its own words leave room for a link, but no text is near enough.
+    undecided = f"{passage} {prose(400, 49)}"
+    rows = list(enumerate([*apart, *close, undecided]))
+    found = find_groups(documents(spark, rows), Likeness(block_docs=8))
+    assert_same_rows(found, by_brute_force(rows, 5, 80))
+    assert compared[1] == set(range(len(apart), len(rows)))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(4, 300)
     rows = [(7, text), (3, edited(text, 1, 1)), (5, "twice"), (5, "twice"), (8, None), (None, text)]
