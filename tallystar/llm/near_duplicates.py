@@ -66,7 +66,7 @@ def find_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     sets = stored(can_link.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     circles = stored(_circles(can_link.join(sets, ["digest", "doc_id"], "left_semi")))
     wanted = broadcast_if_small(stored(circles.select("doc_id").distinct()))
-    links = _links(circles, stored(texts.join(wanted, "doc_id", "left_semi")), likeness)
+    links = _links(circles, stored(texts.join(wanted, "doc_id", "left_semi").distinct()), likeness)
 
     groups = stored(with_component_id(sets, "doc_id", links).drop("doc_id"))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component_id", "doc_id"))

@@ -74,6 +74,20 @@ def test_texts_that_only_share_a_passage_are_not_compared_block_against_block(sp
     assert compared[1] == set(range(len(apart), len(rows)))
 
 
+def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
+    confirm, sizes = near_duplicates._confirm, []
+
+    def noting_the_size(tiles, texts, likeness):
+        sizes.append(tiles.join(texts, "doc_id").count())
+        return confirm(tiles, texts, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", noting_the_size)
+    text = prose(6, 100)
+    found = find_groups(documents(spark, [(1, edited(text, 1, 1)), *[(2, text)] * 2000]))
+    assert_same_rows(found.groupBy("doc_id", "component_id").count(), [(1, 1, 1), (2, 1, 2000)])
+    assert sizes == [2]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(4, 300)
     rows = [(7, text), (3, edited(text, 1, 1)), (5, "twice"), (5, "twice"), (8, None), (None, text)]
