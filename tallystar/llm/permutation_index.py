@@ -2,13 +2,18 @@
 
 A vector is described by its nearest pivots in order, and is posted with that position in each of
 their inverted files. A query reads the files of its own nearest pivots, which gives the Spearman
-footrule distance to every vector; the vectors are then reranked exactly in that order. See Amato,
+footrule distance to every vector; the closest make a shortlist that is reranked exactly. See Amato,
 Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity search"
 (2014).
 
-The index is cut into shards of bounded size by a hash of the id, so copies and dense regions spread
-evenly. Permutations only see directions, so a shard holds vectors of about one length. Every block
-of queries visits every shard.
+The footrule bounds no inner product, so the shortlist only sets the score to beat. A matrix product
+with the whole shard finds every vector that may reach it, and those are reranked too. The result is
+exact.
+
+Equal vectors are indexed once, so that copies fill neither the pivots nor a shortlist. The index is
+cut into shards of bounded size by a hash of the id, so dense regions spread evenly. Permutations
+only see directions, so a shard holds vectors of about one length. Every block of queries visits
+every shard.
 
 Only :func:`~tallystar.llm.vectors.usable_vectors` take part, as queries or as neighbours. Ties go
 to the lower id, an empty table gives no rows, and other columns are ignored.
@@ -24,12 +29,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Batches, in_rows_of, pack_rows, unpack_rows
+from tallystar.llm.arrays import (
+    Batches,
+    in_one_piece,
+    in_rows_of,
+    offsets_of,
+    pack_rows,
+    ranges,
+    unpack_rows,
+)
 from tallystar.llm.tables import stored
 from tallystar.llm.vectors import as_matrix, sample_directions, unit_rows, usable_vectors
 
 _BANDS_PER_OCTAVE = 4
+_DIGEST = ["digest", "second_digest"]
 _ROWS_AT_ONCE = 512
+_QUERIES_AT_ONCE = 64
 _MAX_TASKS = 50_000
 _FIRST_SHORTLIST_PER_NEIGHBOUR = 8
 
@@ -38,19 +53,28 @@ _Nearest = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The ``pivots``, and a stored row for each vector with its permutation and its shard."""
+    """The ``pivots``, and a stored row for each distinct vector with its permutation and its shard.
+
+    ``members`` has every id with the digests of its vector.
+    """
 
     pivots: np.ndarray
     depth: int
     entries: DataFrame
     shards: int
+    members: DataFrame
 
     @classmethod
     def build(
         cls, embeddings: DataFrame, pivots: int = 4096, depth: int = 128, shard_rows: int = 16_384
     ) -> "PermutationIndex":
-        """Index every ``embedding`` by its ``depth`` nearest among a sample of ``pivots`` rows."""
-        vectors = usable_vectors(embeddings)
+        """Index every ``embedding`` by its ``depth`` nearest among ``pivots`` distinct vectors."""
+        digests = {name: F.xxhash64(F.lit(name), "embedding") for name in _DIGEST}
+        members = usable_vectors(embeddings).withColumns(digests)
+        merged = members.groupBy(_DIGEST).agg(
+            F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding")
+        )
+        vectors = stored(merged.drop(*_DIGEST))
         directions = sample_directions(vectors, pivots).astype(np.float32)
         depth = min(depth, math.ceil(len(directions) / 4))
         entries = stored(_with_permutation(vectors, directions, depth))
@@ -62,13 +86,13 @@ class PermutationIndex:
         bands = entries.sparkSession.createDataFrame(layout, "band int, first int, shards int")
         shard = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "shards")).cast("int").alias("shard")
         placed = entries.join(F.broadcast(bands), "band")
-        return cls(directions, depth, placed.select(*vectors.columns, "permutation", shard), shards)
+        placed = placed.select(*vectors.columns, "permutation", shard)
+        return cls(directions, depth, placed, shards, members.drop("embedding"))
 
     def search(self, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
+        """Each query's ``k`` nearest: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
-        A query is not its own neighbour. The shortlist has no cap: in each shard it is doubled for
-        as long as its later half still holds one of the best.
+        A query is not its own neighbour, but its copies under other ids can be.
         """
         search = partial(_rerank_by_footrule, pivots=len(self.pivots))
         return self._best_of_all_shards(queries, k, block_rows, search)
@@ -84,7 +108,7 @@ class PermutationIndex:
         self, queries: DataFrame, k: int, block_rows: int, search: Callable[..., Iterator[_Nearest]]
     ) -> DataFrame:
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = list(search(block, shard, k)) if len(block) and len(shard) else []
+            found = list(_nearest_ids(block, shard, k, search)) if len(block) and len(shard) else []
             ids = pa.array([ids for ids, _ in found], pa.list_(pa.int64()))
             scores = pa.array([scores for _, scores in found], pa.list_(pa.float64()))
             asking = block["vec_id"].take(ids.value_parent_indices())
@@ -98,7 +122,8 @@ class PermutationIndex:
             F.explode(F.sequence(F.lit(0), F.lit(max(self.shards - 1, 0)))).alias("shard"),
         )
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        entries = self.entries.withColumn("block", every_block)
+        entries = self.entries.join(self._lowest_ids(k + 1), "vec_id")
+        entries = entries.withColumn("block", every_block)
         # A tile is much work for few bytes, so it gets a task whatever adaptive execution would do.
         tasks = min(blocks * self.shards + 1, _MAX_TASKS)
         asked, entries = (
@@ -113,6 +138,13 @@ class PermutationIndex:
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
+    def _lowest_ids(self, count: int) -> DataFrame:
+        """The ``count`` lowest ``ids`` of each distinct vector, which win every tie among them."""
+        place = F.row_number().over(Window.partitionBy(_DIGEST).orderBy("vec_id"))
+        lowest = self.members.withColumn("place", place).where(F.col("place") <= count)
+        groups = lowest.groupBy(_DIGEST).agg(F.collect_list("vec_id").alias("ids"))
+        return groups.select(F.array_min("ids").alias("vec_id"), "ids")
+
 
 class InvertedFiles:
     """For each pivot, the rows of a shard that have it in their permutation, and how high."""
@@ -156,37 +188,55 @@ def _with_permutation(vectors: DataFrame, pivots: np.ndarray, depth: int) -> Dat
     return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, permutation binary, band int")
 
 
+def _nearest_ids(
+    block: pa.Table, shard: pa.Table, k: int, search: Callable[..., Iterator[_Nearest]]
+) -> Iterator[_Nearest]:
+    """Each query's ``k`` best ids and their scores, from the rows that ``search`` finds."""
+    copies = in_one_piece(shard["ids"])
+    all_ids, counts = copies.flatten().to_numpy(), copies.value_lengths().to_numpy()
+    starts = offsets_of(counts)
+    # One more than k, because the query itself may be among them.
+    for query_id, (rows, scores) in zip(block["vec_id"].to_numpy(), search(block, shard, k + 1)):
+        ids, scores = all_ids[ranges(starts[rows], counts[rows])], np.repeat(scores, counts[rows])
+        others, scores = ids[ids != query_id], scores[ids != query_id]
+        best = _best(others, scores, k)
+        yield others[best], scores[best]
+
+
 def _rerank_by_footrule(
     block: pa.Table, shard: pa.Table, k: int, pivots: int
 ) -> Iterator[_Nearest]:
-    shard, rows = shard.sort_by("vec_id"), np.arange(len(shard))
     ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
     files = InvertedFiles(unpack_rows(shard["permutation"], np.min_scalar_type(pivots)), pivots)
     permutations = unpack_rows(block["permutation"], np.min_scalar_type(pivots))
-    for (query_id, query), permutation in zip(_each_vector(block), permutations):
-        ranking = files.footrule(permutation).astype(np.int64) << 32 | rows
-        order = np.sort(ranking[ids != query_id]) & 0xFFFFFFFF
-        scores, size = np.empty(0), _FIRST_SHORTLIST_PER_NEIGHBOUR * k
-        while True:
-            added = vectors.take(order[len(scores) : size], axis=0)
-            scores = np.append(scores, _inner_products(added, query))
-            best = _best(ids[order[:size]], scores, k)
-            if size >= len(order) or 2 * best.max() < size:
-                break
-            size *= 2
-        yield ids[order[best]], scores[best]
+    queries = as_matrix(block["embedding"])
+    size = min(_FIRST_SHORTLIST_PER_NEIGHBOUR * k, len(shard))
+    for query, permutation, ceilings in zip(queries, permutations, _ceilings(vectors, queries)):
+        shortlist = np.argpartition(files.footrule(permutation), size - 1)[:size]
+        to_beat = np.sort(_inner_products(vectors[shortlist], query))[-k:].min()
+        rows = np.flatnonzero(~(ceilings < to_beat))
+        scores = _inner_products(vectors[rows], query)
+        best = _best(ids[rows], scores, k)
+        yield rows[best], scores[best]
 
 
 def _compare_with_all(block: pa.Table, shard: pa.Table, k: int) -> Iterator[_Nearest]:
     ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
-    for query_id, query in _each_vector(block):
-        others, scores = ids[ids != query_id], _inner_products(vectors, query)[ids != query_id]
-        best = _best(others, scores, k)
-        yield others[best], scores[best]
-
-
-def _each_vector(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    return zip(rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]))
+    for query in as_matrix(block["embedding"]):
+        scores = _inner_products(vectors, query)
+        best = _best(ids, scores, k)
+        yield best, scores[best]
+
+
+def _ceilings(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+    """For each query, the most that each vector can score, however the sum is rounded."""
+    doubles = np.finfo(np.float64)
+    rounding = 2 * vectors.shape[1] * doubles.eps
+    largest = abs(vectors).max(axis=0)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        part = queries[start : start + _QUERIES_AT_ONCE]
+        for scores, magnitude in zip(part @ vectors.T, abs(part) @ largest):
+            yield scores + (rounding * magnitude + doubles.tiny)
 
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

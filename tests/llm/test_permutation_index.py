@@ -3,6 +3,7 @@ import pytest
 
 from tallystar.llm import queries
 from tallystar.llm.permutation_index import InvertedFiles, PermutationIndex
+from tallystar.llm.vectors import unit_rows
 from tests.llm.support import as_stored, embeddings
 from tests.support import read_table
 
@@ -21,6 +22,14 @@ def recall_after_checking(rows, vectors, asked, k):
     return hits / len(rows)
 
 
+def assert_equals_brute_force(found, vectors, asked, k):
+    expected = []
+    for query in asked:
+        order = np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")
+        expected += [(query, *hit) for hit in enumerate(order[order != query][:k].tolist(), 1)]
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
 def test_the_inverted_files_give_the_footrule_distance():
     random = np.random.default_rng(1)
     query, *rows = (random.permutation(12)[:4].tolist() for _ in range(30))
@@ -58,6 +67,26 @@ def test_ties_among_many_copies_go_to_the_lowest_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 2, 3]
 
 
+@pytest.mark.parametrize("noise", [0.0, 1e-3], ids=["equal", "nearly equal"])
+def test_groups_of_copies_hide_no_neighbour(spark, noise):
+    random = np.random.default_rng(3)
+    lone = unit_rows(random.normal(size=(1500, 64)))
+    copies = np.repeat(lone[:8], 300, axis=0) + noise * random.normal(size=(2400, 64))
+    vectors = as_stored(random.permutation(np.vstack([lone, copies])))
+    table = embeddings(spark, enumerate(vectors))
+    index = PermutationIndex.build(table)
+    found = index.search(table.where("vec_id % 20 = 0"), 20)
+    assert_equals_brute_force(found, vectors, range(0, len(vectors), 20), 20)
+    assert len(index.pivots) == index.entries.count() == len(np.unique(vectors, axis=0))
+
+
+def test_ties_between_groups_go_to_the_lowest_ids_across_shards(spark):
+    vectors = np.random.default_rng(4).choice([-1.0, 1.0, 2.0], size=(600, 4))
+    table = embeddings(spark, enumerate(vectors))
+    found = PermutationIndex.build(table, shard_rows=20).search(table, 5)
+    assert_equals_brute_force(found, vectors, range(600), 5)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     table = embeddings(spark, rows)
