@@ -6,7 +6,7 @@ component; longer codes come from several rotations, each learned from another r
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,6 +17,7 @@ MAX_TABLES = 64
 _COMPONENTS = 64
 _ITERATIONS = 15
 _PROBES = 4096
+_TRIALS = 8
 
 
 @dataclass(frozen=True)
@@ -34,26 +35,34 @@ class Coder:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cosine: float, key_bits: int, miss_chance: float) -> "Coder":
-        """Learn the rotations from sampled directions, and size the tables by trial.
+        """Learn the rotations from half of the sampled directions, and size the tables on the rest.
 
-        The trial pairs lie right at ``cosine``. The keys are as long as they can be, up to
-        ``key_bits``, while :data:`MAX_TABLES` miss no more than ``miss_chance`` of those pairs.
+        A rotation moves the points it learns from away from the places where bits flip, so only
+        unseen ones tell how other rows fare. The trial pairs lie right at ``cosine``. The keys are
+        as long as they can be, up to ``key_bits``, while :data:`MAX_TABLES` miss no more than
+        ``miss_chance`` of those pairs, with two standard errors to spare.
         """
         random = np.random.default_rng(0)
         centre = sample.mean(axis=0)
-        axes = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -_COMPONENTS:]
-        reduced = (sample - centre) @ axes
+        seen, unseen = sample[::2] - centre, sample[1::2] if len(sample) > 1 else sample
+        axes = np.linalg.eigh(seen.T @ seen)[1][:, -_COMPONENTS:]
+        reduced = seen @ axes
         rotations = range(math.ceil(MAX_TABLES * key_bits / axes.shape[1]))
         projection = np.hstack([axes @ learn_rotation(reduced, random) for _ in rotations])
-        pairs = _pairs_at(sample, cosine, random)
+
+        def signs(directions: np.ndarray) -> np.ndarray:
+            return (directions - centre) @ projection > 0
+
+        trials = (_pairs_at(unseen, sample, cosine, random) for _ in range(_TRIALS))
+        differs = np.vstack([signs(first) != signs(second) for first, second in trials])
         for bits in range(key_bits, 0, -1):
-            coder = cls(centre, projection, bits, MAX_TABLES, radius=0)
-            flips = np.bitwise_count(np.bitwise_xor(*map(coder.keys, pairs)))
-            missed = np.logical_and.accumulate(flips > 0, axis=1).mean(axis=0)
-            if missed[-1] <= miss_chance:
-                tables = int(np.argmax(missed <= miss_chance)) + 1
+            flips = differs[:, : MAX_TABLES * bits].reshape(-1, MAX_TABLES, bits).sum(axis=2)
+            missed = np.logical_and.accumulate(flips > 0, axis=1).sum(axis=0)
+            is_enough = missed + 2 * np.sqrt(missed) <= miss_chance * len(flips)
+            if is_enough[-1]:
+                tables = int(np.argmax(is_enough)) + 1
                 radius = math.ceil(1.1 * flips[:, :tables].sum(axis=1).max())
-                return replace(coder, tables=tables, radius=radius)
+                return cls(centre, projection, bits, tables, radius)
         return cls(centre, projection, key_bits=0, tables=1, radius=0)
 
     @property
@@ -76,9 +85,11 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
     return rotation
 
 
-def _pairs_at(sample: np.ndarray, cosine: float, random: np.random.Generator) -> list[np.ndarray]:
-    """Sampled directions, and each turned to ``cosine``: half at random, half towards another."""
-    starts, goals = sample[random.integers(len(sample), size=(2, _PROBES))]
+def _pairs_at(
+    origins: np.ndarray, others: np.ndarray, cosine: float, random: np.random.Generator
+) -> list[np.ndarray]:
+    """Drawn ``origins``, and each turned to ``cosine``: half at random, half towards ``others``."""
+    starts, goals = random.choice(origins, _PROBES), random.choice(others, _PROBES)
     goals[::2] = 0
     goals += 1e-9 * random.normal(size=goals.shape)
     sideways = unit_rows(goals - starts * (starts * goals).sum(axis=1, keepdims=True))

@@ -54,7 +54,8 @@ def find_groups(
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is the one ``kept``.
 
     No link is below ``cosine``. A pair right at it is missed with about ``miss_chance``, and closer
-    ones far less often. The codes are fitted on ``sample_size`` vectors; all vectors are indexed.
+    ones far less often. The codes are fitted on ``sample_size`` vectors and the tables are sized on
+    as many others; all vectors are indexed.
     """
     digests = {name: F.xxhash64(F.lit(name), "embedding") for name in _DIGEST}
     vectors = usable_vectors(embeddings).withColumns(digests)
@@ -68,7 +69,7 @@ def find_groups(
     count = distinct.count()
     # Comparing codes is far cheaper than posting them, so a bucket may hold some dozens by chance.
     key_bits = min(max(count.bit_length() - 6, 14), 32)
-    coder = Coder.fit(sample_directions(distinct, sample_size), cosine, key_bits, miss_chance)
+    coder = Coder.fit(sample_directions(distinct, 2 * sample_size), cosine, key_bits, miss_chance)
 
     postings = _postings(distinct, coder)
     near = _map_tiles(postings, block_rows, partial(_near_codes, coder=coder), _POSTINGS)

@@ -38,6 +38,17 @@ def test_bits_are_balanced_though_the_vectors_lean_one_way():
     assert abs(shares - 0.5).max() < 0.06
 
 
+@pytest.mark.parametrize("key_bits", [14, 21, 24])
+def test_the_miss_chance_holds_for_vectors_outside_the_sample(key_bits):
+    random = np.random.default_rng(5)
+    sample, first = (unit_rows(random.normal(size=(rows, 64))) for rows in (4096, 40_000))
+    coder = Coder.fit(sample, cosine=0.95, key_bits=key_bits, miss_chance=1e-3)
+    flips = np.bitwise_count(coder.keys(first) ^ coder.keys(turned(first, 0.9501, random)))
+    is_missed = (flips > 0).all(axis=1) | (flips.sum(axis=1) > coder.radius)
+    assert is_missed.mean() <= 1e-3
+    assert coder.key_bits >= min(key_bits, 19)
+
+
 def test_links_are_counted_once_across_tables_blocks_and_copies(spark):
     random = np.random.default_rng(3)
     lone = unit_rows(random.normal(size=(400, 32)))
