@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallystar.session import run_together
+from tallystar.session import UNSORTED_WRITES, run_together
 from tallystar.sources.table import Table
 
 _DATA_FILES = "*.parquet"
@@ -17,6 +17,9 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
 
     The old files stay until the rewritten rows have been checked against them, and a run that stops
     midway is finished by the next one. Returns ``files_before`` and ``files_after`` per partition.
+
+    Rows stream into their files, so a task's memory does not follow the size of its file. Only for
+    a table with ``sort_by`` are the rows of a file gathered, by a sort that can spill.
     """
     column = table.partition_by
     folders = {value: table.partition(value) for value in table.prepare().partitions()}
@@ -27,7 +30,7 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
     }
     fragmented = {value: files for value, files in needed.items() if before[value] > files}
     if fragmented:
-        rows = table.read().where(F.col(column).isin(list(fragmented)))
+        rows = table.using(UNSORTED_WRITES).read().where(F.col(column).isin(list(fragmented)))
         table.rewrite(
             _into_files(rows, column, fragmented), lambda copy: _check_same(rows, copy, column)
         )

@@ -1,5 +1,6 @@
 """Helpers for building input and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -119,6 +120,30 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def memory_of_writers(spark, log_folder, job):
+    """Run ``job``; returns the peak execution memory of each task that wrote rows, as they end."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log_folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    return [task["Peak Execution Memory"] for task in writers]
+
+
 @contextmanager
 def stopping(owner, method, when=lambda *args: True, after=False, raises=Stopped):
     """Expect the block to die just before, or just ``after``, a call that ``when`` picks."""
