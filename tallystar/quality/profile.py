profile_store_tables: hold less in each task

Symptom: profile_store_tables spilled to disk on large tables, while scanning and again after the shuffle.
Evidence: Each distinct value was held with its table name, column name and several derived forms, in tasks sized by compressed bytes; on 4 million sales a scan task held 201 MB and a reducer 134 MB.
Fix: Count by column number and value only, derive ranges and lengths from the counts, and run on splits of at most 8 MB with one reducer per scan task. The profile is now computed when it is called.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 484 s, shuffle 1.19 -> 0.92 GB, spill 1.46 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 68 -> 7 s, peak JVM execution memory of a task 839 -> 151 MB; at 6 GB of input CPU 4473 -> 2093 s, shuffle 7.39 -> 5.96 GB, spill 5.92 -> 0.00 GB, read 3.82 -> 3.82 GB, longest task 96 -> 8 s, peak JVM execution memory of a task 973 -> 151 MB; with hot keys, at 1 GB of input CPU 1004 -> 491 s, shuffle 1.19 -> 0.92 GB, spill 1.55 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 74 -> 8 s, peak JVM execution memory of a task 806 -> 151 MB.

@@ -1,56 +1,108 @@
 """What the columns of tables hold, for checking a load that is too large to look at."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    FloatType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
 from tallystar.operators.unions import stack_labelled
+from tallystar.session import temporary_settings
+
+# A task holds every distinct value that it scans, and an id that takes three bytes in a file takes
+# about a hundred there.
+_MAX_SPLIT_BYTES = 8 * 2**20
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of each table: its nulls, distinct values, most frequent value and range.
 
     All counts are exact. A table is scanned once, and each task counts its own values before the
-    shuffle, so a value that fills a column costs no more than any other.
+    shuffle, so a value that fills a column costs no more than any other. The profile is computed
+    right away, in tasks whose number grows with the tables and whose size does not.
     """
+    fields = [field for rows in tables.values() for field in rows.schema]
+    table_names = F.lit([name for name, rows in tables.items() for _ in rows.schema])
     values = stack_labelled("table_name", {name: _values(rows) for name, rows in tables.items()})
-    counts = values.groupBy(values.columns[:-1]).agg(F.sum("rows").alias("rows"))
-    is_null, rows = F.isnull("value"), F.col("rows")
-    return counts.groupBy("table_name", "column_name").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(is_null, rows)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.when(is_null, 0).otherwise(rows)).alias("top_count"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.max("length").alias("max_length"),
+    # Columns are numbered through all tables, so that no value is held together with two names.
+    column_no = F.array_position(table_names, F.col("table_name")) - 1 + F.col("place")
+    by_value = values.groupBy(column_no.alias("column_no"), "whole", "text")
+    summary = _summarize(by_value.agg(F.sum("rows").alias("rows")), fields)
+    profile = summary.select(
+        F.get(table_names, "column_no").alias("table_name"),
+        F.get(F.lit([field.name for field in fields]), "column_no").alias("column_name"),
+        *summary.columns[1:],
     )
+    return _in_small_tasks(profile, scanned=values)
 
 
 def _values(rows: DataFrame) -> DataFrame:
     """A row for each cell, and one of no weight for each column, so that an empty table shows."""
-    cells = rows.select(F.inline(F.array(*map(_cell, rows.schema))), F.lit(1).alias("rows"))
-    names = F.explode(F.lit(rows.columns)).alias("column_name")
-    columns = rows.sparkSession.range(1).select(names, F.lit(0).alias("rows"))
-    return cells.unionByName(columns, allowMissingColumns=True)
-
+    row = F.array(*(_cell(place, field) for place, field in enumerate(rows.schema)))
+    cells = rows.select(F.inline(row), F.lit(1).alias("rows"))
+    places = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).toDF("place")
+    return cells.unionByName(places.withColumn("rows", F.lit(0)), allowMissingColumns=True)
 
-def _cell(field: StructField) -> Column:
-    def if_type(kind: type) -> Column:
-        return value if isinstance(field.dataType, kind) else F.lit(None)
 
-    value = F.col(field.name)
-    # Adding 0 turns -0.0 into 0.0.
-    value = value + 0 if isinstance(field.dataType, FractionalType) else value
-    number = if_type(NumericType).cast("double")
+def _cell(place: int, field: StructField) -> Column:
+    """A value in one form only: integers and dates as ``whole``, all others as ``text``."""
+    value, kind = F.col(field.name), field.dataType
+    if isinstance(kind, DateType):
+        value = F.unix_date(value)
+    elif isinstance(kind, FractionalType):
+        # Adding 0 turns -0.0 into 0.0. A float's own text would read back as another double.
+        value = (value.cast("double") if isinstance(kind, FloatType) else value) + 0
+    is_whole = isinstance(kind, (IntegralType, DateType))
     return F.struct(
-        F.lit(field.name).alias("column_name"),
-        value.cast("string").alias("value"),
-        F.when(F.abs(number) < float("inf"), number).alias("number"),
-        if_type(DateType).cast("date").alias("date"),
-        F.length(if_type(StringType)).alias("length"),
+        F.lit(place).alias("place"),
+        (value if is_whole else F.lit(None)).cast("bigint").alias("whole"),
+        (F.lit(None) if is_whole else value).cast("string").alias("text"),
     )
+
+
+def _summarize(counts: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row per column, from the number of ``rows`` that hold each of its values."""
+
+    def if_type(kind: type, value: str) -> Column:
+        columns = [no for no, field in enumerate(fields) if isinstance(field.dataType, kind)]
+        return F.when(F.col("column_no").isin(columns), F.col(value))
+
+    fraction = if_type(FractionalType, "text").cast("double")
+    finite = F.when(F.abs(fraction) < float("inf"), fraction)
+    number = F.coalesce(if_type(IntegralType, "whole").cast("double"), finite)
+    date = F.date_from_unix_date(if_type(DateType, "whole").cast("int"))
+    is_null, rows = F.isnull("whole") & F.isnull("text"), F.col("rows")
+    return counts.groupBy("column_no").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(is_null, rows)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max(F.when(is_null, 0).otherwise(rows)).alias("top_count"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.min(date).alias("min_date"),
+        F.max(date).alias("max_date"),
+        F.max(F.length(if_type(StringType, "text"))).alias("max_length"),
+    )
+
+
+def _in_small_tasks(profile: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Compute the profile from small splits, with as many tasks after the shuffle as before it.
+
+    Spark would merge those by their compressed size, which says little about what they must hold.
+    """
+    spark = profile.sparkSession
+    split_bytes = min(_MAX_SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        shuffle = {
+            "spark.sql.shuffle.partitions": str(scanned.rdd.getNumPartitions()),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with temporary_settings(spark, shuffle):
+            return spark.createDataFrame(profile.toArrow(), profile.schema)

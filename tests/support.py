@@ -120,8 +120,8 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def memory_of_writers(spark, log_folder, job):
-    """Run ``job``; returns the peak execution memory of each task that wrote rows, as they end."""
+def task_metrics(spark, log_folder, job):
+    """Run ``job``; returns what Spark measured of each of its tasks, as they end."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -139,7 +139,12 @@ def memory_of_writers(spark, log_folder, job):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (log_folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def memory_of_writers(spark, log_folder, job):
+    """Run ``job``; returns the peak execution memory of each task that wrote rows, as they end."""
+    tasks = task_metrics(spark, log_folder, job)
     writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
     return [task["Peak Execution Memory"] for task in writers]
 
