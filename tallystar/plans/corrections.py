upsert_corrected_txns: shuffle a batch's rows once

Symptom: upsert_corrected_txns shuffled far more than it read, 488 MB for 1 million records in 17 MB of files.
Evidence: Each merge moved whole rows up to five times: to drop copies, against the log, to pick the batch's ids from the log, against the current rows, and into buckets.
Fix: One shuffle by id ranges drops copies and lays out the files, with hot ids spread apart. Batch and log are matched on keys alone, only ids with several versions are ranked, and current rows are read without sorting each split. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 759 s, shuffle 5.13 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 285 -> 168 MB; at 6 GB of input CPU 4045 -> 2711 s, shuffle 31.33 -> 10.57 GB, spill 2.29 -> 0.00 GB, read 8.55 -> 4.32 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 865 -> 761 s, shuffle 5.06 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.73 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 285 -> 168 MB.

@@ -1,20 +1,31 @@
 """One current row per transaction id, so that re-sent and corrected records do not count twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar import schemas
 from tallystar.operators.joins import join_summary
 from tallystar.operators.picks import last_per_key
 from tallystar.plans import records
+from tallystar.session import temporary_settings
 from tallystar.sources.filesystem import Location
-from tallystar.sources.scratch import checkpointed
+from tallystar.sources.scratch import checkpointed, materialized
 from tallystar.sources.table import Table
 from tallystar.sources.versioned_table import VersionedTable
 
 # Neighbouring ids share a bucket, so a batch of recent transactions touches few of them.
 _IDS_PER_RUN = 2**20
 _BUCKETS = 1024
+_ID = ["bucket", "txn_id"]
+_POSITION = list(records.SOURCE_ORDER)
+
+# Those of a batch's commonest ids that have so many records are spread over tasks. The estimate
+# decides only where rows go, never what is stored.
+_COMMONEST_IDS = "approx_top_k(txn_id, 1000, 2000)"
+_RECORDS_OF_A_HOT_ID = 1000
+# For jobs that match bare keys. Those shuffle in a few bytes each, so a task of the usual size
+# would hold many millions. The tables' files are still written by tasks of the usual size.
+_TASKS_FOR_KEYS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
 
 _VERSIONS = {**schemas.ARRIVAL, **schemas.TXN, "bucket": "int"}
 _CURRENT = {**schemas.TXN, "deliveries": "bigint", "bucket": "int"}
@@ -23,16 +34,17 @@ _CURRENT = {**schemas.TXN, "deliveries": "bigint", "bucket": "int"}
 class CurrentTxns:
     """The latest version of each transaction, beside a log of all distinct versions.
 
-    The log is the record; the current rows are worked out from it again, for a batch's own ids
-    only, and are appended as newer versions. The result is therefore the same however the records
+    The log is the record; the current rows of a batch's own ids are worked out again from all their
+    versions, and are appended as newer ones. The result is therefore the same however the records
     are cut into batches, in whatever order those come, and however often one is applied.
     """
 
     def __init__(self, location: Location):
         self._versions = Table(location / "versions", _VERSIONS, "bucket", ["txn_id"])
         current = Table(location / "current", _CURRENT, "bucket", ["txn_id"])
-        # An id's number of deliveries grows with every change, and so orders its versions.
-        self._current = VersionedTable(current, ["txn_id"], version="deliveries")
+        # An id's number of deliveries grows with every change, and so orders its versions. Even a
+        # hot id gains at most one of them per batch.
+        self._current = VersionedTable(current, ["txn_id"], version="deliveries", few_versions=True)
 
     def read(self) -> DataFrame:
         """Each id's latest valid record, and in ``deliveries`` how many it has had."""
@@ -41,22 +53,67 @@ class CurrentTxns:
     def merge(self, raw_txns: DataFrame) -> None:
         """Take in a batch of raw records. Invalid ones replace nothing; no file is rewritten."""
         bucket = F.pmod(F.expr(f"txn_id div {_IDS_PER_RUN}"), F.lit(_BUCKETS)).cast("int")
-        batch = checkpointed(records.valid_txns(raw_txns.distinct()).withColumn("bucket", bucket))
-        span = batch.agg(F.collect_set("bucket"), F.min("txn_id"), F.max("txn_id"))
-        buckets, *ends = span.collect()[0]
+        # Records are copies only if they were also spelled alike, which their types no longer show.
+        raw_txns = raw_txns.withColumn("_spelling", F.xxhash64(*raw_txns.columns))
+        batch = checkpointed(records.valid_txns(raw_txns).withColumn("bucket", bucket))
+        span = [F.collect_set("bucket"), F.min("txn_id"), F.max("txn_id")]
+        commonest, buckets, *ends = batch.agg(F.expr(_COMMONEST_IDS), *span).collect()[0]
         nearby = F.col("bucket").isin(buckets) & F.col("txn_id").between(*map(F.lit, ends))
+        hot_ids = [txn_id for txn_id, count in commonest if count >= _RECORDS_OF_A_HOT_ID]
 
+        # The log's files are listed here, so these rows stay those from before the batch. Batch and
+        # log are matched on their keys first: while they share few, no whole row moves for that.
         logged = self._versions.prepare().read().where(nearby)
-        self._versions.append(batch.join(logged, list(records.SOURCE_ORDER), "left_anti"))
+        with temporary_settings(logged.sparkSession, _TASKS_FOR_KEYS):
+            resent = materialized(_shared(logged, batch, _POSITION))
+            old_ids = materialized(_shared(logged, batch, _ID))
+        unlogged = batch if resent.isEmpty() else batch.join(resent, _POSITION, "left_anti")
+        added = checkpointed(_distinct_versions(unlogged, old_ids, hot_ids))
+        self._versions.append(added)
 
-        ids = batch.select("txn_id").distinct()
-        versions = join_summary(self._versions.read().where(nearby), ids, ["txn_id"], "left_semi")
+        earlier = join_summary(logged, old_ids, _ID, "left_semi")
+        versions = earlier.unionByName(added.where(~F.col("_is_sole")).select(*_VERSIONS))
         deliveries = F.count("*").alias("deliveries")
         latest = last_per_key(versions, "txn_id", records.ARRIVAL_ORDER, deliveries)
         known = self._current.log.prepare().read().where(nearby)
-        changed = latest.join(known, ["txn_id", "deliveries"], "left_anti")
-        self._current.upsert(changed.hint("rebalance", "bucket"))
+        changed = latest.join(known, ["txn_id", "deliveries"], "left_anti").select(*_CURRENT)
+        with temporary_settings(logged.sparkSession, _TASKS_FOR_KEYS):
+            changed = checkpointed(changed)
+        sole = added.where("_is_sole").withColumn("deliveries", F.lit(1)).select(*_CURRENT)
+        self._current.upsert(changed.hint("rebalance", "bucket").unionByName(sole))
 
     def compact(self) -> None:
         """Free the space of current rows that have been replaced, where they have become many."""
         self._current.compact()
+
+
+def _shared(logged: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The values of a key that both have, found by an aggregate, which a hot one does not skew."""
+    if logged.isEmpty():
+        return logged.select(key).limit(0)
+    both = logged.select(*key, F.lit(0).alias("_side")).union(batch.select(*key, F.lit(1)))
+    keys = both.groupBy(key).agg((F.min("_side") < F.max("_side")).alias("_is_shared"))
+    return keys.where("_is_shared").select(key)
+
+
+def _distinct_versions(rows: DataFrame, old_ids: DataFrame, hot_ids: list[int]) -> DataFrame:
+    """The rows without copies, and in ``_is_sole`` whether their id surely has no other version.
+
+    One shuffle by ranges of ids drops the copies, counts the versions and leaves each task with few
+    buckets to write. A hot id would fill one range, so its rows are spread by all their columns.
+    """
+    is_hot = F.col("txn_id").isin(hot_ids)
+    hot = rows.where(is_hot).distinct().withColumn("_is_sole", F.lit(False))
+
+    # A row with nothing but the id stands in for its logged versions while they are counted.
+    others = rows.where(~is_hot).unionByName(old_ids, allowMissingColumns=True)
+    same_id = Window.partitionBy("txn_id", "bucket")
+    # Numbering the copies shares the count's sort; distinct() would hold the rows twice more.
+    copies = Window.partitionBy("txn_id", "bucket", *rows.drop(*_ID).columns).orderBy(F.lit(0))
+    counted = (
+        others.repartitionByRange(*_ID)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .withColumn("_is_sole", F.count("*").over(same_id) == 1)
+    )
+    return counted.where(F.isnotnull("_spelling")).drop("_copy").unionByName(hot).drop("_spelling")

@@ -14,16 +14,21 @@ class VersionedTable:
     """Of the rows that ``log`` has for a key, the one with the highest ``version`` is current.
 
     Nulls in a key are equal, and a key must always fall in the same partition of the log.
+
+    A read sorts each split, to drop outdated rows before the shuffle. Where keys have only
+    ``few_versions``, that costs more than it saves, and rows go straight into the shuffle.
     """
 
     log: Table
     key: Sequence[str]
     version: str
+    few_versions: bool = False
 
     def read(self, keys: Column | None = None) -> DataFrame:
         """The current rows. A condition on the ``keys`` is applied as the files are scanned."""
         rows = self.log.read() if keys is None else self.log.read().where(keys)
         group = list(dict.fromkeys([*self.key, self.log.partition_by]))
+        rows = rows.repartition(*group) if self.few_versions else rows
         others = F.struct(*(name for name in self.log.schema if name not in group))
         latest = rows.groupBy(group).agg(F.max_by(others, self.version).alias("_row"))
         return latest.select(*group, "_row.*").select(*self.log.schema)
