@@ -3,10 +3,10 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallystar.session import UNSORTED_WRITES, run_together
+from tallystar.session import UNSORTED_WRITES
 from tallystar.sources.table import Table
 
 _DATA_FILES = "*.parquet"
@@ -31,9 +31,10 @@ def compact(table: Table, target_file_bytes: int = 512 * 2**20) -> DataFrame:
     fragmented = {value: files for value, files in needed.items() if before[value] > files}
     if fragmented:
         rows = table.using(UNSORTED_WRITES).read().where(F.col(column).isin(list(fragmented)))
-        table.rewrite(
-            _into_files(rows, column, fragmented), lambda copy: _check_same(rows, copy, column)
-        )
+        # The old rows are summed up as they are read for the rewrite, not in a scan of their own.
+        read = Observation()
+        arranged = _into_files(rows.observe(read, *_checksum(rows)), column, fragmented)
+        table.rewrite(arranged, lambda copy: _check_same(rows, read.get, copy))
     after = [folder.count_matching(_DATA_FILES) for folder in folders.values()]
     report = {
         column: pa.array(folders, pa.int32()),
@@ -53,15 +54,17 @@ def _into_files(rows: DataFrame, column: str, files_per_partition: dict[int, int
     return rows.repartitionById(tasks, F.coalesce(*choices).cast("int"))
 
 
-def _check_same(original: DataFrame, copy: DataFrame, column: str) -> None:
-    expected, found = run_together(
-        copy.sparkSession, lambda: _checksums(original, column), lambda: _checksums(copy, column)
-    )
+def _check_same(original: DataFrame, expected: dict, copy: DataFrame) -> None:
+    found = copy.agg(*_checksum(copy)).first().asDict()
+    if found != expected:
+        # Rows are observed twice if their task ran again, so only a fresh sum can refuse the copy.
+        expected = original.agg(*_checksum(original)).first().asDict()
     if found != expected:
         raise RuntimeError(f"the compacted rows differ from the table's: {found} for {expected}")
 
 
-def _checksums(rows: DataFrame, column: str) -> list[Row]:
+def _checksum(rows: DataFrame) -> list[Column]:
+    """Aggregates that change if a row is lost, doubled, altered or put in another partition."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
-    return sorted(rows.groupBy(column).agg(F.count("*"), F.sum(row_hash)).collect())
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hash_sum")]
